@@ -1,10 +1,11 @@
-"""Running sums in a global order without pulling the rows into one task.
+"""Running sums and positions in an order without pulling a whole group into one task.
 
-Spark's window functions need a partition key to spread work; a running total over the whole
-table in one order would put every row in one task. ``running_sum`` does a two-level scan instead:
-rows are cut into range buckets by approximate quantiles of the order key, each bucket total is
-computed in parallel, the few bucket totals are scanned in one small step, and the offsets are
-added back inside each bucket with an ordinary partitioned window.
+Spark's window functions send every row of a window partition to one task, so a running total
+over a whole table, or over one very large group, would not spread. ``running_sum`` does a
+two-level scan instead: rows are cut into range buckets of the order key by approximate
+quantiles, the totals of each (group, bucket) are computed in parallel, the few bucket totals
+per group are scanned in a small window, and the offsets are added back inside each
+(group, bucket) with an ordinary partitioned window. A hot group is thus split over all buckets.
 """
 
 from __future__ import annotations
@@ -13,28 +14,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: int = 64,
-                suffix: str = "_cum", inclusive: bool = True) -> DataFrame:
-    """Add ``<value><suffix>``: the sum of ``value`` over rows ordered by ``order_col``.
-
-    ``order_col`` must be unique (aggregate first, e.g. counts per distinct score). With
-    ``inclusive`` the current row is included, otherwise only the rows before it. The split
-    points are small metadata (``buckets - 1`` values) taken to the driver once.
-    """
+def _bucketed(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(F.col(order_col), probs, 10000).alias("cuts")).first()
     cuts = sorted(set(c for c in (row["cuts"] or []) if c is not None))
-    cut_arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast("array<double>")
-    # Bucket = number of split points strictly below the key; keys equal to a cut stay together.
-    bucketed = df.withColumn("_bucket", F.size(F.filter(cut_arr, lambda c: c < F.col(order_col))))
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
-    scan = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most ``buckets`` rows reach this unpartitioned window.
-    offsets = totals.select("_bucket", *[F.coalesce(F.sum(f"_tot_{v}").over(scan), F.lit(0)).alias(f"_off_{v}")
-                                         for v in value_cols])
-    within = Window.partitionBy("_bucket").orderBy(order_col)
+    # The split points are small metadata: at most ``buckets - 1`` values.
+    cut_arr = F.array(*[F.lit(c) for c in cuts]) if cuts else F.array().cast(f"array<{df.schema[order_col].dataType.simpleString()}>")
+    # Bucket = number of split points strictly below the key; equal keys share a bucket.
+    return df.withColumn("_bucket", F.size(F.filter(cut_arr, lambda c: c < F.col(order_col))))
+
+
+def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: int = 64,
+                suffix: str = "_cum", inclusive: bool = True, partition_by: list[str] | None = None,
+                tiebreak: list[str] | None = None) -> DataFrame:
+    """Add ``<value><suffix>``: the sum of ``value`` over rows before (and with ``inclusive``, at) each row.
+
+    Rows are ordered by ``order_col`` then ``tiebreak`` within each ``partition_by`` group (the
+    whole table when empty). The order must be total for a repeatable answer. With
+    ``inclusive=False`` the current row is left out. Also adds ``_group_total_<value>``.
+    """
+    keys = list(partition_by or [])
+    order = [order_col, *(tiebreak or [])]
+    b = _bucketed(df, order_col, buckets)
+    totals = b.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
+    scan = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    # At most ``buckets`` rows per group reach these windows.
+    offsets = totals.select(*keys, "_bucket",
+                            *[F.coalesce(F.sum(f"_tot_{v}").over(scan), F.lit(0)).alias(f"_off_{v}")
+                              for v in value_cols],
+                            *[F.sum(f"_tot_{v}").over(whole).alias(f"_group_total_{v}") for v in value_cols])
+    within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    out = bucketed.join(F.broadcast(offsets), "_bucket", "left")
+    out = b.join(offsets, [*keys, "_bucket"], "left")
     for v in value_cols:
         out = out.withColumn(f"{v}{suffix}", F.col(f"_off_{v}") + F.coalesce(F.sum(v).over(frame), F.lit(0)))
     return out.drop("_bucket", *[f"_off_{v}" for v in value_cols])
+
+
+def position_in_group(df: DataFrame, partition_by: list[str], order_col: str, tiebreak: list[str] | None = None,
+                      buckets: int = 64) -> DataFrame:
+    """Add ``position`` (1-based, in order) and ``group_rows`` within each group, hot groups split."""
+    out = running_sum(df.withColumn("_one", F.lit(1)), order_col, ["_one"], buckets, suffix="_pos",
+                      partition_by=partition_by, tiebreak=tiebreak)
+    return (out.withColumnRenamed("_one_pos", "position").withColumnRenamed("_group_total__one", "group_rows")
+            .drop("_one"))
