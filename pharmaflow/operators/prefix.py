@@ -10,10 +10,19 @@ per group are scanned in a small window, and the offsets are added back inside e
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
+    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+
+
 def _bucketed(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
     probs = [i / buckets for i in range(1, buckets)]
     row = df.agg(F.percentile_approx(F.col(order_col), probs, 10000).alias("cuts")).first()
@@ -46,7 +55,7 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: i
                             *[F.sum(f"_tot_{v}").over(whole).alias(f"_group_total_{v}") for v in value_cols])
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    out = b.join(offsets, [*keys, "_bucket"], "left")
+    out = _join_null_safe(b, offsets, [*keys, "_bucket"])
     for v in value_cols:
         out = out.withColumn(f"{v}{suffix}", F.col(f"_off_{v}") + F.coalesce(F.sum(v).over(frame), F.lit(0)))
     return out.drop("_bucket", *[f"_off_{v}" for v in value_cols])
@@ -59,3 +68,31 @@ def position_in_group(df: DataFrame, partition_by: list[str], order_col: str, ti
                       partition_by=partition_by, tiebreak=tiebreak)
     return (out.withColumnRenamed("_one_pos", "position").withColumnRenamed("_group_total__one", "group_rows")
             .drop("_one"))
+
+
+def previous_in_group(df: DataFrame, partition_by: list[str], bucket_col: str, order_cols: list[str],
+                      value_cols: list[str], prefix: str = "prev_") -> DataFrame:
+    """Add ``<prefix><value>``: the value of the row just before, in order, within each group.
+
+    ``bucket_col`` must be the leading part of the order (such as the day of a dated log); it
+    splits each group, so a drawer with a third of all rows is spread over its days. Within a
+    (group, bucket) the previous row comes from a partitioned ``lag``; the first row of a bucket
+    takes the last row of the group's preceding bucket, found on a table of one row per
+    (group, bucket). NULL for the first row of a group.
+    """
+    keys = list(partition_by)
+    order = [bucket_col, *order_cols]
+    within = Window.partitionBy(*keys, bucket_col).orderBy(*order)
+    marked = df.withColumn("_first_in_bucket", F.row_number().over(within) == 1)
+    for v in value_cols:
+        marked = marked.withColumn(f"_lag_{v}", F.lag(v).over(within))
+    last = df.groupBy(*keys, bucket_col).agg(
+        F.max_by(F.struct(*[F.col(v).alias(v) for v in value_cols]), F.struct(*order)).alias("_last"))
+    per_group = Window.partitionBy(*keys).orderBy(bucket_col)
+    # One row per (group, bucket): the lag here sees at most one row per bucket of a group.
+    carried = last.select(*keys, bucket_col, F.lag("_last").over(per_group).alias("_carry"))
+    out = _join_null_safe(marked, carried, [*keys, bucket_col])
+    for v in value_cols:
+        out = out.withColumn(f"{prefix}{v}", F.when(F.col("_first_in_bucket"), F.col("_carry")[v])
+                             .otherwise(F.col(f"_lag_{v}")))
+    return out.drop("_first_in_bucket", "_carry", *[f"_lag_{v}" for v in value_cols])
