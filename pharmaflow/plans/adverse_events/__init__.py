@@ -18,6 +18,10 @@ from pharmaflow.session import output_dir
 from pharmaflow.sources.tables import read_table
 
 DEFAULT_TERM = "phenytoin"
+# Columns of the quarterly drug file, in file order.
+DRUG_FILE_COLUMNS = ["primaryid", "caseid", "drug_seq", "role_cod", "drugname", "prod_ai", "val_vbm", "route",
+                     "dose_vbm", "cum_dose_chr", "cum_dose_unit", "dechal", "rechal", "lot_num", "exp_dt", "nda_num",
+                     "dose_amt", "dose_unit", "dose_form", "dose_freq"]
 INT_COLUMNS = {"primaryid": "bigint", "caseid": "bigint", "drug_seq": "int"}
 ROLE_LEVELS = ["PS", "SS", "C", "I"]
 
