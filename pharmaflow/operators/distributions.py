@@ -19,25 +19,25 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 10) -> DataFr
     spark = values.sparkSession
     counts = (values.where(F.col(col).isNotNull())
               .groupBy(F.col(col).cast("double").alias("x")).agg(F.count("*").alias("c")))
-    stats = counts.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    m = stats.select("lo").scalar()
-    M = stats.select("hi").scalar()
-    w = (M - m) / F.lit(float(bins))
+    # Two numbers come back to the driver; binning then runs on the per-value counts.
+    stats = counts.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
+    if stats is None or stats["lo"] is None:
+        return spark.createDataFrame([], "bin int, lower double, upper double, n bigint")
+    lo, hi = float(stats["lo"]), float(stats["hi"])
+    if lo == hi:
+        return counts.agg(F.lit(1).alias("bin"), F.lit(lo).alias("lower"), F.lit(hi).alias("upper"),
+                          F.sum("c").cast("bigint").alias("n"))
+    m, w = F.lit(lo), F.lit((hi - lo) / bins)
     guess = F.floor((F.col("x") - m) / w).cast("int") + 1
     # Nudge the arithmetic guess so membership follows the bin edges exactly as defined.
     fixed = (F.when(F.col("x") < m + (guess - 1) * w, guess - 1)
              .when(F.col("x") >= m + guess * w, guess + 1).otherwise(guess))
-    binned = counts.select(F.when(m == M, F.lit(1)).otherwise(F.greatest(F.lit(1), F.least(F.lit(bins), fixed)))
-                           .alias("bin"), "c")
-    per_bin = binned.groupBy("bin").agg(F.sum("c").alias("n"))
+    per_bin = (counts.select(F.greatest(F.lit(1), F.least(F.lit(bins), fixed)).alias("bin"), "c")
+               .groupBy("bin").agg(F.sum("c").alias("n")))
     skeleton = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    skeleton = skeleton.where(F.col("bin") <= F.when(m == M, F.lit(1)).otherwise(F.lit(bins)))
-    out = skeleton.join(per_bin, "bin", "left").select(
-        "bin",
-        F.when(m == M, m).otherwise(m + (F.col("bin") - 1) * w).alias("lower"),
-        F.when(m == M, m).otherwise(m + F.col("bin") * w).alias("upper"),
+    return skeleton.join(per_bin, "bin", "left").select(
+        "bin", (m + (F.col("bin") - 1) * w).alias("lower"), (m + F.col("bin") * w).alias("upper"),
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
-    return out.where(m.isNotNull())
 
 
 def scott_bandwidth(sd: "F.Column", n: "F.Column") -> "F.Column":

@@ -39,17 +39,14 @@ def roc_points(df: DataFrame, score: str, label: str) -> DataFrame:
     """
     counts = running_sum(score_counts(df, score, label), "score", ["pos", "neg"], inclusive=False,
                          suffix="_below")
-    totals = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    p_tot = totals.select("P").scalar()
-    n_tot = totals.select("N").scalar()
-    pts = counts.select(F.col("score").alias("threshold"),
-                        ((F.lit(p_tot) - F.col("pos_below")) / F.lit(p_tot)).alias("tpr"),
-                        ((F.lit(n_tot) - F.col("neg_below")) / F.lit(n_tot)).alias("fpr"))
-    origin = totals.select(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("tpr"),
-                           F.lit(0.0).alias("fpr"))
-    return (pts.unionByName(origin)
-            .where((F.lit(p_tot) > 0) & (F.lit(n_tot) > 0))
-            .select("threshold", F.col("fpr").cast("double").alias("fpr"), F.col("tpr").cast("double").alias("tpr")))
+    p_tot, n_tot = F.col("_group_total_pos"), F.col("_group_total_neg")
+    pts = counts.where((p_tot > 0) & (n_tot > 0)).select(
+        F.col("score").alias("threshold"),
+        ((p_tot - F.col("pos_below")) / p_tot).alias("tpr"), ((n_tot - F.col("neg_below")) / n_tot).alias("fpr"))
+    origin = (counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N")).where((F.col("P") > 0) & (F.col("N") > 0))
+              .select(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr")))
+    return pts.unionByName(origin).select("threshold", F.col("fpr").cast("double").alias("fpr"),
+                                          F.col("tpr").cast("double").alias("tpr"))
 
 
 def accuracy(df: DataFrame, label: str, predicted: str) -> DataFrame:
