@@ -86,6 +86,7 @@ def previous_in_group(df: DataFrame, partition_by: list[str], bucket_col: str, o
     marked = df.withColumn("_first_in_bucket", F.row_number().over(within) == 1)
     for v in value_cols:
         marked = marked.withColumn(f"_lag_{v}", F.lag(v).over(within))
+    # Last row per (group, bucket) by aggregation, with partial aggregation before the shuffle.
     last = df.groupBy(*keys, bucket_col).agg(
         F.max_by(F.struct(*[F.col(v).alias(v) for v in value_cols]), F.struct(*order)).alias("_last"))
     per_group = Window.partitionBy(*keys).orderBy(bucket_col)

@@ -51,14 +51,22 @@ def normalize_log(log: DataFrame, formulary: DataFrame) -> DataFrame:
         F.col("_formulary_name").isNotNull().alias("in_formulary"), "emergency_status")
 
 
-def transactions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return normalize_log(read_table(spark, base_dir, "dispense_log"), read_table(spark, base_dir, "formulary"))
-
-
 def in_period(day: F.Column) -> F.Column:
     return (day >= F.lit(PERIOD_START)) & (day <= F.lit(PERIOD_END))
 
 
+def transactions(spark: SparkSession, base_dir: str, period_only: bool = False) -> DataFrame:
+    """Normalized transactions; with ``period_only`` the 2020 filter is applied at the scan.
+
+    Copies share every column, so filtering by day before collapsing them is the same as after,
+    and the filter reaches the Parquet reader.
+    """
+    log = read_table(spark, base_dir, "dispense_log")
+    if period_only:
+        log = log.where(in_period(F.col("day")))
+    return normalize_log(log, read_table(spark, base_dir, "formulary"))
+
+
 def with_previous_balance(t: DataFrame) -> DataFrame:
     """Each transaction with the balance of the drawer's previous transaction (by day, then seq)."""
     return previous_in_group(t, DRAWER, "day", ["seq"], ["amt_remaining"], prefix="previous_")
@@ -66,7 +74,7 @@ def with_previous_balance(t: DataFrame) -> DataFrame:
 
 def stockout_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per machine and medication in 2020: transactions, refills and withdrawals that empty the drawer."""
-    t = transactions(spark, base_dir).where(in_period(F.col("day")))
+    t = transactions(spark, base_dir, period_only=True)
     return count_stockouts(t)
 
 
@@ -99,7 +107,7 @@ def refills_per_medication(t: DataFrame) -> DataFrame:
 
 def stockout_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many formulary medications had each 2020 refill count, zero included."""
-    t = transactions(spark, base_dir).where(in_period(F.col("day")))
+    t = transactions(spark, base_dir, period_only=True)
     meds = read_table(spark, base_dir, "formulary").select(F.col("med_name").alias("medication"))
     per = meds.join(refills_per_medication(t), "medication", "left").select(
         F.coalesce(F.col("refills"), F.lit(0)).cast("bigint").alias("stockouts"))
@@ -113,7 +121,7 @@ def restock_candidates(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Da
     emergency status is not 'Yes'. Ties break by name in code-point order. Rankings run over
     one row per (machine, medication).
     """
-    t = transactions(spark, base_dir).where(in_period(F.col("day")))
+    t = transactions(spark, base_dir, period_only=True)
     per = t.groupBy(*DRAWER).agg(
         F.count_if(F.col("kind") == "refill").alias("refills"),
         F.count_if(F.col("kind") == "withdrawal").alias("withdrawals"),
@@ -134,7 +142,7 @@ def department_stockouts(spark: SparkSession, base_dir: str) -> DataFrame:
     Refills are aggregated per machine before the crosswalk join, so a machine listed twice or
     serving two departments never multiplies transaction rows.
     """
-    t = transactions(spark, base_dir).where(in_period(F.col("day")) & (F.col("kind") == "refill"))
+    t = transactions(spark, base_dir, period_only=True).where(F.col("kind") == "refill")
     per_machine = t.groupBy("machine").agg(F.count("*").alias("refills"))
     cross = (read_table(spark, base_dir, "machine_departments").where(F.col("department").isNotNull())
              .select(F.col("machine_id").alias("machine"), "department").distinct())
@@ -145,7 +153,7 @@ def department_stockouts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def type_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-filled transaction types by machine and medication for 2020."""
-    t = transactions(spark, base_dir).where(in_period(F.col("day")))
+    t = transactions(spark, base_dir, period_only=True)
     return t.groupBy(*DRAWER).agg(
         F.count_if(F.col("kind") == "withdrawal").cast("bigint").alias("withdrawals"),
         F.count_if(F.col("kind") == "refill").cast("bigint").alias("refills"),
@@ -208,8 +216,8 @@ def approx_withdrawal_quantiles(spark: SparkSession, base_dir: str, accuracy: in
     The daily counts per (machine, day) are exact; the quantiles use ``percentile_approx``,
     whose sketch keeps memory per medication bounded whatever the number of days.
     """
-    t = transactions(spark, base_dir).where(in_period(F.col("day")) & F.col("medication").isNotNull()
-                                            & (F.col("kind") == "withdrawal"))
+    t = transactions(spark, base_dir, period_only=True).where(F.col("medication").isNotNull()
+                                                              & (F.col("kind") == "withdrawal"))
     daily = t.groupBy("medication", "machine", "day").agg(F.count("*").alias("n"))
     q = daily.groupBy("medication").agg(F.count("*").cast("bigint").alias("n_days"),
                                         F.percentile_approx("n", [0.5, 0.9], accuracy).alias("q"))
