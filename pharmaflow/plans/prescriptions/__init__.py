@@ -8,7 +8,7 @@ one row each, with enrollment class, opioid flags, summed MME and the 120 MME at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pharmaflow.functions.dates import fiscal_quarter, fiscal_year
@@ -148,13 +148,17 @@ def drug_spelling_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingredient_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prescriptions per feed and ingredient with shares of the feed and of both feeds."""
+    """Prescriptions per feed and ingredient with shares of the feed and of both feeds.
+
+    Feed totals (one row per feed) are joined back by broadcast; the grand total is a scalar
+    subquery, so no step gathers the per-ingredient counts into a single task.
+    """
     counts = rx_harmonized(spark, base_dir).groupBy("feed", "ingredient").agg(F.count("*").alias("n_rows"))
-    # The windows run over the aggregated (feed, ingredient) table, a few rows per ingredient.
-    return counts.select(
+    feed_totals = counts.groupBy("feed").agg(F.sum("n_rows").alias("feed_rows"))
+    grand = counts.select(F.sum("n_rows")).scalar()
+    return counts.join(F.broadcast(feed_totals), "feed").select(
         "feed", "ingredient", F.col("n_rows").cast("bigint"),
-        (F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy("feed"))).alias("share_of_feed"),
-        (F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy())).alias("share_of_total"))
+        (F.col("n_rows") / F.col("feed_rows")).alias("share_of_feed"), (F.col("n_rows") / grand).alias("share_of_total"))
 
 
 def rx_fiscal_quarters(spark: SparkSession, base_dir: str) -> DataFrame:
