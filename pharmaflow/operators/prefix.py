@@ -35,16 +35,19 @@ def _bucketed(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
 
 def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: int = 64,
                 suffix: str = "_cum", inclusive: bool = True, partition_by: list[str] | None = None,
-                tiebreak: list[str] | None = None) -> DataFrame:
+                tiebreak: list[str] | None = None, bucket_col: str | None = None) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over rows before (and with ``inclusive``, at) each row.
 
     Rows are ordered by ``order_col`` then ``tiebreak`` within each ``partition_by`` group (the
     whole table when empty). The order must be total for a repeatable answer. With
     ``inclusive=False`` the current row is left out. Also adds ``_group_total_<value>``.
+    ``bucket_col`` may name a column that is non-decreasing in the order (such as the day of a
+    dated log) to use as the buckets; otherwise they come from approximate quantiles of
+    ``order_col``, which costs one extra pass.
     """
     keys = list(partition_by or [])
     order = [order_col, *(tiebreak or [])]
-    b = _bucketed(df, order_col, buckets)
+    b = df.withColumn("_bucket", F.col(bucket_col)) if bucket_col else _bucketed(df, order_col, buckets)
     totals = b.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     scan = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)

@@ -164,13 +164,12 @@ def refill_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each drawer's history cut into refill cycles: a refill closes its cycle.
 
     The cycle number is 1 plus the refills before a row, a running count per drawer computed
-    with the two-level scan, so a very busy drawer is not sorted in one task.
+    with the two-level scan bucketed by day, so a very busy drawer is not sorted in one task.
     """
     t = transactions(spark, base_dir).where(F.col("medication").isNotNull()).withColumn(
-        "_refill", (F.col("kind") == "refill").cast("int")).withColumn(
-        "_day_no", F.datediff(F.col("day"), F.lit(dt.date(1970, 1, 1))))
-    c = running_sum(t, "_day_no", ["_refill"], partition_by=DRAWER, tiebreak=["seq"], inclusive=False,
-                    suffix="_before")
+        "_refill", (F.col("kind") == "refill").cast("int"))
+    c = running_sum(t, "day", ["_refill"], partition_by=DRAWER, tiebreak=["seq"], inclusive=False,
+                    suffix="_before", bucket_col="day")
     return (c.groupBy(*DRAWER, (F.col("_refill_before") + 1).cast("int").alias("cycle_no"))
             .agg(F.min("day").alias("start_day"), F.max("day").alias("end_day"),
                  F.count_if(F.col("kind") == "withdrawal").cast("bigint").alias("n_withdrawals"),
