@@ -200,6 +200,23 @@ def ledger_anomalies(spark: SparkSession, base_dir: str, quarantine_path: str |
     return spark.read.schema("transaction_id string, machine int, seq bigint, reason string").parquet(path)
 
 
+def refill_interval_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days between consecutive refills of each drawer, for reviewing par levels.
+
+    Refills are ordered by (day, seq) over the whole log; an interval belongs to the period of
+    its later refill. One row per machine and medication with a 2020 refill: n_refills, and over
+    the intervals ending in 2020, n_intervals, mean_days, min_days and max_days.
+    """
+    refills = (transactions(spark, base_dir).where((F.col("kind") == "refill") & F.col("medication").isNotNull())
+               .select(*DRAWER, "day", "seq"))
+    prev = previous_in_group(refills.withColumn("refill_day", F.col("day")), DRAWER, "day", ["seq"],
+                             ["refill_day"], prefix="previous_")
+    gap = F.datediff(F.col("day"), F.col("previous_refill_day"))
+    return (prev.where(in_period(F.col("day"))).groupBy(*DRAWER)
+            .agg(F.count("*").cast("bigint").alias("n_refills"), F.count(gap).cast("bigint").alias("n_intervals"),
+                 F.avg(gap).alias("mean_days"), F.min(gap).alias("min_days"), F.max(gap).alias("max_days")))
+
+
 def dispensed_medications(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct normalized medications over all days with their spread over machines and time."""
     t = transactions(spark, base_dir)
