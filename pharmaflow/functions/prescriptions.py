@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spelling (lower-cased, trimmed) to ingredient: the teaching drug dictionary of the dual-enrollment case.
+# Spelling (lower-cased, trimmed) to ingredient: the drug dictionary of the dual-enrollment analysis.
 DRUG_DICTIONARY: dict[str, str] = {
     "buprenorphine": "buprenorphine",
     "buprenorphine tablet": "buprenorphine",

@@ -10,7 +10,7 @@ from pharmaflow.sources.tables import read_table
 
 # ICD-9 and ICD-10 codes of post-traumatic stress disorder used by the cohort definition.
 PTSD_CODES = ("309.81", "F43.10", "F43.11", "F43.12")
-# The looser, unanchored pattern one of the original solutions searched with; each dot is a wildcard.
+# A looser, unanchored pattern search for the same codes; each dot is a wildcard, so near misses match too.
 PTSD_PATTERN = "309.81|F43.10|F43.11|F43.12"
 MIN_AGE = 18
 

@@ -2,8 +2,8 @@
 
 The 20 PTSD checklist items (0-4) form four symptom clusters: B items 1-5, C 6-7, D 8-14 and
 E 15-20. An item is endorsed when rated 2 or more. The outcome is positive when each cluster
-has at least ``min_counts`` endorsed items; the default (1,1,1,1) is the rule the original
-solutions computed, and (1,1,2,2) is the published rule. These are teaching rules, not a
+has at least ``min_counts`` endorsed items; the default (1,1,1,1) is the loose rule, and
+(1,1,2,2) is the published rule, reported beside it. These are teaching rules, not a
 diagnostic instrument. SRB is a positive answer to PHQ item 9.
 """
 
