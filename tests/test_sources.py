@@ -110,3 +110,20 @@ def test_workbook_sheets(spark, tmp_path):
     cschema = T.StructType([T.StructField("person_id", T.LongType()), T.StructField("phone_no", T.StringType()),
                             T.StructField("address", T.StringType())])
     assert workbooks.sheet_table(rows, "Contact Info", cschema).collect()[0].address == "1 Elm St"
+
+
+def test_landed_archives_feed_the_jobs(spark, sf001, tmp_path):
+    from pharmaflow.plans import adverse_events
+
+    table = pq.read_table(os.path.join(sf001, "ae_archive_lines.parquet")).to_pandas()
+    folder = tmp_path / "zips"
+    folder.mkdir()
+    for archive, g in table.groupby("archive"):
+        with zipfile.ZipFile(folder / archive, "w", zipfile.ZIP_DEFLATED) as z:
+            for member, m in g.groupby("member"):
+                z.writestr(member, "".join(line + "\n" for line in m.sort_values("line_no")["line"]))
+    landed = tmp_path / "landed"
+    archives.land_archive_lines(spark, str(folder), str(landed / "ae_archive_lines"))
+    direct = adverse_events.quarter_row_counts(spark, sf001)
+    via_zips = adverse_events.quarter_row_counts(spark, str(landed))
+    assert _same(direct, via_zips)
