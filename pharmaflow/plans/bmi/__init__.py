@@ -76,12 +76,20 @@ def cohorts_for_snapshot(spark: SparkSession, base_dir: str, snapshot) -> DataFr
     return risk_cohorts(measures, contacts)
 
 
-def write_cohorts(df: DataFrame, path: str) -> DataFrame:
-    """Replace the cohort output at ``path`` in full, one partition folder per cohort; return it read back."""
-    df.write.mode("overwrite").partitionBy("cohort").parquet(path)
+def write_cohorts(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Replace the cohort output at ``path`` in full, one partition folder per cohort; return it read back.
+
+    ``fmt`` is ``parquet`` or ``csv`` (comma-delimited with a header, for hand-off); either way
+    the overwrite removes every cohort folder of an earlier run first.
+    """
+    schema = "person_id bigint, phone_no string, address string, cohort string"
     spark = df.sparkSession
-    return spark.read.schema("person_id bigint, phone_no string, address string, cohort string").parquet(path) \
-        .select(*COHORT_COLUMNS)
+    if fmt == "csv":
+        opts = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        df.write.mode("overwrite").partitionBy("cohort").options(**opts).csv(path)
+        return spark.read.schema(schema).options(**opts).csv(path).select(*COHORT_COLUMNS)
+    df.write.mode("overwrite").partitionBy("cohort").parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*COHORT_COLUMNS)
 
 
 def bmi_risk_cohorts(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:

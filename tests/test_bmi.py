@@ -61,3 +61,9 @@ def test_sample_is_seeded_and_partition_independent(spark, sf01):
     assert rows_a == rows_b and len(rows_a) == 50
     assert len(set(rows_a)) == 50
     assert sorted(map(tuple, sample_exact(pop.distinct(), 10 ** 9, 1).collect())) == sorted(map(tuple, pop.distinct().collect()))
+
+
+def test_cohorts_as_delimited_files(spark, sf001, tmp_path):
+    cohorts = jobs.cohorts_for_snapshot(spark, sf001, jobs.FIRST_SNAPSHOT)
+    back = jobs.write_cohorts(cohorts, str(tmp_path / "csv"), fmt="csv")
+    assert cohorts.exceptAll(back).isEmpty() and back.exceptAll(cohorts).isEmpty()
