@@ -35,7 +35,8 @@ def _bucketed(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
 
 def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: int = 64,
                 suffix: str = "_cum", inclusive: bool = True, partition_by: list[str] | None = None,
-                tiebreak: list[str] | None = None, bucket_col: str | None = None) -> DataFrame:
+                tiebreak: list[str] | None = None, bucket_col: str | None = None,
+                materialize: bool = False) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over rows before (and with ``inclusive``, at) each row.
 
     Rows are ordered by ``order_col`` then ``tiebreak`` within each ``partition_by`` group (the
@@ -43,8 +44,12 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: i
     ``inclusive=False`` the current row is left out. Also adds ``_group_total_<value>``.
     ``bucket_col`` may name a column that is non-decreasing in the order (such as the day of a
     dated log) to use as the buckets; otherwise they come from approximate quantiles of
-    ``order_col``, which costs one extra pass.
+    ``order_col``, which costs one extra pass. With ``materialize`` the input is checkpointed to
+    the shared checkpoint folder first, so its lineage (scans, shuffles) runs once for the
+    several passes instead of once per pass.
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     keys = list(partition_by or [])
     order = [order_col, *(tiebreak or [])]
     b = df.withColumn("_bucket", F.col(bucket_col)) if bucket_col else _bucketed(df, order_col, buckets)
@@ -65,24 +70,27 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: i
 
 
 def position_in_group(df: DataFrame, partition_by: list[str], order_col: str, tiebreak: list[str] | None = None,
-                      buckets: int = 64) -> DataFrame:
+                      buckets: int = 64, materialize: bool = False) -> DataFrame:
     """Add ``position`` (1-based, in order) and ``group_rows`` within each group, hot groups split."""
     out = running_sum(df.withColumn("_one", F.lit(1)), order_col, ["_one"], buckets, suffix="_pos",
-                      partition_by=partition_by, tiebreak=tiebreak)
+                      partition_by=partition_by, tiebreak=tiebreak, materialize=materialize)
     return (out.withColumnRenamed("_one_pos", "position").withColumnRenamed("_group_total__one", "group_rows")
             .drop("_one"))
 
 
 def previous_in_group(df: DataFrame, partition_by: list[str], bucket_col: str, order_cols: list[str],
-                      value_cols: list[str], prefix: str = "prev_") -> DataFrame:
+                      value_cols: list[str], prefix: str = "prev_", materialize: bool = False) -> DataFrame:
     """Add ``<prefix><value>``: the value of the row just before, in order, within each group.
 
     ``bucket_col`` must be the leading part of the order (such as the day of a dated log); it
     splits each group, so a drawer with a third of all rows is spread over its days. Within a
     (group, bucket) the previous row comes from a partitioned ``lag``; the first row of a bucket
     takes the last row of the group's preceding bucket, found on a table of one row per
-    (group, bucket). NULL for the first row of a group.
+    (group, bucket). NULL for the first row of a group. ``materialize`` checkpoints the input
+    first, as in ``running_sum``.
     """
+    if materialize:
+        df = df.checkpoint(eager=True)
     keys = list(partition_by)
     order = [bucket_col, *order_cols]
     within = Window.partitionBy(*keys, bucket_col).orderBy(*order)

@@ -74,6 +74,6 @@ def diagnosis_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def diagnosis_row_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each row's 1-based position among its patient's rows by row_index, and the patient's row count."""
     rows = diagnosis_rows(spark, base_dir).select("row_index", "patient_id")
-    out = position_in_group(rows, ["patient_id"], "row_index")
+    out = position_in_group(rows, ["patient_id"], "row_index", materialize=True)
     return out.select("row_index", "patient_id", F.col("position").cast("int"),
                       F.col("group_rows").cast("bigint").alias("n_patient_rows"))

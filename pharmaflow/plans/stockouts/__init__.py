@@ -69,7 +69,7 @@ def transactions(spark: SparkSession, base_dir: str, period_only: bool = False)
 
 def with_previous_balance(t: DataFrame) -> DataFrame:
     """Each transaction with the balance of the drawer's previous transaction (by day, then seq)."""
-    return previous_in_group(t, DRAWER, "day", ["seq"], ["amt_remaining"], prefix="previous_")
+    return previous_in_group(t, DRAWER, "day", ["seq"], ["amt_remaining"], prefix="previous_", materialize=True)
 
 
 def stockout_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -169,7 +169,7 @@ def refill_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     t = transactions(spark, base_dir).where(F.col("medication").isNotNull()).withColumn(
         "_refill", (F.col("kind") == "refill").cast("int"))
     c = running_sum(t, "day", ["_refill"], partition_by=DRAWER, tiebreak=["seq"], inclusive=False,
-                    suffix="_before", bucket_col="day")
+                    suffix="_before", bucket_col="day", materialize=True)
     return (c.groupBy(*DRAWER, (F.col("_refill_before") + 1).cast("int").alias("cycle_no"))
             .agg(F.min("day").alias("start_day"), F.max("day").alias("end_day"),
                  F.count_if(F.col("kind") == "withdrawal").cast("bigint").alias("n_withdrawals"),
@@ -210,7 +210,7 @@ def refill_interval_days(spark: SparkSession, base_dir: str) -> DataFrame:
     refills = (transactions(spark, base_dir).where((F.col("kind") == "refill") & F.col("medication").isNotNull())
                .select(*DRAWER, "day", "seq"))
     prev = previous_in_group(refills.withColumn("refill_day", F.col("day")), DRAWER, "day", ["seq"],
-                             ["refill_day"], prefix="previous_")
+                             ["refill_day"], prefix="previous_", materialize=True)
     gap = F.datediff(F.col("day"), F.col("previous_refill_day"))
     return (prev.where(in_period(F.col("day"))).groupBy(*DRAWER)
             .agg(F.count("*").cast("bigint").alias("n_refills"), F.count(gap).cast("bigint").alias("n_intervals"),
