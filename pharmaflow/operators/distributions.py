@@ -46,7 +46,7 @@ def scott_bandwidth(sd: "F.Column", n: "F.Column") -> "F.Column":
 
 
 def gaussian_kde(values: DataFrame, col: str, points: int = 200, by: list[str] | None = None,
-                 grid_from: float | None = None) -> DataFrame:
+                 grid_from: float | None = None, bin_width: float | None = None) -> DataFrame:
     """Gaussian kernel density of ``col`` on an even grid, optionally per group.
 
     Bandwidth is Scott's rule on the sample SD. The grid has ``points`` points from the minimum
@@ -54,13 +54,20 @@ def gaussian_kde(values: DataFrame, col: str, points: int = 200, by: list[str] |
     SD give no rows, as does a grid that starts above the maximum. Values are reduced to counts
     per distinct value; each distinct value emits its contribution to every grid point inside
     its partition and partial aggregation folds them, so only ``groups x points`` rows shuffle.
+    The work is distinct values x points; for continuous data with very many distinct values,
+    ``bin_width`` snaps each value to the nearest multiple before counting (an approximation
+    whose error is small when the width is well under the bandwidth). The bandwidth, range and
+    count always come from the unsnapped values.
     """
     keys = list(by or [])
     if not keys:
         values = values.withColumn("_all", F.lit(0))
     gkeys = keys or ["_all"]
+    x = F.col(col).cast("double")
+    if bin_width:
+        x = F.rint(x / F.lit(float(bin_width))) * F.lit(float(bin_width))
     distinct = (values.where(F.col(col).isNotNull())
-                .groupBy(*gkeys, F.col(col).cast("double").alias("xi")).agg(F.count("*").alias("c")))
+                .groupBy(*gkeys, x.alias("xi")).agg(F.count("*").alias("c")))
     stats = (values.where(F.col(col).isNotNull()).groupBy(*gkeys)
              .agg(F.count("*").alias("n"), F.stddev_samp(F.col(col).cast("double")).alias("s"),
                   F.min(F.col(col).cast("double")).alias("lo"), F.max(F.col(col).cast("double")).alias("hi")))

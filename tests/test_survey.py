@@ -66,3 +66,15 @@ def test_histogram_and_density_edges(spark):
     h = {r.bin: r.n for r in equal_width_histogram(edge, "x").collect()}
     assert len(h) == 10 and h[1] == 1 and h[2] == 1 and h[10] == 1 and sum(h.values()) == 3
     assert equal_width_histogram(spark.createDataFrame([], "x double"), "x").count() == 0
+
+
+def test_density_prebinning_is_close(spark):
+    import random
+    rng = random.Random(11)
+    df = spark.createDataFrame([(rng.gauss(50, 10),) for _ in range(2000)], "x double")
+    exact = {r.point_no: r.density for r in gaussian_kde(df, "x").collect()}
+    binned = {r.point_no: r.density for r in gaussian_kde(df, "x", bin_width=0.05).collect()}
+    assert exact.keys() == binned.keys() and len(exact) == 200
+    peak = max(exact.values())
+    assert all(abs(exact[k] - binned[k]) <= 1e-3 * peak for k in exact)
+    assert sum(exact.values()) * (max(r.x for r in gaussian_kde(df, "x").collect()) - min(r.x for r in gaussian_kde(df, "x").collect())) / 199 == pytest.approx(1.0, abs=0.05)
