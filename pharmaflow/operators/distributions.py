@@ -60,28 +60,35 @@ def gaussian_kde(values: DataFrame, col: str, points: int = 200, by: list[str] |
     count always come from the unsnapped values.
     """
     keys = list(by or [])
-    if not keys:
-        values = values.withColumn("_all", F.lit(0))
-    gkeys = keys or ["_all"]
+    present = values.where(F.col(col).isNotNull())
     x = F.col(col).cast("double")
     if bin_width:
         x = F.rint(x / F.lit(float(bin_width))) * F.lit(float(bin_width))
-    distinct = (values.where(F.col(col).isNotNull())
-                .groupBy(*gkeys, x.alias("xi")).agg(F.count("*").alias("c")))
-    stats = (values.where(F.col(col).isNotNull()).groupBy(*gkeys)
-             .agg(F.count("*").alias("n"), F.stddev_samp(F.col(col).cast("double")).alias("s"),
-                  F.min(F.col(col).cast("double")).alias("lo"), F.max(F.col(col).cast("double")).alias("hi")))
-    lo = F.lit(float(grid_from)) if grid_from is not None else F.col("lo")
-    stats = (stats.where((F.col("n") >= 2) & (F.col("s") > 0) & (lo <= F.col("hi")))
-             .withColumn("h", scott_bandwidth(F.col("s"), F.col("n")))
-             .withColumn("g0", lo)
-             .withColumn("step", (F.col("hi") - lo) / F.lit(float(points - 1))))
-    # One row per group: a size that depends on the grouping, not on the data volume.
-    joined = distinct.join(F.broadcast(stats), gkeys, "inner")
+    distinct = present.groupBy(*keys, x.alias("xi")).agg(F.count("*").alias("c"))
+    raw = F.col(col).cast("double")
+    stat_cols = [F.count("*").alias("n"), F.stddev_samp(raw).alias("s"), F.min(raw).alias("lo"), F.max(raw).alias("hi")]
+    if keys:
+        stats = present.groupBy(*keys).agg(*stat_cols)
+        lo = F.lit(float(grid_from)) if grid_from is not None else F.col("lo")
+        stats = (stats.where((F.col("n") >= 2) & (F.col("s") > 0) & (lo <= F.col("hi")))
+                 .select(*keys, "n", "hi", scott_bandwidth(F.col("s"), F.col("n")).alias("h"), lo.alias("g0")))
+        # One row per group: a size set by the grouping, not by the data volume.
+        joined = distinct.join(F.broadcast(stats), keys, "inner")
+    else:
+        # Four numbers come back to the driver and enter the plan as literals.
+        row = present.agg(*stat_cols).first()
+        n, sd, vmin, vmax = row["n"], row["s"], row["lo"], row["hi"]
+        g0 = float(grid_from) if grid_from is not None else vmin
+        if not n or n < 2 or sd is None or sd <= 0 or g0 > vmax:
+            return values.sparkSession.createDataFrame([], "point_no int, x double, density double")
+        h = sd * n ** -0.2
+        joined = distinct.select("xi", "c", F.lit(n).alias("n"), F.lit(float(vmax)).alias("hi"),
+                                 F.lit(float(h)).alias("h"), F.lit(float(g0)).alias("g0"))
+    step = (F.col("hi") - F.col("g0")) / F.lit(float(points - 1))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi))
     contrib = joined.select(
-        *keys, F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i", "_k"), "xi", "c", "h", "g0",
-        "step", "hi", norm.alias("norm"))
+        *keys, F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i", "_k"), "xi", "c", "h", "g0", "hi",
+        step.alias("step"), norm.alias("norm"))
     contrib = contrib.select(
         *keys, (F.col("i") + 1).alias("point_no"),
         F.when(F.col("i") == points - 1, F.col("hi")).otherwise(F.col("g0") + F.col("i") * F.col("step")).alias("x"),
