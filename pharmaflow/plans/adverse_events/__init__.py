@@ -250,6 +250,21 @@ def approx_top_ingredients(spark: SparkSession, base_dir: str, k: int = 10) -> D
             .select("quarter", F.col("rank").cast("int"), "prod_ai", F.col("est_rows").cast("bigint")))
 
 
+def ingredient_latest_cases(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
+    """The ingredient extract reduced to the latest report version of each case.
+
+    Follow-up reports reuse a case id with a new, larger report id in a later quarter; only the
+    drug rows of each case's latest report (largest primaryid among all parsed drug rows of the
+    case, whatever their ingredient) are kept. The latest report per case is an aggregate applied
+    with a semi join, so a case with many versions is never gathered into one task.
+    """
+    rows = drug_rows(spark, base_dir)
+    latest = (rows.where(F.col("caseid").isNotNull() & F.col("primaryid").isNotNull()).groupBy("caseid")
+              .agg(F.max("primaryid").alias("primaryid")))
+    return (rows.where(matches_term(F.col("prod_ai"), term)).join(latest, ["caseid", "primaryid"], "left_semi")
+            .select(*DRUG_FILE_COLUMNS, "quarter", "archive", "line_no"))
+
+
 def malformed_drug_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of drug-file lines that are blank or do not match the header's field count."""
     cl = classified_lines(read_table(spark, base_dir, "ae_archive_lines")).where(F.col("reason").isNotNull())
