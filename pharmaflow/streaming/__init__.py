@@ -1,7 +1,8 @@
 """Incremental jobs on Structured Streaming: stock-out counts, the linked patient table, archive ingest.
 
-Each job reads appended files with a declared schema, keeps its state in the checkpoint folder
-(so a restart resumes without losing or double counting rows) and writes every micro-batch with
-``foreachBatch`` into a change table keyed by batch id, which makes a replayed batch overwrite
-itself instead of appending twice. ``current_table`` reads the latest row per key.
+Each job reads appended files with a declared schema and keeps its state in the checkpoint folder,
+so a restart resumes without losing or double counting rows. The keyed outputs (stock-outs per
+drawer, the linked patient table) are upserted per micro-batch with ``foreachBatch`` into a
+bucketed Parquet table (``streaming.changelog``); the archive extract appends each batch's rows
+under the batch id. Either way a replayed batch rewrites its own output instead of adding twice.
 """

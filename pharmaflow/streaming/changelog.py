@@ -1,35 +1,74 @@
-"""An upsert table for streaming outputs, built from per-batch change sets.
+"""Keyed upsert tables for streaming outputs on plain Parquet.
 
-Each micro-batch writes the new versions of the keys it touched to ``<path>/batch_id=<n>``,
-replacing that folder if the batch is replayed after a failure. The current table is the row
-with the highest batch id per key. ``compact`` folds the change sets into one snapshot that
-readers can use instead, cutting the history without losing rows.
+The table is partitioned by a hash bucket of its key. For each micro-batch, the buckets that
+the batch touches are read, the batch's keys are replaced (matched NULL-safely), and the merged
+rows are staged under the batch id and then swapped into those bucket partitions with dynamic
+partition overwrite (the staging folder, written by the same batch, is then removed); buckets
+the batch does not touch are not rewritten. The batch rows hold
+each key's full current value (streaming update mode), so replaying a batch after a failure
+writes the same result again.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BUCKET = "_bucket"
+
+
+def _bucket(keys: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def _read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema
+        return df
+    except AnalysisException:
+        return None
 
-def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's changed rows; a replay of the same batch replaces them."""
-    batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
+def upsert_batch(batch: DataFrame, batch_id: int, table_path: str, keys: list[str], buckets: int = 64) -> None:
+    """Replace the batch's keys in the table at ``table_path``, rewriting only the touched buckets."""
+    spark = batch.sparkSession
+    updates = batch.withColumn(BUCKET, _bucket(keys, buckets)).persist()
+    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
+    if not touched:
+        updates.unpersist()
+        return
+    current = _read_table(spark, table_path, updates.schema)
+    merged = updates
+    if current is not None:
+        old = current.where(F.col(BUCKET).isin(touched))
+        cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(updates[k]) for k in keys])
+        merged = old.join(updates, cond, "left_anti").unionByName(updates)
+    staging = os.path.join(os.path.dirname(table_path.rstrip("/")), "staging", f"batch_id={batch_id}")
+    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    staged = spark.read.schema(updates.schema).parquet(staging)
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(table_path))
+    updates.unpersist()
+    _remove(spark, staging)
 
-def current_table(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
-    """The latest version of each key across all change sets (NULL keys included as a key)."""
-    reader = spark.read
-    changes = reader.parquet(path)
-    value_cols = [c for c in changes.columns if c not in keys and c != "batch_id"]
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v"))
-    out = latest.select(*keys, "_v.*")
-    return out if schema is None else out.select(*[c.strip().split(" ")[0] for c in schema.split(",")])
 
+def _remove(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this batch wrote, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
-def compact(spark: SparkSession, path: str, keys: list[str], out_path: str) -> DataFrame:
-    """Write the current table to ``out_path`` as one snapshot and return it."""
-    current_table(spark, path, keys).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+
+def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current table: one row per key."""
+    return spark.read.parquet(table_path).drop(BUCKET)
+
+
+def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write one micro-batch's rows under its batch id; a replay of the same batch replaces them."""
+    batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
