@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pharmaflow.session import ensure_checkpoint_dir
+
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
@@ -49,6 +51,7 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: i
     several passes instead of once per pass.
     """
     if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     keys = list(partition_by or [])
     order = [order_col, *(tiebreak or [])]
@@ -90,6 +93,7 @@ def previous_in_group(df: DataFrame, partition_by: list[str], bucket_col: str, o
     first, as in ``running_sum``.
     """
     if materialize:
+        ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     keys = list(partition_by)
     order = [bucket_col, *order_cols]
