@@ -196,6 +196,26 @@ def va_id_format(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.col("in_cms"), F.lit(False)).alias("in_cms"))
 
 
+def opioid_overlap_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a patient holds opioid prescriptions from both feeds at once.
+
+    Each opioid prescription with a known duration covers the days from its visit date through
+    ``duration_days - 1`` days later. Prescriptions are expanded to the days they cover (work
+    grows with prescription days, never with pairs of prescriptions), reduced to distinct
+    (patient, feed, day), and counted per patient: days covered by each feed and by both.
+    One row per patient with at least one covered opioid day.
+    """
+    rx = rx_harmonized(spark, base_dir).where(
+        (F.col("opioid") == 1) & F.col("patient_id").isNotNull() & (F.col("duration_days") > 0))
+    days = rx.select("patient_id", "feed", F.explode(F.sequence(
+        F.col("visit_date"), F.date_add(F.col("visit_date"), F.col("duration_days") - 1))).alias("day")).distinct()
+    per_day = days.groupBy("patient_id", "day").agg(
+        F.max((F.col("feed") == "va").cast("int")).alias("va"), F.max((F.col("feed") == "cms").cast("int")).alias("cms"))
+    return per_day.groupBy("patient_id").agg(
+        F.sum("va").cast("bigint").alias("va_days"), F.sum("cms").cast("bigint").alias("cms_days"),
+        F.count_if((F.col("va") == 1) & (F.col("cms") == 1)).cast("bigint").alias("overlap_days"))
+
+
 def approx_patients_by_quarter(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct patients per feed and calendar quarter (HyperLogLog++, ~1% error)."""
     rx = rx_harmonized(spark, base_dir).where(F.col("patient_id").isNotNull())
