@@ -205,8 +205,12 @@ def opioid_overlap_days(spark: SparkSession, base_dir: str) -> DataFrame:
     (patient, feed, day), and counted per patient: days covered by each feed and by both.
     One row per patient with at least one covered opioid day.
     """
-    rx = rx_harmonized(spark, base_dir).where(
-        (F.col("opioid") == 1) & F.col("patient_id").isNotNull() & (F.col("duration_days") > 0))
+    return overlap_days(rx_harmonized(spark, base_dir))
+
+
+def overlap_days(harmonized: DataFrame) -> DataFrame:
+    """Per patient: opioid days covered by the primary feed, by the claims feed, and by both."""
+    rx = harmonized.where((F.col("opioid") == 1) & F.col("patient_id").isNotNull() & (F.col("duration_days") > 0))
     days = rx.select("patient_id", "feed", F.explode(F.sequence(
         F.col("visit_date"), F.date_add(F.col("visit_date"), F.col("duration_days") - 1))).alias("day")).distinct()
     per_day = days.groupBy("patient_id", "day").agg(

@@ -64,3 +64,17 @@ def test_approx_patients_within_bound(spark, sf01):
     assert len(exact) == len(approx)
     for r in exact:
         assert abs(approx[(r.feed, r.year, r.quarter)] - r.n) <= 0.05 * r.n
+
+
+def test_overlap_day_boundaries(spark):
+    import datetime as dt
+    d = dt.date(2019, 3, 1)
+    rows = [("va", 1, d, "tramadol", "tramadol", 1, 100.0, 3, 10.0),
+            ("cms", 1, d + dt.timedelta(days=2), "TRAMADOL", "tramadol", 1, 100.0, 1, 10.0),
+            ("cms", 1, d + dt.timedelta(days=3), "TRAMADOL", "tramadol", 1, 100.0, 5, 10.0),
+            ("va", 1, d, "ibuprofen", "ibuprofen", 0, 100.0, 30, 0.0),
+            ("va", 2, d, "tramadol", "tramadol", 1, 100.0, None, 10.0)]
+    h = spark.createDataFrame(rows, "feed string, patient_id long, visit_date date, medication string, "
+                                    "ingredient string, opioid int, dose_mg double, duration_days int, mme double")
+    got = [tuple(r) for r in jobs.overlap_days(h).collect()]
+    assert got == [(1, 3, 6, 1)]
