@@ -36,9 +36,9 @@ def is_drug_member(member: F.Column) -> F.Column:
 
 
 def quarter_of(member: F.Column) -> F.Column:
-    """'YYYYQn' from the 'yyQn' in a member name."""
-    return F.concat(F.lit("20"), F.regexp_extract(member, r"(\d\d)[qQ]([1-4])", 1), F.lit("Q"),
-                    F.regexp_extract(member, r"(\d\d)[qQ]([1-4])", 2))
+    """'YYYYQn' from the 'yyQn' in a member name; NULL when the name has none."""
+    yy = F.nullif(F.regexp_extract(member, r"(\d\d)[qQ]([1-4])", 1), F.lit(""))
+    return F.concat(F.lit("20"), yy, F.lit("Q"), F.regexp_extract(member, r"(\d\d)[qQ]([1-4])", 2))
 
 
 def strip_cr(line: F.Column) -> F.Column:
