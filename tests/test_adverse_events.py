@@ -68,3 +68,17 @@ def test_extract_round_trip_keeps_backslashes(spark, sf01, tmp_path):
 def test_fiscal_year_requires_all_quarters(spark, sf01):
     with pytest.raises(jobs.ArchiveError):
         jobs.ingredient_events_fiscal_year(spark, sf01, fiscal_year=2022).count()
+
+
+def test_latest_case_version_kept(spark, tmp_path):
+    rows = [("a_2020q1.zip", "ASCII/DRUG20Q1.txt", 1, HEADER),
+            ("a_2020q1.zip", "ASCII/DRUG20Q1.txt", 2, "11$1$1$PS$X$PHENYTOIN"),
+            ("a_2020q1.zip", "ASCII/DRUG20Q1.txt", 3, "21$2$1$PS$Y$PHENYTOIN"),
+            ("b_2020q2.zip", "ASCII/DRUG20Q2.txt", 1, HEADER),
+            ("b_2020q2.zip", "ASCII/DRUG20Q2.txt", 2, "12$1$1$PS$X$PHENYTOIN"),
+            ("b_2020q2.zip", "ASCII/DRUG20Q2.txt", 3, "22$2$1$PS$Y$ASPIRIN")]
+    folder = tmp_path / "data"
+    spark.createDataFrame(rows, AE_ARCHIVE_LINES).write.parquet(str(folder / "ae_archive_lines"))
+    got = sorted((r.caseid, r.primaryid) for r in jobs.ingredient_latest_cases(spark, str(folder)).collect())
+    # Case 1 keeps its follow-up; case 2's latest report has no matching ingredient, so it drops out.
+    assert got == [(1, 12)]
