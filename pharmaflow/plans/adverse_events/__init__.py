@@ -262,7 +262,7 @@ def ingredient_latest_cases(spark: SparkSession, base_dir: str, term: str = DEFA
     latest = (rows.where(F.col("caseid").isNotNull() & F.col("primaryid").isNotNull()).groupBy("caseid")
               .agg(F.max("primaryid").alias("primaryid")))
     return (rows.where(matches_term(F.col("prod_ai"), term)).join(latest, ["caseid", "primaryid"], "left_semi")
-            .select(*DRUG_FILE_COLUMNS, "quarter", "archive", "line_no"))
+            .select(*rows.columns))
 
 
 def malformed_drug_lines(spark: SparkSession, base_dir: str) -> DataFrame:
