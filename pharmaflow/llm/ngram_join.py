@@ -12,12 +12,16 @@ are not connected yet, so a group of any size costs about one row per member and
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pharmaflow.llm.common import read, windows, words
+from pharmaflow.llm.common import read
 from pharmaflow.llm.graph import connected_components
 from pharmaflow.session import ensure_checkpoint_dir
 
@@ -25,15 +29,84 @@ WIDTH = 5
 #: N-grams with more documents than this come last; marks are kept in a table of 2 ** MARK_BITS bits.
 COMMON = 30
 MARK_BITS = 23
-CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+BYTES_AT_ONCE = 2_000_000
+
+_SMALL = np.arange(256, dtype=np.uint8)
+_SMALL[65:91] += 32
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_ODD = np.random.default_rng(20).integers(0, 2 ** 63, 256 + WIDTH + 2, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BASE = _ODD[-1]
+
 
+def _mix(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * _ODD[-2]
+    return values ^ (values >> np.uint64(29))
 
-def shingle_set(text: Column) -> Column:
-    """Sorted hashes of the distinct runs of five words, A-Z in lower case; a shorter text is one run."""
-    items = words(F.translate(text, CAPITALS, SMALL))
-    return F.transform(F.array(items), lambda w: F.when(F.size(w) >= WIDTH, F.sort_array(
-        F.array_distinct(windows(w, WIDTH)))).when(F.size(w) > 0, F.array(F.xxhash64(F.array_join(w, " ")))).otherwise(
-        F.array().cast("array<bigint>")))[0]
+
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
+    """For each text the sorted 64-bit hashes of its distinct runs of five words, A-Z in lower case.
+
+    A text of fewer words is one run; one without words, or a null one, has none. A word's hash is a polynomial over
+    its bytes, taken from running sums, so all texts are hashed together.
+    """
+    texts = texts.cast(pa.large_string()).fill_null("")
+    limits = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[limits[0]:limits[-1]]
+    limits = limits - limits[0]
+    inside = np.append(~_SPACE[data], False)
+    before = np.append(False, inside[:-1])
+    before[limits[:-1]] = False  # a text's first byte starts a word, whatever stands before it
+    starts = np.flatnonzero(inside & ~before)
+    ends = np.minimum(np.flatnonzero(~inside)[np.searchsorted(np.flatnonzero(~inside), starts)],
+                      limits[np.searchsorted(limits, starts, side="right").clip(max=len(limits) - 1)])
+    powers = np.cumprod(np.full(len(data) + 1, _BASE), dtype=np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(_ODD[_SMALL[data]] * powers[:-1], dtype=np.uint64))
+    inverse = np.cumprod(np.full(len(data) + 1, np.uint64(pow(int(_BASE), -1, 2 ** 64))), dtype=np.uint64)
+    words = _mix((sums[ends] - sums[starts]) * inverse[starts])
+    first = np.searchsorted(starts, limits)  # number of each text's first word
+    runs = sum((words[k:len(words) - WIDTH + 1 + k] * _ODD[256 + k] for k in range(WIDTH)),
+               np.zeros(max(0, len(words) - WIDTH + 1), dtype=np.uint64))
+    runs = _mix(runs).view(np.int64)
+    found = []
+    for start, end in zip(first[:-1], first[1:]):
+        if end - start >= WIDTH:
+            found.append(np.unique(runs[start:end - WIDTH + 1]))
+        else:
+            found.append(_mix(np.sum(words[start:end] * _ODD[256:256 + end - start], keepdims=True, dtype=np.uint64))
+                         .view(np.int64)[:end - start])
+    return found
+
+
+def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of about ``BYTES_AT_ONCE`` bytes of text."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1), batch.num_rows]
+    return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+
+def _shingled(docs: DataFrame, marks: np.ndarray | None = None, whole: bool = False) -> DataFrame:
+    """``doc_id, n, key, shingles``: the size of each set, a hash of all of it, and a part or the ``whole`` of it.
+
+    The part is the one in which similar sets must meet: the first fifth and one more, unmarked n-grams first.
+    """
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for batch in batches for part in _portions(batch)):
+            sets = shingle_sets(batch.column(1))
+            sizes = np.array([len(values) for values in sets])
+            keys = np.array([int(_mix(values.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for values in sets])
+            if marks is not None:
+                common = [_is_marked(marks, values) for values in sets]
+                sets = [np.concatenate([values[~c], values[c]]) for values, c in zip(sets, common)]
+            if not whole:
+                sets = [values[:len(values) // 5 + 1] for values in sets]
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.int64()),
+                 pa.ListArray.from_arrays(ends, np.concatenate(sets))], names=["doc_id", "n", "key", "shingles"])
+
+    id_type = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", "text").mapInArrow(
+        shingled, f"doc_id {id_type}, n int, key bigint, shingles array<bigint>")
 
 
 def _marks(values: DataFrame, name: str) -> np.ndarray:
@@ -53,21 +126,8 @@ def _is_marked(marks: np.ndarray, values: np.ndarray) -> np.ndarray:
     return (marks[at >> 3] >> (7 - (at & 7))) & 1 == 1
 
 
-def _first_fifth(sets: DataFrame, marks: np.ndarray) -> DataFrame:
-    """Replace ``shingles`` by the part of it in which similar sets must meet, unmarked n-grams first."""
-    @F.pandas_udf("array<bigint>")
-    def first(column: pd.Series) -> pd.Series:
-        found = []
-        for values in column:
-            common = _is_marked(marks, values)
-            found.append(np.concatenate([values[~common], values[common]])[:len(values) // 5 + 1])
-        return pd.Series(found)
-
-    return sets.withColumn("shingles", first("shingles"))
-
-
 def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` (columns ``a``, ``b``) that are similar, with ``equal`` for equal sets."""
+    """Those of the ``pairs`` (columns ``a``, ``b``) that have a similarity of 0.8 or more."""
     pairs = pairs.checkpoint()
     marks = _marks(pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("id")), "id")
 
@@ -75,20 +135,21 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     def wanted(ids: pd.Series) -> pd.Series:
         return pd.Series(_is_marked(marks, ids.to_numpy()))
 
-    sets = docs.where(wanted(F.xxhash64("doc_id"))).select("doc_id", shingle_set(F.col("text")).alias("shingles"))
+    sets = _shingled(docs.where(wanted(F.xxhash64("doc_id"))), whole=True)
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
     shared, total = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
     return (both.select("a", "b", shared.alias("shared"), total.alias("total"))
-            .where("100 * shared >= 80 * (total - shared)")
-            .select("a", "b", (2 * F.col("shared") == F.col("total")).alias("equal")))
+            .where("100 * shared >= 80 * (total - shared)").select("a", "b"))
 
 
 def _enough(pairs: DataFrame) -> DataFrame:
-    """Pairs whose ``shared`` n-grams of the first fifths leave a similarity of 0.8 possible."""
-    # |x & y| >= 4/9 (|x| + |y|); outside the first fifths, x and y share at most what lies behind one of them.
-    behind = F.greatest("n_a", "n_b") - F.floor(F.greatest("n_a", "n_b") / 5) - 1
-    return pairs.where(9 * (F.col("shared") + behind) >= 4 * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    """Pairs that may have a similarity of 0.8: |a & b| must reach 4/9 (|a| + |b|).
+
+    ``shared`` n-grams are known, the last of them at ``at_a`` and ``at_b`` of the common order; others can only follow.
+    """
+    possible = F.col("shared") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return pairs.where(9 * possible >= 4 * (F.col("n_a") + F.col("n_b")))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -98,41 +159,52 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words are similar to none. Rows that repeat an id count as one document; rows without an id get no component.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    sets = docs.select("doc_id", shingle_set(F.col("text")).alias("shingles"))
-    met = F.slice("shingles", F.lit(1), F.floor(F.size("shingles") / 5).cast("int") + 1)
-    common = sets.select(F.explode(met).alias("shingle")).groupBy("shingle").count().where(F.col("count") > COMMON)
-    first = _first_fifth(sets.withColumn("n", F.size("shingles")).withColumn("key", F.hash("shingles")),
-                         _marks(common, "shingle")).checkpoint()
-
-    along = Window.partitionBy("shingle").orderBy("n", "key", "doc_id")
-    entries = (first.where("doc_id IS NOT NULL").select("doc_id", "n", "key", F.explode("shingles").alias("shingle"))
-               .select("shingle", "doc_id", "n", F.first(F.struct("doc_id", "n")).over(along).alias("leader"),
-                       F.lag(F.struct("doc_id", "n")).over(along).alias("before"),
-                       F.lead("doc_id").over(along).alias("after"))
-               .where("before IS NOT NULL OR after IS NOT NULL").drop("after").checkpoint())
-    near = (entries.where("before IS NOT NULL")
-            .select("doc_id", "n", F.explode(F.array_distinct(F.array("leader", "before"))).alias("other"))
-            .select(F.col("other.doc_id").alias("a"), F.col("doc_id").alias("b"), F.col("other.n").alias("n_a"),
-                    F.col("n").alias("n_b")).where("a <> b")
-            .groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared")))
-    linked = _similar(docs, _enough(near)).checkpoint()
-
-    copies = linked.where("equal").select(F.col("b").alias("doc_id")).distinct()
+    common = (_shingled(docs).select(F.explode("shingles").alias("shingle"))
+              .groupBy("shingle").count().where(F.col("count") > COMMON))
+    first = _shingled(docs, _marks(common, "shingle"))
+
+    # Equal sets: the document of the smallest id stands for all.
+    alike = ["n", "key", "start"]
+    sizes = first.select("doc_id", "n", "key", F.get("shingles", F.lit(0)).alias("start")).checkpoint()
+    every = sizes.where("doc_id IS NOT NULL AND n > 0")
+    copies = (every.join(every.groupBy(alike).agg(F.min("doc_id").alias("a")), alike).where("a <> doc_id")
+              .select("a", F.col("doc_id").alias("b"), "n", "key").distinct().checkpoint())
+    different = first.where("doc_id IS NOT NULL").join(
+        copies.select(F.col("b").alias("doc_id"), "n", "key"), ["doc_id", "n", "key"], "left_anti")
+
+    # Entries of n-grams that several documents share. Of the first and the previous documents in the columns that a
+    # document is in, the one met most often is compared with it.
+    along = Window.partitionBy("shingle").orderBy("n", "doc_id")
+    entries = (different.select("doc_id", "n", F.posexplode("shingles").alias("at", "shingle"))
+               .select("shingle", "doc_id", "n", (F.col("at") + 1).alias("at"), F.lag("n").over(along).alias("before"),
+                       F.lead("n").over(along).alias("after"))
+               .where("before IS NOT NULL OR after IS NOT NULL").drop("before", "after").checkpoint())
+    doc = F.struct("doc_id", "n", "at")
+    near = (entries.select(doc.alias("doc"), F.array_distinct(F.array(F.first(doc).over(along), F.lag(doc).over(along))).alias("others"))
+            .select("doc", F.explode("others").alias("other")).where("doc.doc_id <> other.doc_id")
+            .groupBy(F.col("other.doc_id").alias("a"), F.col("doc.doc_id").alias("b"), F.col("other.n").alias("n_a"),
+                     F.col("doc.n").alias("n_b"))
+            .agg(F.count("*").alias("shared"), F.max("other.at").alias("at_a"), F.max("doc.at").alias("at_b")))
+    near = _enough(near).groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b")
+    linked = copies.select("a", "b").union(_similar(docs, near)).checkpoint()
+
+    # The product proper, between documents that aren't connected yet.
     known = connected_components(linked)
-    apart = (entries.select("shingle", "doc_id", "n").join(copies, "doc_id", "left_anti")
-             .join(known, F.col("doc_id") == F.col("id"), "left")
-             .select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")))
-    mixed = apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = apart.join(mixed.select("shingle"), "shingle").checkpoint()
-    x, y = apart.alias("x"), apart.alias("y")
-    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") < F.col("y.component"))
-                   & (5 * F.col("x.n") >= 4 * F.col("y.n")) & (5 * F.col("y.n") >= 4 * F.col("x.n")))
+    apart = (entries.join(known, F.col("doc_id") == F.col("id"), "left")
+             .select("shingle", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("component")))
+    mixed = (apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("shingle"))
+    apart = apart.join(mixed, "shingle").checkpoint()
+    # The smaller set of a similar pair lacks at most a ninth of its n-grams before the first shared one.
+    x, y = apart.where("9 * (at - 1) <= n").alias("x"), apart.alias("y")
+    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                   & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id"))
+                   & (5 * F.col("x.n") >= 4 * F.col("y.n")))
             .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"),
-                     F.col("y.n").alias("n_b")).agg(F.count("*").alias("shared")))
-    linked = linked.select("a", "b").union(_similar(docs, _enough(rest)).select("a", "b"))
-    found = connected_components(linked)
-    return (first.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
+                     F.col("y.n").alias("n_b"))
+            .agg(F.count("*").alias("shared"), F.max("x.at").alias("at_a"), F.max("y.at").alias("at_b")))
+    found = connected_components(linked.union(_similar(docs, _enough(rest).select("a", "b"))))
+    return (sizes.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
             .join(found, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
 
