@@ -177,7 +177,9 @@ def align(a: Node | str, b: Node | str) -> Iterator[tuple[Node | str, Node | str
         if isinstance(a, str) and isinstance(b, str):
             yield a, b
         return
-    left, right = a.parts, b.parts
+    left, right = list(a.parts), list(b.parts)
+    while left and right and _shape(left[-1]) == _shape(right[-1]) and [*_texts(left[-1])] == [*_texts(right[-1])]:
+        yield from align(left.pop(), right.pop())  # what is equal at the end belongs together, whatever is before it
     same = 0
     while same < min(len(left), len(right)) and _shape(left[same]) == _shape(right[same]):
         yield from align(left[same], right[same])

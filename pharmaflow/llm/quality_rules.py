@@ -90,23 +90,23 @@ def cheapest_first(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
 
 
 def apply_cascade(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Add ``rejected_by``: the first rule of the cascade that rejects the row, null for rows to keep.
+    """The columns of ``measure`` and ``rejected_by``: the first rule that rejects the row, null for rows to keep.
 
     ``sample_rows`` is about the number of rows used to order the rules. A condition that is null doesn't
     reject. An empty table stays empty.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     fraction = min(1.0, sample_rows / max(1, docs.count()))
-    ordered = cheapest_first(docs.sample(fraction, seed=11).checkpoint(), rules)
+    ordered = cheapest_first(measure(docs.sample(fraction, seed=11)).checkpoint(), rules)
     verdict = F.when(ordered[0].rejects, ordered[0].name)
     for rule in ordered[1:]:
         verdict = verdict.when(rule.rejects, rule.name)
-    return docs.withColumn("rejected_by", verdict)
+    return measure(docs).withColumn("rejected_by", verdict)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict for every document. ``base_failed``: too short or mostly repeated phrases."""
-    judged = apply_cascade(measure(read(spark, data_dir, "documents")), standard_rules())
+    judged = apply_cascade(read(spark, data_dir, "documents"), standard_rules())
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         ((F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))).alias("base_failed"),

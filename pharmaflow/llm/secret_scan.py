@@ -145,4 +145,4 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     clean = F.when(F.size("spans") > 0, masked).otherwise(text)
     rows = found.select("file", clean.alias("clean"))
     new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
-    return rows.select(*[new[c].alias(c) if c in new else F.col("file")[c] for c in docs.columns])
+    return rows.select(*[new.get(c, F.col("file")[c]).alias(c) for c in docs.columns])
