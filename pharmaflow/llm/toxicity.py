@@ -8,7 +8,6 @@ loss plus a penalty on the squared difference between the scores of both, so tha
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -56,10 +55,24 @@ def swap_identities(text: str, terms: Sequence[Sequence[str]] = IDENTITY_TERMS)
     return _WORD.sub(lambda m: following.get(m[0].lower(), m[0]), text)
 
 
-def _rows(texts: Sequence[set[str]], index: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column numbers of all known features."""
-    pairs = [(row, index[f]) for row, found in enumerate(texts) for f in found if f in index]
-    return tuple(np.array(pairs, dtype=np.int64).reshape(-1, 2).T)
+def _codes(text: str | None) -> np.ndarray:
+    """Hashes of the features, which take far less memory than their texts; they hold in this process only."""
+    return np.fromiter(map(hash, features(text)), dtype=np.int64)
+
+
+def _among(codes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which of the ``codes`` are among the sorted ``known`` ones."""
+    if not len(known):
+        return np.zeros(len(codes), dtype=bool)
+    return known[np.searchsorted(known, codes).clip(max=len(known) - 1)] == codes
+
+
+def _rows(texts: Sequence[np.ndarray], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row number, and place in the sorted ``chosen``, of all chosen features."""
+    row = np.repeat(np.arange(len(texts)), [len(codes) for codes in texts])
+    codes = np.concatenate([*texts, np.array([], dtype=np.int64)])
+    known = _among(codes, chosen)
+    return row[known], np.searchsorted(chosen, codes[known])
 
 
 def fit(texts: Sequence[str | None], labels: Sequence[int], terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
@@ -75,23 +88,28 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], terms: Sequence[Sequ
     intercept = float(np.log(rate / (1 - rate)))
     if len(set(labels)) < 2:
         return ToxicityModel({}, intercept)
-    identities = {t for group in terms for t in group}
-    with_toxic = Counter(f for text, y in zip(texts, toxic) if y for f in features(text))
-    frequent = {f for f, c in with_toxic.items() if c >= LEAST_TEXTS} | identities
-    found = [features(text) & frequent for text in texts]
-    with_other = Counter(f for row, y in zip(found, toxic) if not y for f in row)
+    identities = np.unique(np.array([hash(t) for group in terms for t in group], dtype=np.int64))
+    found: list[np.ndarray] = [np.array([], dtype=np.int64)] * len(texts)
+    for k in np.flatnonzero(toxic):
+        found[k] = _codes(texts[k])
+    codes, with_toxic = np.unique(np.concatenate([found[k] for k in np.flatnonzero(toxic)]), return_counts=True)
+    kept = with_toxic >= LEAST_TEXTS
+    codes, with_toxic = codes[kept], with_toxic[kept]
+    with_other = np.zeros(len(codes))
+    for k in np.flatnonzero(toxic == 0):
+        own = _codes(texts[k])
+        frequent = _among(own, codes)
+        with_other[np.searchsorted(codes, own[frequent])] += 1
+        found[k] = own[frequent | _among(own, identities)]
     n_toxic, n_other = toxic.sum(), len(toxic) - toxic.sum()
-
-    def telling(feature: str, count: int) -> bool:
-        """At least three times as frequent in toxic texts, by more than chance would bring about."""
-        expected = (with_other[feature] + 0.5) / n_other * n_toxic
-        return count >= LEAST_TEXTS and count > 3 * expected + 2 * np.sqrt(expected)
-
-    chosen = sorted({f for f, c in with_toxic.items() if telling(f, c)} | (identities & with_toxic.keys()))
-    index = {f: k for k, f in enumerate(chosen)}
-    row, column = _rows(found, index)
-    mentions = [k for k, words in enumerate(found) if words & identities]
-    swapped_row, swapped_column = _rows([features(swap_identities(texts[k], terms)) for k in mentions], index)
+    # Telling features are at least three times as frequent in toxic texts, by more than chance would bring about.
+    expected = (with_other + 0.5) / n_other * n_toxic
+    chosen = codes[(with_toxic > 3 * expected + 2 * np.sqrt(expected)) | _among(codes, identities)]
+    wanted = set(chosen.tolist())
+    names = {hash(f): f for k in np.flatnonzero(toxic) for f in features(texts[k]) if hash(f) in wanted}
+    row, column = _rows(found, chosen)
+    mentions = [k for k, own in enumerate(found) if _among(own, identities).any()]
+    swapped_row, swapped_column = _rows([_codes(swap_identities(texts[k], terms)) for k in mentions], chosen)
     mentions = np.array(mentions, dtype=np.int64)
     weights, n = np.zeros(len(chosen)), len(found)
 
@@ -119,7 +137,7 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], terms: Sequence[Sequ
         speed = 0.99 * speed + 0.01 * slopes ** 2
         move = 0.1 * (moment / (1 - 0.9 ** step)) / (np.sqrt(speed / (1 - 0.99 ** step)) + 1e-8)
         weights, intercept = weights - move[:-1], intercept - move[-1]
-    return ToxicityModel(dict(zip(chosen, map(float, weights))), float(intercept))
+    return ToxicityModel({names[c]: float(w) for c, w in zip(chosen.tolist(), weights)}, float(intercept))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> ToxicityModel:
