@@ -141,8 +141,3 @@ def moments(long_values: DataFrame, keys: list[str], value: str = "value") -> Da
     return long_values.groupBy(*keys).agg(
         F.count(value).alias("n"), F.avg(value).alias("mean"),
         F.when(F.count(value) >= 2, F.stddev_samp(value)).alias("sd"))
-
-
-def literal_levels(spark: SparkSession, name: str, levels: list[str]) -> DataFrame:
-    """A small one-column table of category levels."""
-    return spark.createDataFrame([(x,) for x in levels], f"{name} string")

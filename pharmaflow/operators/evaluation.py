@@ -47,8 +47,3 @@ def roc_points(df: DataFrame, score: str, label: str) -> DataFrame:
               .select(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("tpr"), F.lit(0.0).alias("fpr")))
     return pts.unionByName(origin).select("threshold", F.col("fpr").cast("double").alias("fpr"),
                                           F.col("tpr").cast("double").alias("tpr"))
-
-
-def accuracy(df: DataFrame, label: str, predicted: str) -> DataFrame:
-    """Share of rows whose prediction equals the label."""
-    return df.agg(F.avg((F.col(label) == F.col(predicted)).cast("double")).alias("accuracy"))

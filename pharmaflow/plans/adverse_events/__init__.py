@@ -43,7 +43,7 @@ def quarter_of(member: F.Column) -> F.Column:
 
 def strip_cr(line: F.Column) -> F.Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def field_count(text: F.Column) -> F.Column:

@@ -86,9 +86,9 @@ def write_cohorts(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     spark = df.sparkSession
     if fmt == "csv":
         opts = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        df.write.mode("overwrite").partitionBy("cohort").options(**opts).csv(path)
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cohort").options(**opts).csv(path)
         return spark.read.schema(schema).options(**opts).csv(path).select(*COHORT_COLUMNS)
-    df.write.mode("overwrite").partitionBy("cohort").parquet(path)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cohort").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*COHORT_COLUMNS)
 
 

@@ -33,8 +33,8 @@ def cohort_counts(rows: DataFrame, qualifies: F.Column) -> DataFrame:
 def diagnosis_cohort(spark: SparkSession, base_dir: str, codes: tuple[str, ...] = PTSD_CODES,
                      min_age: int = MIN_AGE) -> DataFrame:
     """Adult rows (each row_index once) and distinct patients carrying one of the codes."""
-    rows = diagnosis_rows(spark, base_dir).dropDuplicates(["row_index"])
-    return cohort_counts(rows, code_matches(F.col("icd_code"), codes) & (F.col("age") >= min_age))
+    qualifies = code_matches(F.col("icd_code"), codes) & (F.col("age") >= min_age)
+    return cohort_counts(diagnosis_rows(spark, base_dir).where(qualifies).dropDuplicates(["row_index"]), F.lit(True))
 
 
 def diagnosis_regex_matches(spark: SparkSession, base_dir: str, pattern: str = PTSD_PATTERN,

@@ -126,7 +126,7 @@ def restock_candidates(spark: SparkSession, base_dir: str, k: int = TOP_K) -> Da
         F.count_if(F.col("kind") == "refill").alias("refills"),
         F.count_if(F.col("kind") == "withdrawal").alias("withdrawals"),
         F.max("in_formulary").alias("in_formulary"), F.max("emergency_status").alias("emergency_status"))
-    expand = per.where(F.col("refills") > 0).select(
+    expand = per.where((F.col("refills") > 0) & F.col("medication").isNotNull()).select(
         "machine", F.lit("expand").alias("action"), "medication", F.col("refills").alias("n"),
         F.row_number().over(Window.partitionBy("machine").orderBy(F.desc("refills"), "medication")).alias("rank"))
     remove = per.where(F.col("in_formulary") & F.coalesce(F.col("emergency_status") != "Yes", F.lit(True))).select(
@@ -196,7 +196,8 @@ def ledger_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 def ledger_anomalies(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Transactions that break the ledger rules, one row per reason, also written to a quarantine output."""
     path = quarantine_path or output_dir(spark, "ledger_quarantine")
-    ledger_violations(spark, base_dir).write.mode("overwrite").partitionBy("reason").parquet(path)
+    (ledger_violations(spark, base_dir).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("reason").parquet(path))
     return spark.read.schema("transaction_id string, machine int, seq bigint, reason string").parquet(path)
 
 

@@ -37,7 +37,7 @@ def respondents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score(df: DataFrame, min_counts: tuple[int, int, int, int] = LOOSE_RULE,
-          strict_counts: tuple[int, int, int, int] = PUBLISHED_RULE) -> DataFrame:
+          strict_counts: tuple[int, int, int, int] = PUBLISHED_RULE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cluster counts, both outcome rules, the SRB flag and the four-level stratum per respondent."""
     counts = {name: sum((F.coalesce((F.col(f"ptsd_q{i}") >= ENDORSED_AT).cast("int"), F.lit(0)) for i in items),
                         F.lit(0)).cast("int")
@@ -52,7 +52,7 @@ def score(df: DataFrame, min_counts: tuple[int, int, int, int] = LOOSE_RULE,
 
     srb = F.when(F.col("phq_q9") > 0, F.lit(1)).otherwise(F.lit(0))
     scored = df.select("uid", *[c.alias(n) for n, c in counts.items()], rule(min_counts).alias("ptsd_pos"),
-                       rule(strict_counts).alias("ptsd_pos_strict"), srb.alias("srb"))
+                       rule(strict_counts).alias("ptsd_pos_strict"), srb.alias("srb"), *keep)
     stratum = F.concat(F.when(F.col("ptsd_pos") == 1, "PTSD+").otherwise("PTSD-"), F.lit("/"),
                        F.when(F.col("srb") == 1, "SRB+").otherwise("SRB-"))
     return scored.withColumn("stratum", stratum)
@@ -61,9 +61,7 @@ def score(df: DataFrame, min_counts: tuple[int, int, int, int] = LOOSE_RULE,
 def scored_respondents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each respondent's covariates next to its scores (one row per uid)."""
     r = respondents(spark, base_dir)
-    s = score(r)
-    cov = [c for c in r.columns if not c.startswith("ptsd_q")]
-    return s.join(r.select(*cov), "uid")
+    return score(r, keep=tuple(c for c in r.columns if c != "uid" and not c.startswith("ptsd_q")))
 
 
 def ptsd_scoring(spark: SparkSession, base_dir: str) -> DataFrame:

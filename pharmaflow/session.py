@@ -74,8 +74,8 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A stable output location ``<pharmaflow.output.dir or checkpoint dir>/outputs/<name>``.
+    """A new output folder ``<pharmaflow.output.dir or checkpoint dir>/outputs/<name>-<run>``.
 
-    Jobs that replace their output in full write here, so a rerun overwrites the same place.
+    Every run gets its own, so the result of an earlier run, or of another user, stays readable.
     """
-    return os.path.join(_shared_root(spark), "outputs", name)
+    return os.path.join(_shared_root(spark), "outputs", f"{name}-{uuid.uuid4().hex[:12]}")

@@ -1,9 +1,9 @@
 """Load each quarterly archive once, as it arrives, and append its ingredient rows to the extract.
 
-Archives are delivered as files of their text lines (one archive per file, in any order). Each
-micro-batch keeps the archives not loaded before that have exactly one drug member and the
-expected header, parses and filters them, and writes the rows and the names of the loaded
-archives under the batch id. The registry of loaded archives is what makes a second delivery a
+Archives are delivered as files of their text lines, in any order; one archive may come in several
+files and batches. Each micro-batch keeps the drug lines not loaded before, of archives with exactly
+one drug member and the expected header, parses and filters them, and writes the rows and the places
+of the loaded lines under the batch id. The registry of loaded lines is what makes a second delivery a
 no-op; archives without a drug member are recorded as rejected and change nothing.
 """
 
@@ -34,22 +34,28 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, header: list[str
     """Load the new, valid archives of one micro-batch; replaying the batch rewrites the same outputs."""
     spark = batch.sparkSession
     registry = os.path.join(out_dir, "loaded")
-    # Only earlier batches count as loaded, so a replay of this batch loads its archives again.
-    loaded = _earlier_batches(spark, registry, "archive string", batch_id)
-    lines = batch.dropDuplicates(["archive", "member", "line_no"]).join(loaded, "archive", "left_anti")
+    # Only earlier batches count as loaded, so a replay of this batch loads its lines again.
+    place = ["archive", "member", "line_no"]
+    loaded = _earlier_batches(spark, registry, "archive string, member string, line_no bigint", batch_id)
+    lines = batch.dropDuplicates(place).join(loaded, place, "left_anti")
     members = lines.select("archive", "member").distinct().groupBy("archive").agg(
         F.count_if(is_drug_member(F.col("member"))).alias("n_drug"))
     heads = member_headers(lines).select("archive", "header")
-    verdict = members.join(heads, "archive", "left").select(
-        "archive", F.when(F.col("n_drug") != 1, "drug_member_count")
+    known = loaded.select("archive").distinct().withColumn("known", F.lit(True))
+    verdict = members.join(heads, "archive", "left").join(known, "archive", "left").select(
+        "archive", F.when((F.col("n_drug") != 1) & F.col("known").isNull(), "drug_member_count")
         .when(F.col("header") != F.lit("$".join(header)), "header").alias("problem")).persist()
     accepted = verdict.where(F.col("problem").isNull()).select("archive")
-    rows = parse_rows(lines.join(accepted, "archive", "left_semi"), header).where(matches_term(F.col("prod_ai"), term))
+    taken = lines.join(accepted, "archive", "left_semi")
+    # A later file of an archive has no header line of its own, so the expected one stands in.
+    headless = (taken.groupBy("archive", "member").agg(F.min("line_no").alias("line_no")).where("line_no > 1")
+                .select("archive", "member", F.lit(1).cast("bigint").alias("line_no"), F.lit("$".join(header)).alias("line")))
+    rows = parse_rows(taken.unionByName(headless), header).where(matches_term(F.col("prod_ai"), term))
     rows.write.mode("overwrite").parquet(os.path.join(out_dir, "extract", f"batch_id={batch_id}"))
     verdict.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(
         os.path.join(out_dir, "rejected", f"batch_id={batch_id}"))
     # The registry is written last: a batch that fails before this point is replayed whole.
-    accepted.write.mode("overwrite").parquet(os.path.join(registry, f"batch_id={batch_id}"))
+    taken.select(place).write.mode("overwrite").parquet(os.path.join(registry, f"batch_id={batch_id}"))
     verdict.unpersist()
 
 

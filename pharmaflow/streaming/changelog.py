@@ -67,8 +67,3 @@ def _remove(spark: SparkSession, path: str) -> None:
 def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
     """The current table: one row per key."""
     return spark.read.parquet(table_path).drop(BUCKET)
-
-
-def write_changes(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch's rows under its batch id; a replay of the same batch replaces them."""
-    batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))

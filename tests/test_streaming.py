@@ -63,3 +63,18 @@ def test_archive_stream_loads_once_and_rejects(spark, tmp_path):
     assert [(r.primaryid, r.quarter, r.archive) for r in rows] == [(1, "2020Q1", "a_2020q1.zip")]
     rejected = spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()
     assert [(r.archive, r.problem) for r in rejected] == [("b_2020q2.zip", "drug_member_count")]
+
+
+def test_archive_in_several_files_loads_whole(spark, sf001, tmp_path):
+    from pharmaflow.plans import adverse_events
+    from pharmaflow.streaming import archive_ingest
+
+    lines = adverse_events.read_table(spark, sf001, "ae_archive_lines")
+    name = sorted(r.archive for r in lines.select("archive").distinct().collect())[0]
+    one, landing, out = lines.where(lines.archive == name), str(tmp_path / "in"), str(tmp_path / "out")
+    for part in ("line_no <= 50", "line_no > 50", "line_no > 20"):  # the last one repeats lines
+        one.where(part).coalesce(1).write.mode("append").parquet(landing)
+        archive_ingest.run_archive_stream(spark, landing, out, term="a")
+    want = adverse_events.parse_rows(one.where(archive_ingest.is_drug_member(one.member)), archive_ingest.DRUG_FILE_COLUMNS)
+    want = want.where(adverse_events.matches_term(want.prod_ai, "a"))
+    assert archive_ingest.current_extract(spark, out).count() == want.count() > 0
