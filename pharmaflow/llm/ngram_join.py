@@ -30,6 +30,8 @@ WIDTH = 5
 COMMON = 30
 MARK_BITS = 23
 BYTES_AT_ONCE = 2_000_000
+#: Documents of other parts of its group that each one is compared with before the exact product.
+TRIED = 3
 
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[65:91] += 32
@@ -78,14 +80,15 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
 
 
 def _portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``BYTES_AT_ONCE`` bytes of text."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
+    """Slices of about ``BYTES_AT_ONCE`` bytes of text, which every second column holds."""
+    sizes = np.cumsum(sum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+                          for texts in batch.columns[1::2]))
     cuts = [0, *(np.flatnonzero(np.diff(sizes // BYTES_AT_ONCE)) + 1), batch.num_rows]
     return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
 
 
-def _shingled(docs: DataFrame, marks: np.ndarray | None = None, whole: bool = False) -> DataFrame:
-    """``doc_id, n, key, shingles``: the size of each set, a hash of all of it, and a part or the ``whole`` of it.
+def _shingled(docs: DataFrame, marks: np.ndarray) -> DataFrame:
+    """``doc_id, n, key, shingles``: the size of each set, a hash of all of it, and a part of it.
 
     The part is the one in which similar sets must meet: the first fifth and one more, unmarked n-grams first.
     """
@@ -94,11 +97,8 @@ def _shingled(docs: DataFrame, marks: np.ndarray | None = None, whole: bool = Fa
             sets = shingle_sets(batch.column(1))
             sizes = np.array([len(values) for values in sets])
             keys = np.array([int(_mix(values.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for values in sets])
-            if marks is not None:
-                common = [_is_marked(marks, values) for values in sets]
-                sets = [np.concatenate([values[~c], values[c]]) for values, c in zip(sets, common)]
-            if not whole:
-                sets = [values[:len(values) // 5 + 1] for values in sets]
+            common = [_is_marked(marks, values) for values in sets]
+            sets = [np.concatenate([values[~c], values[c]])[:len(values) // 5 + 1] for values, c in zip(sets, common)]
             ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int32()), pa.array(keys, pa.int64()),
@@ -109,6 +109,28 @@ def _shingled(docs: DataFrame, marks: np.ndarray | None = None, whole: bool = Fa
         shingled, f"doc_id {id_type}, n int, key bigint, shingles array<bigint>")
 
 
+def _frequent(docs: DataFrame, marks: np.ndarray | None = None) -> DataFrame:
+    """``slot``: the last 32 bits of n-grams that more than ``COMMON`` documents share.
+
+    Without ``marks``, the first fifth of each set is counted. With them, the sets whose first fifth has a tenth or
+    more of marked n-grams are counted as a whole, which finds the rest of common passages and of large groups.
+    """
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for batch in batches for part in _portions(batch)):
+            sets = [values for values in shingle_sets(batch.column(1)) if len(values)]
+            firsts = [values[:len(values) // 5 + 1] for values in sets]
+            if marks is not None:
+                firsts = [values for values, first in zip(sets, firsts) if _is_marked(marks, first).mean() >= 0.1]
+            # Half of the bits tell n-grams apart well enough for an order.
+            found, docs_of = np.unique(np.concatenate([np.empty(0, np.int64), *firsts]).astype(np.int32),
+                                       return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(docs_of, pa.int32())], names=["slot", "docs"])
+
+    return (docs.select("doc_id", "text").mapInArrow(counted, "slot int, docs int")
+            .groupBy("slot").agg(F.sum("docs").alias("docs")).where(F.col("docs") > COMMON)
+            .select(F.col("slot").cast("long").alias("slot")))
+
+
 def _marks(values: DataFrame, name: str) -> np.ndarray:
     """A table of fixed size with a bit for each value; other values may share the bit."""
     bit = F.pmod(F.col(name), F.lit(2 ** MARK_BITS)) + 1  # Spark numbers the bits of a bitmap from 1
@@ -135,12 +157,25 @@ def _similar(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     def wanted(ids: pd.Series) -> pd.Series:
         return pd.Series(_is_marked(marks, ids.to_numpy()))
 
-    sets = _shingled(docs.where(wanted(F.xxhash64("doc_id"))), whole=True)
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b")), "b"))
-    shared, total = F.size(F.array_intersect("of_a", "of_b")), F.size("of_a") + F.size("of_b")
-    return (both.select("a", "b", shared.alias("shared"), total.alias("total"))
-            .where("100 * shared >= 80 * (total - shared)").select("a", "b"))
+    texts = docs.where(wanted(F.xxhash64("doc_id")))
+    both = (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("of_a")), "a")
+            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("of_b")), "b"))
+    id_type = dict(pairs.dtypes)["a"]
+    return both.select("a", "of_a", "b", "of_b").mapInArrow(_alike, f"a {id_type}, b {id_type}")
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids of the pairs in ``a, of_a, b, of_b`` whose texts are similar. A text that many pairs share is hashed once."""
+    for batch in (part for batch in batches for part in _portions(batch)):
+        texts = pa.chunked_array([batch.column(k).cast(pa.large_string()).fill_null("") for k in (1, 3)])
+        texts = texts.combine_chunks().dictionary_encode()
+        sets = shingle_sets(texts.dictionary)
+        firsts, seconds = np.split(texts.indices.to_numpy(), 2)
+        similar = []
+        for x, y in zip((sets[i] for i in firsts), (sets[i] for i in seconds)):
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            similar.append(shared > 0 and 100 * shared >= 80 * (len(x) + len(y) - shared))
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2)], names=["a", "b"]).filter(pa.array(similar))
 
 
 def _enough(pairs: DataFrame) -> DataFrame:
@@ -152,6 +187,31 @@ def _enough(pairs: DataFrame) -> DataFrame:
     return pairs.where(9 * possible >= 4 * (F.col("n_a") + F.col("n_b")))
 
 
+def _between_groups(entries: DataFrame, known: DataFrame) -> DataFrame:
+    """The entries of n-grams whose documents aren't all connected, with the ``component`` of each document."""
+    apart = (entries.drop("component").join(known, F.col("doc_id") == F.col("id"), "left")
+             .select("shingle", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("component")))
+    mixed = (apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low < high").select("shingle"))
+    return apart.join(mixed, "shingle").checkpoint()
+
+
+def _neighbours(apart: DataFrame) -> DataFrame:
+    """For each document some of other components, ``a, b``, that follow it in its columns most often.
+
+    All columns have the same random order.
+    """
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("doc_id"), "doc_id")
+    doc = F.struct("doc_id", "n", "component")
+    before = F.array(*[F.lag(doc, k).over(order) for k in range(1, TRIED + 1)])
+    met = (apart.select(doc.alias("doc"), before.alias("others")).select("doc", F.explode("others").alias("other"))
+           .where("doc.component <> other.component AND 5 * least(doc.n, other.n) >= 4 * greatest(doc.n, other.n)")
+           .groupBy(F.col("other.doc_id").alias("a"), F.col("doc.doc_id").alias("b"), F.col("doc.n").alias("n"))
+           .agg(F.count("*").alias("shared")))
+    best = F.slice(F.sort_array(F.collect_list(F.struct("shared", "a")), asc=False), 1, TRIED)
+    return met.groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -159,9 +219,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     words are similar to none. Rows that repeat an id count as one document; rows without an id get no component.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    common = (_shingled(docs).select(F.explode("shingles").alias("shingle"))
-              .groupBy("shingle").count().where(F.col("count") > COMMON))
-    first = _shingled(docs, _marks(common, "shingle"))
+    marks = _marks(_frequent(docs), "slot")
+    first = _shingled(docs, marks | _marks(_frequent(docs, marks), "slot"))
 
     # Equal sets: the document of the smallest id stands for all.
     alike = ["n", "key", "start"]
@@ -188,13 +247,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = _enough(near).groupBy("b").agg(F.max(F.struct("shared", "a")).alias("best")).select("best.a", "b")
     linked = copies.select("a", "b").union(_similar(docs, near)).checkpoint()
 
-    # The product proper, between documents that aren't connected yet.
+    # Large groups may still be in parts, as not every two members are similar: try a few others for each.
     known = connected_components(linked)
-    apart = (entries.join(known, F.col("doc_id") == F.col("id"), "left")
-             .select("shingle", "doc_id", "n", "at", F.coalesce("component", "doc_id").alias("component")))
-    mixed = (apart.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("shingle"))
-    apart = apart.join(mixed, "shingle").checkpoint()
+    apart = _between_groups(entries, known)
+    known = connected_components(known.select(F.col("id").alias("a"), F.col("component").alias("b"))
+                                .union(_similar(docs, _neighbours(apart))))
+    apart = _between_groups(apart, known)
+
+    # The product proper, between documents that aren't connected yet.
     # The smaller set of a similar pair lacks at most a ninth of its n-grams before the first shared one.
     x, y = apart.where("9 * (at - 1) <= n").alias("x"), apart.alias("y")
     rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
@@ -203,7 +263,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"),
                      F.col("y.n").alias("n_b"))
             .agg(F.count("*").alias("shared"), F.max("x.at").alias("at_a"), F.max("y.at").alias("at_b")))
-    found = connected_components(linked.union(_similar(docs, _enough(rest).select("a", "b"))))
+    found = connected_components(known.select(F.col("id").alias("a"), F.col("component").alias("b"))
+                                 .union(_similar(docs, _enough(rest).select("a", "b"))))
     return (sizes.select("doc_id", F.col("n").cast("long").alias("n_shingles"))
             .join(found, F.col("doc_id") == F.col("id"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
