@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many rows a distributed top-k is used; each task then keeps at most n rows.
-TOP_K_LIMIT = 200_000
-
 
 def row_key(df: DataFrame, seed: int) -> F.Column:
     """md5 of the whole row's JSON text and the seed: a uniform, partition-independent sort key."""
@@ -18,14 +15,12 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, every subset of that size equally likely.
 
     Rows should be distinct. Each row gets a pseudo-random key from its own content and the
-    seed, and the ``n`` smallest keys are kept. Small ``n`` is a distributed top-k. Large ``n``
-    counts rows per 16-bit key prefix (at most 65,536 small counts), keeps whole prefixes below
-    the cut and takes only the remainder from the one prefix that straddles it.
+    seed, and the ``n`` smallest keys are kept: rows are counted per 16-bit key prefix (at most
+    65,536 small counts), whole prefixes below the cut stay, and only the remainder is taken
+    from the one prefix that straddles it. So no task has to hold the sample, whatever its size.
     """
     key = "_sample_key"
     keyed = df.withColumn(key, row_key(df, seed))
-    if n <= TOP_K_LIMIT:
-        return keyed.orderBy(key).limit(n).drop(key)
     keyed = keyed.withColumn("_prefix", F.substring(key, 1, 4))
     counts = sorted((r["_prefix"], r["c"]) for r in keyed.groupBy("_prefix").agg(F.count("*").alias("c")).collect())
     below, cut = 0, None
