@@ -95,10 +95,12 @@ def scan_new_blobs(files: DataFrame, ledger: DataFrame | None = None,
     return blobs.select("blob", "scanned", F.concat(*spans).alias("spans"))
 
 
-def join_findings(files: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
-    """``files`` as column ``file``, one row per input row, with the ``spans`` of its content in order.
+def join_findings(files: DataFrame, ledger: DataFrame, rules: Sequence[SecretRule] = RULES,
+                  columns: Sequence[str] = ("*",)) -> DataFrame:
+    """``columns`` of ``files`` as column ``file``, one row per input row, with the ``spans`` of its content in order.
 
-    Findings of rule versions other than those in ``rules`` are left out.
+    Findings of rule versions other than those in ``rules`` are left out. Without the text among the ``columns``,
+    only its address is shuffled.
     """
     current = [rule.label for rule in rules]
     found = (ledger.where(F.size("spans") > 0).groupBy("blob")
@@ -106,7 +108,7 @@ def join_findings(files: DataFrame, ledger: DataFrame, rules: Sequence[SecretRul
              .withColumn("spans", F.sort_array(F.array_distinct(
                  F.filter("spans", lambda x: x["rule"].isin(current))))))
     none = F.array().cast(found.schema["spans"].dataType)
-    return (files.select(F.struct("*").alias("file"), _address(F.col("text")).alias("blob"))
+    return (files.select(F.struct(*columns).alias("file"), _address(F.col("text")).alias("blob"))
             .join(found, "blob", "left").select("file", F.coalesce("spans", none).alias("spans")))
 
 
@@ -122,7 +124,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of secrets in every document."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     ledger = scan_new_blobs(docs)
-    found = join_findings(docs, ledger)
+    found = join_findings(docs, ledger, columns=["doc_id"])
     base = F.filter("spans", lambda x: x["rank"] < len(BASE_RULES))
     counts = [F.size(_of_kind(rule.kind)).cast("long").alias(f"n_{rule.kind}") for rule in BASE_RULES]
     return found.select("file.doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
