@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: cells by spherical k-means, and blocked cosine products within the cells.
 
-Every vector lives in the cell of its nearest centre and also visits those cells whose centre is almost as near, so
-that neighbours on both sides of a border meet. If cells differ for two vectors ``x`` and ``y``, one of them visits
-the other's cell unless ``(x - y) . (c_x - c_y)`` exceeds twice the margin.
+Every vector lives in the cell of its nearest centre and also visits the cells whose border is near enough for a link
+across it. For two vectors ``x`` and ``y`` in different cells, the gaps ``x . (c_x - c_y)`` and ``y . (c_y - c_x)`` add
+up to ``(x - y) . (c_x - c_y)``, at most ``|x - y| |c_x - c_y|``. So one of the gaps is at most half of that, and a vector
+that visits every cell with such a gap misses no link.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from pharmaflow.session import ensure_checkpoint_dir
 #: Vectors that the centres are fitted on, and vectors on either side of one product.
 SAMPLE_ROWS = 20_000
 BLOCK = 2_000
-MARGIN = 0.12
+#: Members of a cell that one task compares with all its visitors. Cells have about as many, as vectors without
+#: clusters visit a good part of all cells, however small these are. Tables of few vectors still have some cells.
+CELL_ROWS = 10_000
+LEAST_CELLS = 16
 
 
 def unit_rows(vectors: pd.Series) -> np.ndarray:
@@ -55,19 +59,25 @@ def _joined(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np
         left, right = new_left, new_right
 
 
-def _compare(members: pd.DataFrame, others: pd.DataFrame, least: float) -> pd.DataFrame | None:
-    """Links between some members of a cell and other vectors in it: ``vec_id, n_links, other_id``."""
-    linked = unit_rows(members["embedding"]) @ unit_rows(others["embedding"]).T >= least
+def _compare(members: pd.DataFrame, units: np.ndarray, others: pd.DataFrame, other_units: np.ndarray,
+             least: float) -> pd.DataFrame | None:
+    """Links between some members of a cell and other vectors in it: ``vec_id, n_links, other_id``.
+
+    The units in single precision find the vectors that may have links; those are compared in double precision.
+    """
+    error = np.finfo(np.float32).eps * (units.shape[1] + 2)
+    linked = units @ other_units.T >= np.float32(least - error)
     linked &= members["vec_id"].to_numpy()[:, None] != others["vec_id"].to_numpy()[None, :]
     rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
     if not len(rows):
         return None
     linked, members, others = linked[np.ix_(rows, columns)], members.iloc[rows], others.iloc[columns]
+    linked &= unit_rows(members["embedding"]) @ unit_rows(others["embedding"]).T >= least
     # A visitor and a member that visit each other's cell meet twice; the cell of lower number counts them.
     cell, home = members["cell"].iloc[0], others["home"].to_numpy()
-    counted = linked.copy()
-    for k in np.flatnonzero(home < cell):
-        counted[:, k] &= np.array([home[k] not in visited for visited in members["visits"]])
+    visited = np.zeros((len(members), max(home.max(), *map(max, members["visits"])) + 1), dtype=bool)
+    visited[np.repeat(np.arange(len(members)), members["visits"].map(len)), np.concatenate([*members["visits"]])] = True
+    counted = linked & ~(visited[:, home] & (home < cell))
     visitor = home != cell
     left, right = _joined(linked, members["vec_id"].to_numpy(), others["vec_id"].to_numpy())
     return pd.DataFrame({
@@ -76,14 +86,22 @@ def _compare(members: pd.DataFrame, others: pd.DataFrame, least: float) -> pd.Da
         "other_id": np.concatenate([left, right])})
 
 
-def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, sample_rows: int = SAMPLE_ROWS,
-                           margin: float = MARGIN) -> DataFrame:
+def visited_cells(units: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each vector, and for each vector and cell whether it visits it; its own cell is among them."""
+    near = units @ centres.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T) + 1e-12)  # a little more, as numbers are rounded
+    reach = 0.5 * np.sqrt(max(0.0, 2 - 2 * least)) * apart + 1e-9
+    return home, near.max(axis=1, keepdims=True) - near <= reach
+
+
+def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``vec_id, n_links, component_id`` for every ``vec_id`` (a number) of ``vectors``, which has ``embedding``.
 
     Vectors link with a cosine of ``least`` or more, in double precision. Null, zero and incomplete vectors, those
     with values that aren't finite or of another length than most, and those without an id link with nothing. Rows
     that repeat an id count once, with the smallest embedding. The centres are fitted on about ``sample_rows``
-    vectors; all are compared. A margin of 0.32 can't miss a link of 0.9 or more; the default misses next to none.
+    vectors. No link is missed, whatever the centres; the less the vectors cluster, the more of them are compared.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     vectors = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).checkpoint()
@@ -96,20 +114,20 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, sample_rows:
     usable, total = usable.where(F.size("embedding") == length["n"]), length["count"]
     sample = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < sample_rows).select("vec_id", "embedding")
     sample = sample.toPandas().sort_values("vec_id")
-    centres = fit_centres(unit_rows(sample["embedding"]), round(total ** 0.5)) if len(sample) else np.eye(1, length["n"])
+    n_cells = round(min(total ** 0.5, max(LEAST_CELLS, total / CELL_ROWS)))
+    centres = fit_centres(unit_rows(sample["embedding"]), n_cells) if len(sample) else np.eye(1, length["n"])
     id_type, vector_type = (dict(vectors.dtypes)[c] for c in ("vec_id", "embedding"))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for k in range(0, len(batch), BLOCK):
                 part = batch.iloc[k:k + BLOCK]
-                near = unit_rows(part["embedding"]) @ centres.T
-                cells = near >= near.max(axis=1, keepdims=True) - margin
-                yield part.assign(home=near.argmax(axis=1), visits=[np.flatnonzero(row) for row in cells])
+                home, cells = visited_cells(unit_rows(part["embedding"]), centres, least)
+                yield part.assign(home=home, visits=[np.flatnonzero(row) for row in cells])
 
     placed = usable.mapInPandas(place, f"vec_id {id_type}, embedding {vector_type}, home int, visits array<int>").checkpoint()
     # One row for each cell that has members; cells of many members are compared in several parts.
-    sizes = placed.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts")).withColumnRenamed("home", "cell")
+    sizes = placed.groupBy("home").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts")).withColumnRenamed("home", "cell")
     rows = (placed.withColumn("cell", F.explode("visits")).join(F.broadcast(sizes), "cell")  # a row for each centre at most
             .withColumn("own", F.when(F.col("home") == F.col("cell"), F.pmod(F.xxhash64("vec_id"), "parts")))
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
@@ -125,12 +143,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, sample_rows:
             for (cell, part, role), group in batch.groupby(["cell", "part", "role"], sort=True):
                 if at != (cell, part):
                     at, members = (cell, part), []
-                if role == 0:
-                    members.append(group)
-                    continue
-                for own in members:
-                    for k in range(0, len(group), BLOCK):
-                        found = _compare(own, group.iloc[k:k + BLOCK], least)
+                for k in range(0, len(group), BLOCK):
+                    block = group.iloc[k:k + BLOCK]
+                    units = unit_rows(block["embedding"]).astype(np.float32)
+                    if role == 0:
+                        members.append((block, units))
+                        continue
+                    for own in members:
+                        found = _compare(*own, block, units, least)
                         if found is not None:
                             yield found
 

@@ -63,7 +63,7 @@ def test_vector_links_equal_brute_force(spark):
     vectors = [(c + draw.normal(size=16) * s).tolist() for c in centres for s in (0, 0.1, 0.2, 0.3, 0.35)]
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [1e-30] * 16, [1e30] * 16, vectors[0]]
     table = spark.createDataFrame(list(enumerate(vectors + odd)), "vec_id long, embedding array<double>")
-    found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(table, margin=0.32).collect()}
+    found = {r.vec_id: r for r in embedding_dedup.near_duplicate_vectors(table).collect()}
     assert len(found) == len(vectors + odd)
     usable = {k: np.array(v) for k, v in enumerate(vectors + odd) if k < len(vectors) or k >= len(vectors) + 5}
     unit = {k: v / np.abs(v).max() / np.linalg.norm(v / np.abs(v).max()) for k, v in usable.items()}
@@ -73,6 +73,16 @@ def test_vector_links_equal_brute_force(spark):
         assert found[k].component_id <= min([k, *links])
 
 
+def test_no_link_is_lost_between_cells(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(1500, 4)) @ draw.normal(size=(4, 32))  # they vary in few directions, without clusters
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    for least in (0.9, 0.99):
+        found = {r.vec_id: r.n_links for r in embedding_dedup.near_duplicate_vectors(table, least).collect()}
+        assert [found[k] for k in range(len(vectors))] == ((units @ units.T >= least).sum(axis=1) - 1).tolist()
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(100, 140)]
     star = [(7, k) for k in range(200, 260)] + [(3, 230), (5, 5)]
