@@ -2,7 +2,8 @@
 
 Pages of one host are made by the same program. Their trees are aligned by simple tree matching: nodes that hold
 the same text on all pages belong to the template, and slots whose text varies are content. Elements that HTML or
-their class names mark as menus, adverts, forms, comments and the like never count as content.
+their class names mark as menus, adverts, forms, comments and the like don't count as content. Class names can mislead,
+so they never remove an element around an article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ BOILERPLATE_NAMES = {
     "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+#: Articles of these names stand beside the page's own.
+BESIDE = {"ad", "advert", "advertisement", "comment", "promo", "related", "sponsored"}
 #: Elements that a start tag of the same kind, or of any block for ``p``, ends.
 ENDS_ITSELF = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -56,18 +59,38 @@ class Node:
         self.tag, self.parts, self.shape = tag, [], None
 
 
-def _marked(tag: str, attrs: str, in_article: bool) -> bool:
-    if tag in BOILERPLATE or tag == "header" and not in_article:
-        return True
-    if not attrs:
-        return False
+def _excluded(tag: str, attrs: str, in_article: bool) -> bool:
+    """Whether the element's kind, or that it is hidden, keeps it out of the content."""
+    return tag in BOILERPLATE or tag == "header" and not in_article or bool(attrs and _HIDDEN.search(attrs))
+
+
+def _named(tag: str, attrs: str, in_article: bool) -> set[str]:
+    """Words for boilerplate in the element's class, id and role; the header of an article is part of it."""
+    if not attrs or tag in ("body", "html"):
+        return set()
     names = {w for m in _NAMES.finditer(attrs) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    return not names.isdisjoint(BOILERPLATE_NAMES) and tag not in ("body", "html") or bool(_HIDDEN.search(attrs))
+    return names & BOILERPLATE_NAMES - ({"header"} if in_article else set())
 
 
 def parse(page: str) -> Node:
     """The tree of block elements outside boilerplate; a text without markup inside is one part."""
+    named: dict[int, tuple[int, int]] = {}
+    root = _tree(page, set(), named)
+    if not named:
+        return root
+    length = named.pop(-1)[0]
+    return _tree(page, {at for at, (size, articles) in named.items() if articles or 2 * size > length})
+
+
+def _tree(page: str, kept: set[int], named: dict[int, tuple[int, int]] | None = None) -> Node:
+    """The page's tree without elements named as boilerplate, except those that start at a place in ``kept``.
+
+    With ``named``, they all stay, and it gets the length of text and number of articles in each, by the place where
+    it starts, and those of the page at -1. Articles inside another one are comments on it and don't count.
+    """
     root = Node("html")
+    measured: list[tuple[int, int, int, int]] = []  # open elements: depth, start, and the two counts before them
+    length, own_articles = 0, 0
     open_nodes: list[tuple[str, Node | None]] = [("html", root)]  # None: inline, or inside boilerplate
     text: list[str] = []
     dropped, articles, at, size = 0, 0, 0, len(page)
@@ -83,6 +106,9 @@ def parse(page: str) -> Node:
 
     def close(k: int) -> None:
         nonlocal dropped, articles
+        while measured and measured[-1][0] >= k:
+            _, start, length_before, articles_before = measured.pop()
+            named[start] = length - length_before, own_articles - articles_before
         if any(node for _, node in open_nodes[k:]):
             flush()
         for tag, node in open_nodes[k:]:
@@ -95,9 +121,11 @@ def parse(page: str) -> Node:
         if not found:
             if not dropped:
                 text.append(page[at:])
+                length += len(page[at:].strip())
             break
         if not dropped:
             text.append(page[at:found.start()])
+            length += len(text[-1].strip())
         at = found.end()
         tag = (found["tag"] or found["tag2"] or "").lower()
         if not tag:
@@ -125,7 +153,14 @@ def parse(page: str) -> Node:
                     break
                 if name not in INLINE:
                     break
-        if dropped or _marked(tag, found["attrs"] or found["attrs2"] or "", articles > 0):
+        attrs = found["attrs"] or found["attrs2"] or ""
+        drop = dropped or _excluded(tag, attrs, articles > 0)
+        names = set() if drop else _named(tag, attrs, articles > 0)
+        if names and named is not None:
+            measured.append((len(open_nodes), found.start(), length, own_articles))
+        if tag in ("article", "main") and not drop and not articles and names.isdisjoint(BESIDE):
+            own_articles += 1
+        if drop or names and named is None and found.start() not in kept:
             if not dropped and tag not in INLINE:
                 flush()
             dropped += 1
@@ -138,7 +173,10 @@ def parse(page: str) -> Node:
             node = Node(tag)
             block().parts.append(node)
             open_nodes.append((tag, node))
+    close(1)
     flush()
+    if named:
+        named[-1] = length, own_articles
     return root
 
 

@@ -49,6 +49,18 @@ def test_template_text_is_learned_from_pages_of_one_host():
                for text in html_extraction.extract(pages))
 
 
+def test_class_names_never_remove_the_article():
+    story = "<p>A long story of the day<p>and its end"
+    comments = "<section id=comments><article class=comment><p>First!</article></section>"
+    pages = [f"<div class='content has-sidebar'><div class=sidebar>Tags</div><article>{story}</article></div>{comments}",
+             f"<div id=search-results><main class='with-menu'>{story}</main></div>{comments}",
+             f"<div class=page-widget>{story}</div><div class=share>Share</div>{comments}",
+             f"<article><div class='share'>Share</div>{story}{comments}</article>"]
+    assert [html_extraction.extract([page]) for page in pages] == [["A long story of the day\nand its end"]] * 4
+    headed = f"<article><header class=entry-header><h1>News</h1></header>{story}</article>"
+    assert html_extraction.extract([headed])[0].startswith("News\nA long story")
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain", "<p", "<article><p>x &lt; y</article><p>z", "<ul><li>a<li>b</ul>", "<!-- open", "<a t='>'>k</a>"]
     rows = spark.createDataFrame([(k, None if k % 2 else "http://h.example/x", h, 1) for k, h in enumerate(odd)],
