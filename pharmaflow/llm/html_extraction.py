@@ -1,7 +1,8 @@
 """Main text of web pages, by a wrapper learned from pages of the same host.
 
-Pages of one host are made by the same program. Their trees are aligned by simple tree matching: nodes that hold
-the same text on all pages belong to the template, and slots whose text varies are content. Elements that HTML or
+Pages of one host are made by the same program, in a few layouts. The trees of pages of like layout are aligned by
+simple tree matching: nodes that hold the same text on most pages belong to the template, and slots whose text varies
+are content. Elements that HTML or
 their class names mark as menus, adverts, forms, comments and the like don't count as content. Class names can mislead,
 so they never remove an element around an article or most of the page's text.
 """
@@ -246,11 +247,35 @@ def _texts(node: Node | str) -> Iterator[str]:
             yield from _texts(part)
 
 
+def _places(node: Node, above: tuple = ()) -> Iterator[tuple]:
+    """The tags from the page down to each element that holds text; repeated ones are the same place."""
+    here = (*above, node.tag)
+    for part in node.parts:
+        if isinstance(part, Node):
+            yield from _places(part, here)
+        else:
+            yield here
+
+
+def _layouts(regions: list[Node]) -> list[list[Node]]:
+    """Groups of pages that have at least half of their places for text in common with the first of the group."""
+    groups: list[tuple[set, list[Node]]] = []
+    for region in regions:
+        places = set(_places(region))
+        alike = [len(places & first) / len(places | first) for first, _ in groups]
+        if alike and max(alike) >= 0.5:
+            groups[alike.index(max(alike))][1].append(region)
+        else:
+            groups.append((places, [region]))
+    return [group for _, group in groups]
+
+
 def extract(pages: list[str | None]) -> list[str]:
     """Main text of each page, given pages of one host; blocks are joined by line breaks.
 
-    A text is taken for template if it stands at the same place of all pages while these have at least
-    ``LEAST_PAGES`` different texts, so copies of one article don't hide it. Null and empty pages give "".
+    A text is taken for template if it stands at the same place of most neighbouring pages of one layout while these
+    have at least ``LEAST_PAGES`` different texts, so copies of one article don't hide it. Pages of rarer layouts lose
+    the same texts. Null and empty pages give "".
     """
     regions = []
     for page in pages:
@@ -261,13 +286,13 @@ def extract(pages: list[str | None]) -> list[str]:
     different = {tuple(_texts(r)): r for r in regions}
     different.pop((), None)
     template: set[str] = set()
-    if len(different) >= LEAST_PAGES:
-        first, *others = different.values()
-        constant = defaultdict(int)
-        for other in others:
-            for text in {x for x, y in align(first, other) if x == y}:
-                constant[text] += 1
-        template = {text for text, n in constant.items() if n == len(others)}
+    for group in _layouts(list(different.values())):
+        if len(group) >= LEAST_PAGES:
+            constant = defaultdict(int)
+            for page, other in zip(group, group[1:]):
+                for text in {x for x, y in align(page, other) if x == y}:
+                    constant[text] += 1
+            template |= {text for text, n in constant.items() if 2 * n > len(group) - 1}
     return ["\n".join(t for t in _texts(r) if t not in template) for r in regions]
 
 

@@ -61,6 +61,15 @@ def test_class_names_never_remove_the_article():
     assert html_extraction.extract([headed])[0].startswith("News\nA long story")
 
 
+def test_pages_of_other_layouts_do_not_hide_the_template():
+    story = [f"<div><p>Our town paper</p></div><div><h1>Title {k}</h1><p>Story {k}</p></div><div><p>Call us</p></div>"
+             for k in range(8)]
+    gallery = [f"<table><tr><td>Our pictures<td>Picture {k}</table><ul><li>Call us</ul>" for k in range(5)]
+    pages = ["<p>Page not found", *story[:4], *gallery, *story[4:]]
+    stories, pictures = [f"Title {k}\nStory {k}" for k in range(8)], [f"Picture {k}" for k in range(5)]
+    assert html_extraction.extract(pages) == ["Page not found", *stories[:4], *pictures, *stories[4:]]
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain", "<p", "<article><p>x &lt; y</article><p>z", "<ul><li>a<li>b</ul>", "<!-- open", "<a t='>'>k</a>"]
     rows = spark.createDataFrame([(k, None if k % 2 else "http://h.example/x", h, 1) for k, h in enumerate(odd)],
