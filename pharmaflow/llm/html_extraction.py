@@ -24,8 +24,9 @@ from pharmaflow.llm.common import read
 #: Pages aligned with each other at a time, and different texts that a constant node must stand beside.
 PAGES_AT_ONCE = 32
 LEAST_PAGES = 4
-#: Hosts with more than this share of all pages are spread over several tasks.
+#: Hosts with more than this share of all pages are spread over several tasks, in parts of so many pages at least.
 HOT_SHARE = 0.001
+PART_PAGES = 4 * PAGES_AT_ONCE
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -296,29 +297,45 @@ def extract(pages: list[str | None]) -> list[str]:
     return ["\n".join(t for t in _texts(r) if t not in template) for r in regions]
 
 
+def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Pages of one ``host`` and ``part``, ``PAGES_AT_ONCE`` at a time; the last slice takes what is left over.
+
+    Rows come in order of host and part, and a part may go on in the next batch.
+    """
+    at, waiting = None, None
+    for batch in batches:
+        for key, group in batch.groupby(["host", "part"], sort=False):
+            if key == at:
+                group = pd.concat([waiting, group])
+            elif waiting is not None:
+                yield waiting
+            while len(group) >= 2 * PAGES_AT_ONCE:
+                yield group.iloc[:PAGES_AT_ONCE]
+                group = group.iloc[PAGES_AT_ONCE:]
+            at, waiting = key, group
+    if waiting is not None:
+        yield waiting
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` of every page; ``pages`` needs ``page_id``, ``url`` and ``html``.
 
-    Pages meet by host; those without a url count as one host. Hosts with very many pages are spread over tasks,
-    and no task holds more than a batch of pages at a time.
+    Pages meet by host; those without a url count as one host. Hosts with very many pages are spread over tasks in
+    parts that are large enough to learn from, and no task holds more than a batch of pages at a time.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[^/]*//([^/?#]*)", 1), F.lit("")))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    total = pages.count()
-    hot = (pages.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") > HOT_SHARE * total)
-           .select("host", F.ceil(F.col("n") / (HOT_SHARE * total)).alias("parts")))
+    most = max(HOT_SHARE * pages.count(), PART_PAGES)
+    hot = (pages.groupBy("host").agg(F.count("*").alias("n")).where(F.col("n") >= 2 * most)
+           .select("host", F.floor(F.col("n") / most).alias("parts")))
     dealt = (pages.join(F.broadcast(hot), "host", "left")  # at most 1 / HOT_SHARE hosts
              .withColumn("part", F.pmod(F.xxhash64("page_id", "html"), F.coalesce("parts", F.lit(1))))
              .repartition("host", "part").sortWithinPartitions("host", "part", "page_id")
-             .select("page_id", "url", "html", "host"))
+             .select("page_id", "url", "html", "host", "part"))
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: list[str] = []
-            for _, group in batch.groupby("host", sort=False):
-                for k in range(0, len(group), PAGES_AT_ONCE):
-                    found += extract(group["html"].iloc[k:k + PAGES_AT_ONCE].tolist())
-            yield batch[["page_id", "url"]].assign(text=found)
+        for group in _slices(batches):
+            yield group[["page_id", "url"]].assign(text=extract(group["html"].tolist()))
 
     kinds = dict(pages.dtypes)
     return dealt.mapInPandas(texts, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")

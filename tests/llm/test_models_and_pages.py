@@ -70,6 +70,21 @@ def test_pages_of_other_layouts_do_not_hide_the_template():
     assert html_extraction.extract(pages) == ["Page not found", *stories[:4], *pictures, *stories[4:]]
 
 
+def test_every_page_of_a_host_gets_its_template(spark):
+    hosts = {"a.example": 33, "b.example": 300, "c.example": 5}
+    rows = [(k, f"http://{host}/{k}", f"<div><p>Call {host}</p></div><h1>Title {k}</h1>")
+            for host, n in hosts.items() for k in range(n)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        for rows_at_once in ("10000", "7"):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_at_once)
+            found = html_extraction.extract_pages(table).collect()
+            assert len(found) == len(rows) and all(r.text == f"Title {r.page_id}" for r in found)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_odd_pages(spark):
     odd = [None, "", "plain", "<p", "<article><p>x &lt; y</article><p>z", "<ul><li>a<li>b</ul>", "<!-- open", "<a t='>'>k</a>"]
     rows = spark.createDataFrame([(k, None if k % 2 else "http://h.example/x", h, 1) for k, h in enumerate(odd)],
