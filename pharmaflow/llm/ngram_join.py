@@ -278,7 +278,17 @@ def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates of an earlier one, with all their own columns.
 
-    Of rows that repeat an id, one stays.
+    The document of the smallest id stays, those without an id come last. Rows of equal id and text are one document
+    and one of them stays; different texts that share an id, or have none, are documents of their own.
     """
-    gone = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    ensure_checkpoint_dir(docs.sparkSession)
+    key = F.xxhash64("doc_id", "text")
+    if not docs.groupBy(key.alias("key")).count().where("count > 1").isEmpty():
+        docs = (docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"]).select("row.*")
+                .checkpoint())
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key"), "component_id")
+    ids = docs.select(key.alias("key"), F.col("doc_id").alias("id"))
+    first = (found.join(ids, "key").groupBy("component_id")
+             .agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "key")).alias("first")).select("first.key"))
+    gone = found.join(first, "key", "left_anti").select(F.col("key").alias("gone_key"))
+    return docs.join(gone, key == F.col("gone_key"), "left_anti").select(docs.columns)

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from pharmaflow.llm import byte_bpe, license_scan, ngram_join, quality_rules, secret_scan, sharding, source_mixing
 
@@ -130,6 +131,17 @@ def test_near_duplicates_equal_brute_force(documents):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(root)) and kept.columns == documents(["x"]).columns
 
 
+def test_one_of_each_with_repeated_and_missing_ids(documents):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in "abcd"]
+    a, b, c, d = texts
+    rows = [(1, a), (1, a), (2, a + " end"), (2, b), (3, c), (None, c), (None, d), (None, d), (None, d + " end"), (4, None)]
+    docs = documents([text for _, text in rows])
+    ids = docs.sparkSession.createDataFrame([(k, new) for k, (new, _) in enumerate(rows)], "doc_id long, new long")
+    docs = docs.join(ids, "doc_id").withColumn("doc_id", F.col("new")).drop("new")
+    kept = [(r.doc_id, (r.text or "").removesuffix(" end")) for r in ngram_join.keep_one_of_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (2, b), (3, c), (None, d), (4, "")], key=str)
+
+
 def test_shards_keep_their_records(documents):
     texts = PROSE * 20 + ODD
     found = collect(sharding.shard_documents(documents(texts), [1.0] * 4))
