@@ -117,7 +117,8 @@ def dedup_lines(docs: DataFrame, least_docs: int = 10, least_chars: int = 1, bat
     keys = line_keys(docs, least_chars).checkpoint()
     part = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(batches))
     runs = reduce(lambda done, k: add_batch(keys.where(part == k), done, least_docs), range(batches), [])
-    return drop_lines(docs, keys, repeated_keys(spark, runs, least_docs))
+    # Written first, so that the join is free to split a line that very many documents hold.
+    return drop_lines(docs, keys, repeated_keys(spark, runs, least_docs).checkpoint())
 
 
 def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
