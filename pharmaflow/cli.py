@@ -26,7 +26,7 @@ def jobs() -> dict[str, Job]:
         prescriptions: ["rx_harmonized", "dual_enrollment_link", "opioid_rates", "at_risk_by_enrollment",
                         "mme_histogram", "mme_density", "mme_density_tail", "drug_spelling_audit", "ingredient_share",
                         "rx_fiscal_quarters", "cms_id_problems", "va_id_format", "approx_patients_by_quarter",
-                        "opioid_overlap_days"],
+                        "opioid_overlap_days", "overprescription_days"],
         diagnoses: ["diagnosis_cohort", "diagnosis_regex_matches", "repeated_cohort_patients", "code_search",
                     "diagnosis_code_counts", "diagnosis_row_sequence"],
         survey: ["ptsd_scoring", "outcome_counts", "survey_profile", "survey_grouped_stats", "survey_box_stats",
@@ -40,7 +40,8 @@ def jobs() -> dict[str, Job]:
                          "ingredient_latest_cases"],
         stockouts: ["stockout_counts", "early_refills", "previous_balance", "stockout_distribution",
                     "restock_candidates", "department_stockouts", "type_crosstab", "refill_cycles", "ledger_anomalies",
-                    "dispensed_medications", "approx_withdrawal_quantiles", "refill_interval_days"],
+                    "dispensed_medications", "approx_withdrawal_quantiles", "refill_interval_days",
+                    "empty_drawer_periods", "par_level_sizing", "stockout_seasonality"],
     }
     return {n: getattr(m, n) for m in modules for n in names[m]}
 

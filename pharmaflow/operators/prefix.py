@@ -6,6 +6,7 @@ two-level scan instead: rows are cut into range buckets of the order key by appr
 quantiles, the totals of each (group, bucket) are computed in parallel, the few bucket totals
 per group are scanned in a small window, and the offsets are added back inside each
 (group, bucket) with an ordinary partitioned window. A hot group is thus split over all buckets.
+``previous_in_group`` splits groups in the same way. Neither writes a copy of its input.
 """
 
 from __future__ import annotations
@@ -15,8 +16,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pharmaflow.session import ensure_checkpoint_dir
-
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
@@ -37,8 +36,7 @@ def _bucketed(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
 
 def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: int = 64,
                 suffix: str = "_cum", inclusive: bool = True, partition_by: list[str] | None = None,
-                tiebreak: list[str] | None = None, bucket_col: str | None = None,
-                materialize: bool = False) -> DataFrame:
+                tiebreak: list[str] | None = None, bucket_col: str | None = None) -> DataFrame:
     """Add ``<value><suffix>``: the sum of ``value`` over rows before (and with ``inclusive``, at) each row.
 
     Rows are ordered by ``order_col`` then ``tiebreak`` within each ``partition_by`` group (the
@@ -46,20 +44,16 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: i
     ``inclusive=False`` the current row is left out. Also adds ``_group_total_<value>``.
     ``bucket_col`` may name a column that is non-decreasing in the order (such as the day of a
     dated log) to use as the buckets; otherwise they come from approximate quantiles of
-    ``order_col``, which costs one extra pass. With ``materialize`` the input is checkpointed to
-    the shared checkpoint folder first, so its lineage (scans, shuffles) runs once for the
-    several passes instead of once per pass.
+    ``order_col``, which costs one extra pass over that column. The totals read only the
+    columns they need.
     """
-    if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
     keys = list(partition_by or [])
     order = [order_col, *(tiebreak or [])]
     b = df.withColumn("_bucket", F.col(bucket_col)) if bucket_col else _bucketed(df, order_col, buckets)
     totals = b.groupBy(*keys, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in value_cols])
     scan = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
-    # At most ``buckets`` rows per group reach these windows.
+    # One row per bucket of a group reaches these windows.
     offsets = totals.select(*keys, "_bucket",
                             *[F.coalesce(F.sum(f"_tot_{v}").over(scan), F.lit(0)).alias(f"_off_{v}")
                               for v in value_cols],
@@ -73,42 +67,32 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: i
 
 
 def position_in_group(df: DataFrame, partition_by: list[str], order_col: str, tiebreak: list[str] | None = None,
-                      buckets: int = 64, materialize: bool = False) -> DataFrame:
-    """Add ``position`` (1-based, in order) and ``group_rows`` within each group, hot groups split."""
+                      buckets: int = 64, bucket_col: str | None = None) -> DataFrame:
+    """Add ``position`` (1-based, in order) and ``group_rows`` within each group, hot groups split as by ``running_sum``."""
     out = running_sum(df.withColumn("_one", F.lit(1)), order_col, ["_one"], buckets, suffix="_pos",
-                      partition_by=partition_by, tiebreak=tiebreak, materialize=materialize)
+                      partition_by=partition_by, tiebreak=tiebreak, bucket_col=bucket_col)
     return (out.withColumnRenamed("_one_pos", "position").withColumnRenamed("_group_total__one", "group_rows")
             .drop("_one"))
 
 
 def previous_in_group(df: DataFrame, partition_by: list[str], bucket_col: str, order_cols: list[str],
-                      value_cols: list[str], prefix: str = "prev_", materialize: bool = False) -> DataFrame:
+                      value_cols: list[str], prefix: str = "prev_", backwards: bool = False) -> DataFrame:
     """Add ``<prefix><value>``: the value of the row just before, in order, within each group.
 
     ``bucket_col`` must be the leading part of the order (such as the day of a dated log); it
-    splits each group, so a drawer with a third of all rows is spread over its days. Within a
-    (group, bucket) the previous row comes from a partitioned ``lag``; the first row of a bucket
-    takes the last row of the group's preceding bucket, found on a table of one row per
-    (group, bucket). NULL for the first row of a group. ``materialize`` checkpoints the input
-    first, as in ``running_sum``.
+    splits each group, so a drawer with a third of all rows is spread over its days. Only the
+    first row of a bucket looks further back, to the last row of the group's preceding bucket;
+    those rows, one per (group, bucket), get a window of their own. Both halves read the same
+    shuffled rows. NULL for the first row of a group. With ``backwards`` the order is reversed,
+    which gives the row just after.
     """
-    if materialize:
-        ensure_checkpoint_dir(df.sparkSession)
-        df = df.checkpoint(eager=True)
-    keys = list(partition_by)
-    order = [bucket_col, *order_cols]
-    within = Window.partitionBy(*keys, bucket_col).orderBy(*order)
-    marked = df.withColumn("_first_in_bucket", F.row_number().over(within) == 1)
-    for v in value_cols:
-        marked = marked.withColumn(f"_lag_{v}", F.lag(v).over(within))
-    # Last row per (group, bucket) by aggregation, with partial aggregation before the shuffle.
-    last = df.groupBy(*keys, bucket_col).agg(
-        F.max_by(F.struct(*[F.col(v).alias(v) for v in value_cols]), F.struct(*order)).alias("_last"))
-    per_group = Window.partitionBy(*keys).orderBy(bucket_col)
-    # One row per (group, bucket): the lag here sees at most one row per bucket of a group.
-    carried = last.select(*keys, bucket_col, F.lag("_last").over(per_group).alias("_carry"))
-    out = _join_null_safe(marked, carried, [*keys, bucket_col])
-    for v in value_cols:
-        out = out.withColumn(f"{prefix}{v}", F.when(F.col("_first_in_bucket"), F.col("_carry")[v])
-                             .otherwise(F.col(f"_lag_{v}")))
-    return out.drop("_first_in_bucket", "_carry", *[f"_lag_{v}" for v in value_cols])
+    turn = F.desc if backwards else F.asc
+    within = Window.partitionBy(*partition_by, bucket_col).orderBy(*[turn(c) for c in [bucket_col, *order_cols]])
+    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    values = F.struct(*value_cols)
+    placed = df.select("*", F.row_number().over(within).alias("_place"), F.lag(values).over(within).alias("_before"),
+                       F.last(values).over(whole).alias("_last"))
+    first = placed.where(F.col("_place") == 1).withColumn(
+        "_before", F.lag("_last").over(Window.partitionBy(*partition_by).orderBy(turn(bucket_col))))
+    return placed.where(F.col("_place") > 1).unionByName(first).select(
+        *df.columns, *[F.col("_before")[v].alias(f"{prefix}{v}") for v in value_cols])

@@ -14,6 +14,9 @@ PTSD_CODES = ("309.81", "F43.10", "F43.11", "F43.12")
 PTSD_PATTERN = "309.81|F43.10|F43.11|F43.12"
 MIN_AGE = 18
 
+# The export numbers its rows, so a block of them holds at most so many rows of one patient.
+BLOCK_ROWS = 1_000_000
+
 
 def code_matches(code: F.Column, codes: tuple[str, ...] = PTSD_CODES) -> F.Column:
     """Exact code match after trimming blanks, case ignored; NULL never matches."""
@@ -73,7 +76,8 @@ def diagnosis_code_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def diagnosis_row_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each row's 1-based position among its patient's rows by row_index, and the patient's row count."""
-    rows = diagnosis_rows(spark, base_dir).select("row_index", "patient_id")
-    out = position_in_group(rows, ["patient_id"], "row_index", materialize=True)
+    rows = diagnosis_rows(spark, base_dir).select(
+        "row_index", "patient_id", F.floor(F.col("row_index") / BLOCK_ROWS).alias("block"))
+    out = position_in_group(rows, ["patient_id"], "row_index", bucket_col="block")
     return out.select("row_index", "patient_id", F.col("position").cast("int"),
                       F.col("group_rows").cast("bigint").alias("n_patient_rows"))

@@ -15,6 +15,7 @@ from pharmaflow.functions.dates import fiscal_quarter, fiscal_year
 from pharmaflow.functions.prescriptions import (DRUG_DICTIONARY, dose_mg, duration_days, format_identifier,
                                                 ingredient, mme, normalize_claims_id, opioid_flag)
 from pharmaflow.operators.distributions import equal_width_histogram, gaussian_kde
+from pharmaflow.operators.intervals import open_stretches
 from pharmaflow.session import output_dir
 from pharmaflow.sources.tables import read_table
 
@@ -200,24 +201,58 @@ def opioid_overlap_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days on which a patient holds opioid prescriptions from both feeds at once.
 
     Each opioid prescription with a known duration covers the days from its visit date through
-    ``duration_days - 1`` days later. Prescriptions are expanded to the days they cover (work
-    grows with prescription days, never with pairs of prescriptions), reduced to distinct
-    (patient, feed, day), and counted per patient: days covered by each feed and by both.
-    One row per patient with at least one covered opioid day.
+    ``duration_days - 1`` days later. One row per patient with at least one covered opioid day.
     """
     return overlap_days(rx_harmonized(spark, base_dir))
 
 
+def _per_feed(value: F.Column) -> list[F.Column]:
+    """``value`` in the column of the row's feed, 0 in the other's."""
+    return [F.when(F.col("feed") == feed, value).otherwise(F.lit(0)).alias(feed) for feed in ("va", "cms")]
+
+
 def overlap_days(harmonized: DataFrame) -> DataFrame:
     """Per patient: opioid days covered by the primary feed, by the claims feed, and by both."""
-    rx = harmonized.where((F.col("opioid") == 1) & F.col("patient_id").isNotNull() & (F.col("duration_days") > 0))
-    days = rx.select("patient_id", "feed", F.explode(F.sequence(
-        F.col("visit_date"), F.date_add(F.col("visit_date"), F.col("duration_days") - 1))).alias("day")).distinct()
-    per_day = days.groupBy("patient_id", "day").agg(
-        F.max((F.col("feed") == "va").cast("int")).alias("va"), F.max((F.col("feed") == "cms").cast("int")).alias("cms"))
-    return per_day.groupBy("patient_id").agg(
-        F.sum("va").cast("bigint").alias("va_days"), F.sum("cms").cast("bigint").alias("cms_days"),
-        F.count_if((F.col("va") == 1) & (F.col("cms") == 1)).cast("bigint").alias("overlap_days"))
+    rx = harmonized.where((F.col("opioid") == 1) & F.col("patient_id").isNotNull())
+    held = open_stretches(rx.select("patient_id", "visit_date", "duration_days", *_per_feed(F.lit(1))),
+                          ["patient_id"], "visit_date", "duration_days", ["va", "cms"])
+
+    def days(covered: F.Column) -> F.Column:
+        return F.sum(F.when(covered, F.col("n_days")).otherwise(0)).cast("bigint")
+
+    va, cms = F.col("va") > 0, F.col("cms") > 0
+    return held.groupBy("patient_id").agg(days(va).alias("va_days"), days(cms).alias("cms_days"),
+                                          days(va & cms).alias("overlap_days"))
+
+
+def days_over_threshold(harmonized: DataFrame, threshold: float = AT_RISK_MME) -> DataFrame:
+    """Per patient: the days on which the daily MME of all open opioid prescriptions reaches ``threshold``.
+
+    A prescription adds its daily MME on each of its days; one without a patient, MME or duration
+    is left out. ``combined_only_days`` are those that neither feed reaches by itself: nobody who
+    sees one feed only can notice them. Daily sums count to 6 decimals.
+    """
+    # Exact decimals, so that a day's sum doesn't depend on what was open before.
+    exact = F.col("mme").try_cast("decimal(38,12)")
+    rx = harmonized.where((F.col("opioid") == 1) & F.col("patient_id").isNotNull() & exact.isNotNull())
+    held = open_stretches(rx.select("patient_id", "visit_date", "duration_days", *_per_feed(exact)),
+                          ["patient_id"], "visit_date", "duration_days", ["va", "cms"])
+    va, cms, both = [F.round(c, 6).cast("double") for c in (F.col("va"), F.col("cms"), F.col("va") + F.col("cms"))]
+    days = held.select("patient_id", "first_day", "n_days", both.alias("mme"), (both >= threshold).alias("over"),
+                       ((va < threshold) & (cms < threshold)).alias("unseen"))
+
+    def count(which: F.Column) -> F.Column:
+        return F.sum(F.when(which, F.col("n_days")).otherwise(0)).cast("bigint")
+
+    return days.groupBy("patient_id").agg(
+        F.sum("n_days").cast("bigint").alias("covered_days"), count(F.col("over")).alias("over_days"),
+        count(F.col("over") & F.col("unseen")).alias("combined_only_days"), F.max("mme").alias("peak_mme"),
+        F.min(F.when(F.col("over"), F.col("first_day"))).alias("first_over_day"))
+
+
+def overprescription_days(spark: SparkSession, base_dir: str, threshold: float = AT_RISK_MME) -> DataFrame:
+    """Days on which each patient's opioid prescriptions of both feeds together reach the risk threshold."""
+    return days_over_threshold(rx_harmonized(spark, base_dir), threshold)
 
 
 def approx_patients_by_quarter(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -69,7 +69,7 @@ def transactions(spark: SparkSession, base_dir: str, period_only: bool = False)
 
 def with_previous_balance(t: DataFrame) -> DataFrame:
     """Each transaction with the balance of the drawer's previous transaction (by day, then seq)."""
-    return previous_in_group(t, DRAWER, "day", ["seq"], ["amt_remaining"], prefix="previous_", materialize=True)
+    return previous_in_group(t, DRAWER, "day", ["seq"], ["amt_remaining"], prefix="previous_")
 
 
 def stockout_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,6 +160,81 @@ def type_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(~F.col("kind").isin("withdrawal", "refill")).cast("bigint").alias("other"))
 
 
+def drawer_empty_periods(t: DataFrame) -> DataFrame:
+    """Periods in which a drawer holds nothing, from normalized transactions.
+
+    A period starts with the transaction that leaves a zero balance where there was another one, or
+    none on record, and ends with the drawer's next positive balance. Only the transactions at
+    which a drawer turns empty or filled matter: in their order, each turn to empty is followed by
+    the one that ends it, in whatever later year that is.
+    """
+    known = (t.where(F.col("medication").isNotNull() & (F.col("amt_remaining") >= 0))
+             .select("transaction_id", *DRAWER, "day", "seq", (F.col("amt_remaining") == 0).alias("empty")))
+    before = previous_in_group(known, DRAWER, "day", ["seq"], ["empty"])
+    turns = before.where(~F.col("empty").eqNullSafe(F.col("prev_empty")) & (F.col("empty") | F.col("prev_empty")))
+    after = previous_in_group(turns.withColumn("end_day", F.col("day")), DRAWER, "day", ["seq"], ["end_day"],
+                              prefix="next_", backwards=True)
+    return after.where("empty").select(
+        "transaction_id", *DRAWER, F.col("day").alias("start_day"), F.col("next_end_day").alias("end_day"),
+        F.datediff("next_end_day", "day").alias("days_empty"))
+
+
+def empty_drawer_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every period that starts in 2020 in which a drawer stood empty, and the days until it was filled again."""
+    return drawer_empty_periods(transactions(spark, base_dir)).where(in_period(F.col("start_day")))
+
+
+def peak_demand(t: DataFrame, n_days: int = 7) -> DataFrame:
+    """Each drawer's par level beside the most withdrawals on any ``n_days`` consecutive days of the period.
+
+    The log is reduced to one row per drawer and day first, so the window over calendar days sees a
+    year of rows at most. Refills outside the period still tell the par level.
+    """
+    inside = in_period(F.col("day"))
+    days = t.where(F.col("medication").isNotNull()).groupBy(*DRAWER, "day").agg(
+        F.count_if(inside & (F.col("kind") == "withdrawal")).alias("withdrawals"),
+        F.max(F.when(F.col("kind") == "refill", F.col("amt_remaining"))).alias("par"),
+        F.max("emergency_status").alias("emergency_status"))
+    span = (Window.partitionBy(*DRAWER).orderBy(F.unix_date("day"))
+            .rangeBetween(1 - n_days, Window.currentRow))
+    demand = days.withColumn("demand", F.sum("withdrawals").over(span)).groupBy(*DRAWER).agg(
+        F.max("par").alias("current_par"), F.max("demand").cast("bigint").alias("peak_demand"),
+        F.max("emergency_status").alias("emergency_status"), F.max(inside).alias("used"))
+    return demand.where("used").select(
+        *DRAWER, "current_par", "peak_demand", (F.col("peak_demand") - F.col("current_par")).alias("change"),
+        F.when(F.col("emergency_status") == "Yes", True).when(F.col("emergency_status") == "No", False).alias("emergency"))
+
+
+def par_level_sizing(spark: SparkSession, base_dir: str, restock_days: int = 7) -> DataFrame:
+    """Drawers that can't last ``restock_days`` days at their peak (positive change), and those with space to spare."""
+    return peak_demand(transactions(spark, base_dir), restock_days)
+
+
+def seasonal_rates(t: DataFrame) -> DataFrame:
+    """Stock-outs of each medication per calendar month and weekday, relative to its yearly average.
+
+    A stock-out is a refill. The calendar is generated, so days without transactions count, and every
+    medication with a stock-out has all 19 rows. Counts are kept per month and weekday in one
+    grouping and then read out for both cycles.
+    """
+    days = [PERIOD_START + dt.timedelta(days=k) for k in range((PERIOD_END - PERIOD_START).days + 1)]
+    month, weekday = F.month("day"), F.weekday("day") + 1
+    cycles = [("month", month, k, sum(d.month == k for d in days)) for k in range(1, 13)]
+    cycles += [("weekday", weekday, k, sum(d.isoweekday() == k for d in days)) for k in range(1, 8)]
+    refills = t.where((F.col("kind") == "refill") & F.col("medication").isNotNull() & in_period(F.col("day")))
+    counts = refills.groupBy("medication").agg(F.count("*").alias("total"), F.array(*[
+        F.struct(F.lit(cycle).alias("cycle"), F.lit(k).alias("position"), F.count_if(part == k).alias("stockouts"),
+                 F.lit(n).alias("n_days")) for cycle, part, k, n in cycles]).alias("rows"))
+    return counts.select("medication", "total", F.explode("rows").alias("r")).select(
+        "medication", "r.cycle", "r.position", "r.stockouts", "r.n_days",
+        ((F.col("r.stockouts") / F.col("r.n_days")) / (F.col("total") / len(days))).alias("relative_rate"))
+
+
+def stockout_seasonality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In which months and on which weekdays of 2020 each medication ran out more often than on average."""
+    return seasonal_rates(transactions(spark, base_dir, period_only=True))
+
+
 def refill_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each drawer's history cut into refill cycles: a refill closes its cycle.
 
@@ -169,7 +244,7 @@ def refill_cycles(spark: SparkSession, base_dir: str) -> DataFrame:
     t = transactions(spark, base_dir).where(F.col("medication").isNotNull()).withColumn(
         "_refill", (F.col("kind") == "refill").cast("int"))
     c = running_sum(t, "day", ["_refill"], partition_by=DRAWER, tiebreak=["seq"], inclusive=False,
-                    suffix="_before", bucket_col="day", materialize=True)
+                    suffix="_before", bucket_col="day")
     return (c.groupBy(*DRAWER, (F.col("_refill_before") + 1).cast("int").alias("cycle_no"))
             .agg(F.min("day").alias("start_day"), F.max("day").alias("end_day"),
                  F.count_if(F.col("kind") == "withdrawal").cast("bigint").alias("n_withdrawals"),
@@ -211,7 +286,7 @@ def refill_interval_days(spark: SparkSession, base_dir: str) -> DataFrame:
     refills = (transactions(spark, base_dir).where((F.col("kind") == "refill") & F.col("medication").isNotNull())
                .select(*DRAWER, "day", "seq"))
     prev = previous_in_group(refills.withColumn("refill_day", F.col("day")), DRAWER, "day", ["seq"],
-                             ["refill_day"], prefix="previous_", materialize=True)
+                             ["refill_day"], prefix="previous_")
     gap = F.datediff(F.col("day"), F.col("previous_refill_day"))
     return (prev.where(in_period(F.col("day"))).groupBy(*DRAWER)
             .agg(F.count("*").cast("bigint").alias("n_refills"), F.count(gap).cast("bigint").alias("n_intervals"),

@@ -78,3 +78,38 @@ def test_overlap_day_boundaries(spark):
                                     "ingredient string, opioid int, dose_mg double, duration_days int, mme double")
     got = [tuple(r) for r in jobs.overlap_days(h).collect()]
     assert got == [(1, 3, 6, 1)]
+
+
+def _harmonized(spark, rows):
+    return spark.createDataFrame(rows, "feed string, patient_id long, visit_date date, duration_days int, mme double, opioid int")
+
+
+def test_threshold_days_of_both_feeds(spark):
+    import datetime as dt
+    d = dt.date(2019, 3, 1)
+    rows = [("va", 1, d, 30, 60.0, 1), ("cms", 1, d, 30, 60.0, 1),  # the feeds reach 120 together only
+            ("va", 2, d, 2, 119.9999996, 1), ("va", 2, d + dt.timedelta(days=5), 1, 0.1, 1), ("va", 2, d, 9, 500.0, 0),
+            ("va", 3, d, 10, 0.0, 1), ("cms", 3, d + dt.timedelta(days=3), 4, 130.0, 1), ("cms", 3, d, 0, 999.0, 1),
+            ("va", 4, d, None, 500.0, 1), ("va", 4, d, 5, None, 1), ("cms", None, d, 5, 500.0, 1), ("va", 4, d, -3, 9.0, 1)]
+    got = {r[0]: tuple(r)[1:] for r in jobs.days_over_threshold(_harmonized(spark, rows)).collect()}
+    assert got == {1: (30, 30, 30, 120.0, d), 2: (3, 2, 0, 120.0, d), 3: (10, 4, 0, 130.0, d + dt.timedelta(days=3))}
+
+
+def test_threshold_days_equal_a_day_by_day_count(spark):
+    import datetime as dt
+    import random
+    draw = random.Random(2)
+    rows = [(draw.choice(["va", "cms"]), draw.randrange(4), dt.date(2019, 1, 1) + dt.timedelta(days=draw.randrange(60)),
+             draw.randrange(1, 25), draw.choice([0.1, 7.3, 30.0, 59.95]), 1) for _ in range(120)]
+    sums = {}
+    for feed, patient, start, days, mme, _ in rows:
+        for k in range(days):
+            day = sums.setdefault((patient, start + dt.timedelta(days=k)), {"va": 0.0, "cms": 0.0})
+            day[feed] += mme
+    got = {r.patient_id: r for r in jobs.days_over_threshold(_harmonized(spark, rows)).collect()}
+    for patient in range(4):
+        days = [v for (p, _), v in sums.items() if p == patient]
+        over = [v for v in days if round(v["va"] + v["cms"], 6) >= 120]
+        assert (got[patient].covered_days, got[patient].over_days) == (len(days), len(over))
+        assert got[patient].combined_only_days == sum(round(max(v.values()), 6) < 120 for v in over)
+        assert got[patient].peak_mme == pytest.approx(max(sum(v.values()) for v in days))

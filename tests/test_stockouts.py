@@ -78,3 +78,45 @@ def test_withdrawal_quantiles_within_rank_bound(spark, sf01):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == est]
             assert ranks and min(abs(rk - target) for rk in ranks) <= 0.01 * n + 1
+
+
+def _drawer(spark, rows, form=(("Gauze", "", "No"),)):
+    log = [(f"T{k}", 1, dt.date(*day), "gauze", kind, balance, k) for k, (day, kind, balance) in enumerate(rows)]
+    return jobs.normalize_log(_log(spark, log), spark.createDataFrame(list(form), FORMULARY))
+
+
+def test_empty_periods_by_hand(spark):
+    t = _drawer(spark, [((2020, 5, 1), "Withdrawal", 1), ((2020, 5, 2), "Withdrawal", 0), ((2020, 5, 3), "Withdrawal", 0),
+                        ((2020, 5, 4), "Refill", None), ((2020, 5, 6), "Refill", 5), ((2020, 5, 6), "Withdrawal", 0),
+                        ((2020, 5, 6), "Withdrawal", 3), ((2020, 12, 30), "Withdrawal", 0), ((2021, 1, 4), "Refill", 9),
+                        ((2021, 1, 5), "Withdrawal", 0)])
+    rows = sorted(tuple(r)[3:] for r in jobs.drawer_empty_periods(t).collect())
+    assert rows == [(dt.date(2020, 5, 2), dt.date(2020, 5, 6), 4), (dt.date(2020, 5, 6), dt.date(2020, 5, 6), 0),
+                    (dt.date(2020, 12, 30), dt.date(2021, 1, 4), 5), (dt.date(2021, 1, 5), None, None)]
+
+
+def test_a_drawer_first_seen_empty_counts(spark):
+    t = _drawer(spark, [((2020, 2, 1), "Withdrawal", 0), ((2020, 2, 3), "Refill", 2)])
+    assert [r.days_empty for r in jobs.drawer_empty_periods(t).collect()] == [2]
+
+
+@pytest.mark.parametrize("second, peak", [(7, 13), (8, 7)])
+def test_peak_demand_covers_seven_days(spark, second, peak):
+    rows = [((2019, 12, 30), "Refill", 10), ((2019, 12, 31), "Withdrawal", 9)]
+    rows += [((2020, 3, 1), "Withdrawal", 1)] * 6 + [((2020, 3, second), "withdrawal", 1)] * 7
+    row = jobs.peak_demand(_drawer(spark, rows)).first()
+    assert tuple(row) == (1, "Gauze", 10, peak, peak - 10, False)
+
+
+def test_peak_demand_without_refill_or_formulary(spark):
+    row = jobs.peak_demand(_drawer(spark, [((2020, 3, 1), "Count", 4)], [("Other", "", "Yes")])).first()
+    assert tuple(row) == (1, "gauze", None, 0, None, None)
+
+
+def test_seasonal_rates_average_one(spark):
+    t = _drawer(spark, [((2020, 2, 3), "Refill", 5), ((2020, 2, 10), "Refill", 5), ((2020, 7, 5), "Refill", 5)])
+    rows = {(r.cycle, r.position): r for r in jobs.seasonal_rates(t).collect()}
+    assert len(rows) == 19 and rows["weekday", 1].stockouts == 2 and rows["weekday", 7].stockouts == 1
+    assert rows["month", 2].relative_rate == pytest.approx((2 / 29) / (3 / 366)) and rows["month", 1].stockouts == 0
+    for cycle in ("month", "weekday"):
+        assert sum(r.relative_rate * r.n_days for r in rows.values() if r.cycle == cycle) == pytest.approx(366)
