@@ -2,6 +2,8 @@
 
     python -m pharmaflow <job> <data_folder> <output_path> [--format parquet|csv] [--master local[*]]
     python -m pharmaflow --list
+
+``load_workbooks`` and ``load_drug_archives`` take a folder of workbooks or zip archives as their data folder.
 """
 
 from __future__ import annotations
@@ -22,7 +24,8 @@ def jobs() -> dict[str, Job]:
     modules = [bmi, prescriptions, diagnoses, survey, modeling, adverse_events, stockouts]
     names = {
         bmi: ["bmi_values", "bmi_risk_cohorts", "bmi_cohort_refresh", "bmi_cohort_check", "contact_gaps",
-              "measurement_checks", "snapshot_changes", "bmi_histogram", "bmi_age_band_stats", "sample_contacts"],
+              "measurement_checks", "snapshot_changes", "bmi_histogram", "bmi_age_band_stats", "sample_contacts",
+              "bmi_cohort_extract_files", "load_workbooks"],
         prescriptions: ["rx_harmonized", "dual_enrollment_link", "opioid_rates", "at_risk_by_enrollment",
                         "mme_histogram", "mme_density", "mme_density_tail", "drug_spelling_audit", "ingredient_share",
                         "rx_fiscal_quarters", "cms_id_problems", "va_id_format", "approx_patients_by_quarter",
@@ -37,7 +40,7 @@ def jobs() -> dict[str, Job]:
         adverse_events: ["ingredient_events", "ingredient_events_fiscal_year", "archive_members", "drug_header_check",
                          "quarter_row_counts", "matched_ingredient_names", "role_by_quarter", "ingredient_set_compare",
                          "ingredients_every_quarter", "approx_top_ingredients", "malformed_drug_lines",
-                         "ingredient_latest_cases"],
+                         "ingredient_latest_cases", "reaction_signals", "load_drug_archives"],
         stockouts: ["stockout_counts", "early_refills", "previous_balance", "stockout_distribution",
                     "restock_candidates", "department_stockouts", "type_crosstab", "refill_cycles", "ledger_anomalies",
                     "dispensed_medications", "approx_withdrawal_quantiles", "refill_interval_days",

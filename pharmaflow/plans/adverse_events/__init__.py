@@ -13,8 +13,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharmaflow.functions.dates import fiscal_year_quarters
+from pharmaflow.operators.joins import broadcast_if_small
 from pharmaflow.operators.reconcile import compare_sets
-from pharmaflow.session import output_dir
+from pharmaflow.session import output_dir, work_dir
+from pharmaflow.sources.archives import archive_lines, list_archive_members
+from pharmaflow.sources.delimited import read_delimited, write_delimited
 from pharmaflow.sources.tables import read_table
 
 DEFAULT_TERM = "phenytoin"
@@ -86,8 +89,7 @@ def common_header(lines: DataFrame) -> list[str]:
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Data lines of drug members with ``reason`` NULL (parseable), 'blank' or 'malformed'."""
     heads = member_headers(lines).select("archive", "member", "header_fields")
-    # One row per drug member: bounded by the number of archives, not by their size.
-    d = drug_lines(lines).where(F.col("line_no") > 1).join(F.broadcast(heads), ["archive", "member"], "left")
+    d = drug_lines(lines).where(F.col("line_no") > 1).join(broadcast_if_small(heads), ["archive", "member"], "left")
     reason = (F.when(F.col("text") == "", "blank")
               .when(F.col("header_fields").isNull() | (F.col("n_fields") != F.col("header_fields")), "malformed"))
     return d.withColumn("reason", reason)
@@ -122,10 +124,9 @@ def ingredient_rows(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM
 
 
 def write_extract(df: DataFrame, path: str) -> DataFrame:
-    """Write the extract as comma-delimited text with a header; quotes are doubled, blanks and backslashes kept."""
-    opts = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode("overwrite").options(**opts).csv(path)
-    return df.sparkSession.read.schema(df.schema).options(**opts).csv(path)
+    """Write the extract as comma-delimited text with a header and return it as read back."""
+    write_delimited(df, path)
+    return read_delimited(df.sparkSession, path, df.schema)
 
 
 def ingredient_events(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM, out_path: str | None = None,
@@ -271,3 +272,88 @@ def malformed_drug_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return cl.select("archive", "member", "line_no", "reason",
                      F.when(F.col("reason") == "blank", F.lit(0)).otherwise(F.col("n_fields")).cast("int").alias("n_fields"),
                      "line")
+
+
+def named_lines(lines: DataFrame, word: str, columns: list[str]) -> DataFrame:
+    """Data lines of the text members whose name contains ``word``, with ``fields``: the texts of ``columns``, in order.
+
+    Columns are found by the names in each member's own header, so members may order them
+    differently. ``reason`` is NULL, 'blank' or 'malformed'. Fails when a header lacks a column.
+    """
+    name = F.lower(F.col("member"))
+    text = strip_cr(F.col("line"))
+    own = lines.where(name.contains(word) & name.contains("txt")).select(
+        "archive", "member", "line_no", "line", text.alias("text"), F.split(text, r"\$", -1).alias("parts"))
+    heads = own.where(F.col("line_no") == 1).select("archive", "member", F.size("parts").alias("header_fields"), F.transform(
+        F.array(*map(F.lit, columns)), lambda c: (F.array_position("parts", c) - 1).cast("int")).alias("places"))
+    bad = heads.where(F.array_contains("places", -1)).limit(20).collect()
+    if bad:
+        raise ArchiveError("headers without one of " + ", ".join(columns) + ": " + ", ".join(r.member for r in bad))
+    joined = own.where(F.col("line_no") > 1).join(broadcast_if_small(heads), ["archive", "member"], "left")
+    reason = (F.when(F.col("text") == "", "blank")
+              .when(F.col("header_fields").isNull() | (F.size("parts") != F.col("header_fields")), "malformed"))
+    return joined.select("archive", "member", "line_no", "line", reason.alias("reason"), F.transform(
+        "places", lambda at: F.nullif(F.get("parts", at), F.lit(""))).alias("fields"))
+
+
+def named_rows(named: DataFrame, columns: list[str]) -> DataFrame:
+    """The well-formed rows of ``named_lines`` as typed columns, with quarter, archive and line number."""
+    values = [F.col("fields")[k] for k in range(len(columns))]
+    return named.where(F.col("reason").isNull()).select(
+        *[(v.try_cast(INT_COLUMNS[c]) if c in INT_COLUMNS else v).alias(c) for c, v in zip(columns, values)],
+        quarter_of(F.col("member")).alias("quarter"), "archive", "line_no")
+
+
+def load_drug_archives(spark: SparkSession, zip_path: str, out_path: str | None = None,
+                       quarantine_path: str | None = None) -> DataFrame:
+    """Load the drug file of every zip archive under ``zip_path`` into one typed table, partitioned by quarter.
+
+    Fails when an archive has no drug file or several, or when a header lacks a column. The
+    archives are unpacked once, on the executors, and only their drug files. Lines that don't fit
+    their header go to the quarantine output; every other line is a row, whatever its ingredient.
+    """
+    check_archives(list_archive_members(spark, zip_path))
+    landed = work_dir(spark, "drug-lines")
+    archive_lines(spark, zip_path, ("drug", "txt")).write.parquet(landed)
+    named = named_lines(spark.read.parquet(landed), "drug", DRUG_FILE_COLUMNS)
+    (named.where(F.col("reason").isNotNull()).select("archive", "member", "line_no", "reason", "line")
+     .write.mode("overwrite").parquet(quarantine_path or output_dir(spark, "drug_archive_quarantine")))
+    rows, path = named_rows(named, DRUG_FILE_COLUMNS), out_path or output_dir(spark, "drug_archives")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("quarter").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def disproportionality(drugs: DataFrame, reactions: DataFrame, term: str = DEFAULT_TERM) -> DataFrame:
+    """Cases with and without each reaction, by exposure to the ingredient ``term``, and both usual ratios.
+
+    ``drugs`` has primaryid, caseid and prod_ai, ``reactions`` primaryid, caseid and pt. A case
+    counts once, by its latest report (highest primaryid), and only if that names a reaction.
+    ``a`` exposed and ``b`` other cases have the reaction, ``c`` and ``d`` don't. ``prr`` is the
+    proportional reporting ratio and ``ror`` the reporting odds ratio, NULL when a divisor is 0.
+    """
+    exposed = matches_term(F.col("prod_ai"), term)
+    cases = (drugs.where("primaryid IS NOT NULL AND caseid IS NOT NULL").groupBy("caseid")
+             .agg(F.max(F.struct("primaryid", exposed.alias("exposed"))).alias("latest"))
+             .select("caseid", "latest.primaryid", "latest.exposed"))
+    named = reactions.where("pt IS NOT NULL").select("caseid", "primaryid", F.upper(F.trim("pt")).alias("reaction"))
+    # A case names a few reactions. An entry without one stands for the case itself, so one grouping counts all.
+    per_case = named.join(cases, ["caseid", "primaryid"]).groupBy("caseid", "exposed").agg(
+        F.collect_set("reaction").alias("reactions"))
+    counts = per_case.select("exposed", F.explode(F.concat("reactions", F.array(F.lit(None).cast("string")))).alias("reaction"))
+    counts = counts.groupBy("reaction").agg(F.count_if("exposed").alias("a"), F.count_if(~F.col("exposed")).alias("b"))
+    everything = counts.where(F.col("reaction").isNull())
+    a, b, c, d = (F.col(x) for x in "abcd")
+    return (counts.where(F.col("reaction").isNotNull())
+            .withColumn("c", everything.select("a").scalar() - a).withColumn("d", everything.select("b").scalar() - b)
+            .select("reaction", "a", "b", "c", "d",
+                    ((a / F.nullif(a + c, F.lit(0))) / F.nullif(b / F.nullif(b + d, F.lit(0)), F.lit(0.0))).alias("prr"),
+                    ((a * d) / F.nullif(b * c, F.lit(0))).alias("ror")))
+
+
+def reaction_signals(spark: SparkSession, base_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
+    """Reactions reported with one ingredient against all others, over the cases of every quarter."""
+    lines = read_table(spark, base_dir, "ae_archive_lines")
+    check_archives(lines)
+    drug_columns, reaction_columns = ["primaryid", "caseid", "prod_ai"], ["primaryid", "caseid", "pt"]
+    return disproportionality(named_rows(named_lines(lines, "drug", drug_columns), drug_columns),
+                              named_rows(named_lines(lines, "reac", reaction_columns), reaction_columns), term)

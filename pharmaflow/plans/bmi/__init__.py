@@ -18,12 +18,22 @@ from pharmaflow.operators.distributions import equal_width_histogram
 from pharmaflow.operators.reconcile import reconcile_tables
 from pharmaflow.operators.sampling import sample_exact
 from pharmaflow.session import output_dir
+from pharmaflow.sources.delimited import read_delimited, write_files
+from pharmaflow.sources.schemas import CONTACT_INFO, MEASUREMENTS
 from pharmaflow.sources.tables import read_table
+from pharmaflow.sources.workbooks import check_sheets, read_sheet
 
 FIRST_SNAPSHOT = dt.date(2021, 3, 1)
 LATEST_SNAPSHOT = dt.date(2021, 6, 1)
 COHORT_NAMES = ["Criteria_1", "Criteria_2", "Criteria_3", "Criteria_4"]
 COHORT_COLUMNS = ["cohort", "person_id", "phone_no", "address"]
+# Sheets of the delivered workbooks: header and column of each value.
+WORKBOOK_SHEETS = {
+    "HeightWeight": {"ID": MEASUREMENTS["person_id"], "Age": MEASUREMENTS["age"],
+                     "Height (cm)": MEASUREMENTS["height_cm"], "Weight (kg)": MEASUREMENTS["weight_kg"]},
+    "Contact Info": {"ID": CONTACT_INFO["person_id"], "PhoneNo": CONTACT_INFO["phone_no"], "Address": CONTACT_INFO["address"]},
+}
+WORKBOOK_COLUMNS = ["sheet", "snapshot", "person_id", "age", "height_cm", "weight_kg", "phone_no", "address"]
 
 
 def body_measures(measurements: DataFrame, snapshot: dt.date | Column | None = None) -> DataFrame:
@@ -76,18 +86,14 @@ def cohorts_for_snapshot(spark: SparkSession, base_dir: str, snapshot) -> DataFr
     return risk_cohorts(measures, contacts)
 
 
-def write_cohorts(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def write_cohorts(df: DataFrame, path: str) -> DataFrame:
     """Replace the cohort output at ``path`` in full, one partition folder per cohort; return it read back.
 
-    ``fmt`` is ``parquet`` or ``csv`` (comma-delimited with a header, for hand-off); either way
-    the overwrite removes every cohort folder of an earlier run first.
+    The overwrite removes every cohort folder of an earlier run first. See ``write_cohort_files`` for
+    text files to hand over.
     """
     schema = "person_id bigint, phone_no string, address string, cohort string"
     spark = df.sparkSession
-    if fmt == "csv":
-        opts = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cohort").options(**opts).csv(path)
-        return spark.read.schema(schema).options(**opts).csv(path).select(*COHORT_COLUMNS)
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("cohort").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*COHORT_COLUMNS)
 
@@ -109,6 +115,24 @@ def bmi_cohort_refresh(spark: SparkSession, base_dir: str, out_path: str | None
     return write_cohorts(result, out_path or output_dir(spark, "bmi_cohort_refresh"))
 
 
+def write_cohort_files(lists: DataFrame, folder: str) -> DataFrame:
+    """Write one comma-delimited file per cohort, ``Criteria_1.csv`` and so on, and return them read back.
+
+    Each file holds its cohort whole, by increasing person_id, under a header; a cohort without
+    people gets the header alone. Files of an earlier run are replaced once all are complete.
+    """
+    columns = [c for c in COHORT_COLUMNS if c != "cohort"]
+    write_files({f"{name}.csv": lists.where(F.col("cohort") == name).select(*columns) for name in COHORT_NAMES},
+                folder, "person_id")
+    back = read_delimited(lists.sparkSession, folder, lists.select(*columns).schema)
+    return back.select(F.col("_metadata.file_name").alias("file_name"), *columns)
+
+
+def bmi_cohort_extract_files(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """The latest extract's cohort lists as one file per cohort, ready for hand-off."""
+    return write_cohort_files(bmi_cohort_refresh(spark, base_dir), out_path or output_dir(spark, "bmi_cohort_files"))
+
+
 def bmi_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """BMI for every person in every extract."""
     return body_measures(read_table(spark, base_dir, "measurements"))
@@ -202,3 +226,24 @@ def sample_contacts(spark: SparkSession, base_dir: str, n: int = 100, seed: int
     population = (read_table(spark, base_dir, "contact_info").where(F.col("snapshot") == LATEST_SNAPSHOT)
                   .distinct())
     return sample_exact(population, n, seed)
+
+
+def load_workbooks(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
+    """Load the body-measure and contact sheets of every workbook under ``path`` into one typed table.
+
+    Each workbook holds one extract, or a part of one, and has the extract's date (yyyy-mm-dd) in its
+    file name. Fails when a workbook lacks a date, a sheet or a header. The table is written
+    partitioned by sheet and snapshot; columns that a sheet lacks are NULL.
+    """
+    check_sheets(spark, path, {sheet: list(columns) for sheet, columns in WORKBOOK_SHEETS.items()})
+    date = F.regexp_extract("workbook", r"\d{4}-\d{2}-\d{2}", 0).try_cast("date")
+    rows = None
+    for sheet, columns in WORKBOOK_SHEETS.items():
+        part = read_sheet(spark, path, sheet, columns).withColumns({
+            "sheet": F.lit(sheet), "snapshot": F.coalesce(date, F.raise_error(F.concat(F.lit("no date in the name of "), "workbook")))})
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    target = out_path or output_dir(spark, "body_measure_workbooks")
+    rows = rows.select(*WORKBOOK_COLUMNS)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("sheet", "snapshot")
+     .parquet(target))
+    return spark.read.schema(rows.schema).parquet(target).select(*WORKBOOK_COLUMNS)

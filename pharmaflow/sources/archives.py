@@ -1,10 +1,10 @@
 """Quarterly zip archives decoded into text lines on the executors.
 
-``binaryFile`` gives one row per archive with its bytes; ``mapInPandas`` opens each archive in a
-Python worker, lists its members and streams the lines of the chosen members back in bounded
-Arrow batches. Zips are not splittable, so parallelism is one task per archive; each archive
-must fit in a task's memory (the binary file source holds a file whole, up to 2 GB). Land the
-lines to Parquet once and run the analytic jobs on that table.
+``binaryFile`` gives one row per archive with its compressed bytes; ``mapInPandas`` opens each
+archive in a Python worker, lists its members, and unpacks the chosen ones piece by piece into
+Arrow batches of bounded size, so a member may be much larger than a worker's memory. Zips are
+not splittable, so parallelism is one task per archive, and the binary file source takes archives
+of up to 2 GB. Land the lines to Parquet once and run the analytic jobs on that table.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 LINES_SCHEMA = "archive string, member string, line_no bigint, line string"
 MEMBERS_SCHEMA = "archive string, member string, size bigint"
 BATCH_LINES = 50_000
+BATCH_CHARS = 8_000_000
 
 
 def _archives(spark: SparkSession, path: str) -> DataFrame:
@@ -47,10 +48,14 @@ def archive_lines(spark: SparkSession, path: str, member_contains: tuple[str, ..
     Only members whose lower-cased name contains every string of ``member_contains`` are
     decoded (empty: all members), so the member choice happens inside the decoder instead of
     after it. Line ends are split on newline only; a carriage return before it is kept, as in
-    the file. Output rows stream out in batches of ``BATCH_LINES``.
+    the file. Output rows stream out in batches of at most ``BATCH_LINES``.
     """
     wanted = tuple(s.lower() for s in member_contains)
 
+    def batch(archive: str, member: str, last: int, texts: list[str]) -> pd.DataFrame:
+        return pd.DataFrame({"archive": archive, "member": member,
+                             "line_no": range(last - len(texts) + 1, last + 1), "line": texts})
+
     def lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             for p, content in zip(b["path"], b["content"]):
@@ -59,14 +64,16 @@ def archive_lines(spark: SparkSession, path: str, member_contains: tuple[str, ..
                     for info in z.infolist():
                         if info.is_dir() or not all(w in info.filename.lower() for w in wanted):
                             continue
-                        text = z.read(info).decode(encoding, errors="replace")
-                        parts = text.split("\n")
-                        if parts and parts[-1] == "":
-                            parts.pop()
-                        for start in range(0, len(parts), BATCH_LINES):
-                            chunk = parts[start:start + BATCH_LINES]
-                            yield pd.DataFrame({"archive": name, "member": info.filename,
-                                                "line_no": range(start + 1, start + 1 + len(chunk)), "line": chunk})
+                        texts, chars, no = [], 0, 0
+                        with io.TextIOWrapper(z.open(info), encoding, errors="replace", newline="\n") as unpacked:
+                            for no, line in enumerate(unpacked, start=1):
+                                texts.append(line.removesuffix("\n"))
+                                chars += len(line)
+                                if len(texts) == BATCH_LINES or chars > BATCH_CHARS:
+                                    yield batch(name, info.filename, no, texts)
+                                    texts, chars = [], 0
+                        if texts:
+                            yield batch(name, info.filename, no, texts)
 
     return _archives(spark, path).mapInPandas(lines, LINES_SCHEMA)
 

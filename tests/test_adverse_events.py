@@ -82,3 +82,38 @@ def test_latest_case_version_kept(spark, tmp_path):
     got = sorted((r.caseid, r.primaryid) for r in jobs.ingredient_latest_cases(spark, str(folder)).collect())
     # Case 1 keeps its follow-up; case 2's latest report has no matching ingredient, so it drops out.
     assert got == [(1, 12)]
+
+
+def test_members_may_order_their_columns_differently(spark):
+    # Made-up lines. The second member has its columns in another order and one line too short.
+    lines = spark.createDataFrame(
+        [("a.zip", "DRUG20Q1.txt", 1, "primaryid$caseid$prod_ai"), ("a.zip", "DRUG20Q1.txt", 2, "11$1$A\\B\r"),
+         ("b.zip", "drug20q2.txt", 1, "prod_ai$x$caseid$primaryid\r"), ("b.zip", "drug20q2.txt", 2, "É$$2$"),
+         ("b.zip", "drug20q2.txt", 3, "C$2$2"), ("b.zip", "drug20q2.txt", 4, "\r"), ("b.zip", "DEMO20Q2.txt", 1, "x")],
+        AE_ARCHIVE_LINES)
+    columns = ["primaryid", "caseid", "prod_ai"]
+    named = jobs.named_lines(lines, "drug", columns)
+    assert sorted(map(tuple, jobs.named_rows(named, columns).collect()), key=str) == [
+        (11, 1, "A\\B", "2020Q1", "a.zip", 2), (None, 2, "É", "2020Q2", "b.zip", 2)]
+    assert {r.line_no: r.reason for r in named.where("reason IS NOT NULL").collect()} == {3: "malformed", 4: "blank"}
+    with pytest.raises(jobs.ArchiveError):
+        jobs.named_lines(lines, "drug", ["primaryid", "pt"])
+
+
+def test_signals_count_cases_by_their_latest_report(spark):
+    drugs = spark.createDataFrame(
+        [(10, 1, "PHENYTOIN"), (11, 1, "ASPIRIN"),  # the follow-up no longer names the ingredient
+         (20, 2, "aspirin"), (21, 2, None), (21, 2, "Phenytoin Sodium\\X"), (30, 3, "phenytoin"), (40, 4, "ASPIRIN"),
+         (50, 5, "phenytoin"), (None, 6, "phenytoin"), (60, None, "phenytoin")], "primaryid long, caseid long, prod_ai string")
+    reactions = spark.createDataFrame(
+        [(10, 1, "Rash"), (11, 1, " nausea "), (21, 2, "Rash"), (21, 2, "RASH"), (30, 3, "Nausea"), (40, 4, "Fall"),
+         (40, 4, "nausea"), (50, 5, None), (99, 9, "Rash")], "primaryid long, caseid long, pt string")
+    rows = {r.reaction: tuple(r)[1:] for r in jobs.disproportionality(drugs, reactions).collect()}
+    assert rows == {"RASH": (1, 0, 1, 2, None, None), "NAUSEA": (1, 2, 1, 0, 0.5, 0.0), "FALL": (0, 1, 2, 1, 0.0, 0.0)}
+
+
+def test_extract_keeps_line_breaks(spark, tmp_path):
+    values = ["a\rb", "a\nb", "\r\n", 'say "x"', "", None, " , ", "\\"]
+    df = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "k int, v string")
+    back = jobs.write_extract(df, str(tmp_path / "x")).orderBy("k").collect()
+    assert [r.v for r in back] == values

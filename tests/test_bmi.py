@@ -13,7 +13,7 @@ from pharmaflow.plans._sql import load_sql
 from tests.conftest import assert_matches_sql
 
 SQL_JOBS = ["bmi_values", "bmi_risk_cohorts", "bmi_cohort_refresh", "bmi_cohort_check", "contact_gaps",
-            "measurement_checks", "snapshot_changes", "bmi_histogram", "bmi_age_band_stats"]
+            "measurement_checks", "snapshot_changes", "bmi_histogram", "bmi_age_band_stats", "bmi_cohort_extract_files"]
 
 
 @pytest.mark.parametrize("name", SQL_JOBS)
@@ -65,5 +65,36 @@ def test_sample_is_seeded_and_partition_independent(spark, sf01):
 
 def test_cohorts_as_delimited_files(spark, sf001, tmp_path):
     cohorts = jobs.cohorts_for_snapshot(spark, sf001, jobs.FIRST_SNAPSHOT)
-    back = jobs.write_cohorts(cohorts, str(tmp_path / "csv"), fmt="csv")
+    back = jobs.write_cohort_files(cohorts, str(tmp_path / "csv"))
+    back = back.withColumn("cohort", F.replace("file_name", F.lit(".csv"), F.lit(""))).select(*cohorts.columns)
     assert cohorts.exceptAll(back).isEmpty() and back.exceptAll(cohorts).isEmpty()
+
+
+def _visible(folder):
+    return sorted(p.name for p in folder.iterdir() if not p.name.startswith("."))
+
+
+def test_cohort_files_hold_any_text_in_order(spark, tmp_path):
+    # Made-up contact texts.
+    texts = [None, "", " ", " a  b ", 'say "hi", then', "\\", "a\rb", "a\nb", "\r\n", "É", '""', "\t", "NULL"]
+    rows = [("Criteria_2", 900 - k, v, v) for k, v in enumerate(texts)] + [("Criteria_1", 5, "x", None)] * 2
+    lists = spark.createDataFrame(rows, "cohort string, person_id long, phone_no string, address string").repartition(4)
+    back = jobs.write_cohort_files(lists, str(tmp_path / "out")).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(((f"{c}.csv", *r) for c, *r in rows), key=str)
+    assert _visible(tmp_path / "out") == [f"Criteria_{k}.csv" for k in range(1, 5)]
+    assert (tmp_path / "out" / "Criteria_1.csv").read_text() == 'person_id,phone_no,address\n5,"x",\n5,"x",\n'
+    assert (tmp_path / "out" / "Criteria_4.csv").read_text() == "person_id,phone_no,address\n"
+    assert [r.person_id for r in back if r.file_name == "Criteria_2.csv"] == sorted(900 - k for k in range(len(texts)))
+
+    again = jobs.write_cohort_files(lists.where("cohort = 'Criteria_1'"), str(tmp_path / "out")).collect()
+    assert [tuple(r) for r in again] == [("Criteria_1.csv", 5, "x", None)] * 2
+    assert _visible(tmp_path / "out") == [f"Criteria_{k}.csv" for k in range(1, 5)]
+
+
+def test_a_failed_run_leaves_the_earlier_files(spark, tmp_path):
+    lists = spark.createDataFrame([("Criteria_1", 5, "x", "y")], "cohort string, person_id long, phone_no string, address string")
+    jobs.write_cohort_files(lists, str(tmp_path / "out"))
+    broken = lists.withColumn("address", F.when(F.col("cohort") == "Criteria_1", F.raise_error(F.lit("lost"))))
+    with pytest.raises(Exception, match="lost"):
+        jobs.write_cohort_files(broken, str(tmp_path / "out"))
+    assert (tmp_path / "out" / "Criteria_1.csv").read_text() == 'person_id,phone_no,address\n5,"x","y"\n'

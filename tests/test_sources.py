@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import zipfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,14 +104,50 @@ def test_workbook_sheets(spark, tmp_path):
     _xlsx(folder / "extract.xlsx", {
         "HeightWeight": [["ID", "Age", "Height (cm)", "Weight (kg)"], [101, 61, 200.0, 140.0], [102, None, 180.5, 80.25]],
         "Contact Info": [["ID", "PhoneNo", "Address"], [101, "555-0100", "1 Elm St"]]})
-    rows = workbooks.workbook_rows(spark, str(folder))
-    schema = T.StructType([T.StructField("person_id", T.LongType()), T.StructField("age", T.IntegerType()),
-                           T.StructField("height_cm", T.DoubleType()), T.StructField("weight_kg", T.DoubleType())])
-    hw = sorted(map(tuple, workbooks.sheet_table(rows, "HeightWeight", schema).collect()))
-    assert hw == [("extract.xlsx", 101, 61, 200.0, 140.0), ("extract.xlsx", 102, None, 180.5, 80.25)]
-    cschema = T.StructType([T.StructField("person_id", T.LongType()), T.StructField("phone_no", T.StringType()),
-                            T.StructField("address", T.StringType())])
-    assert workbooks.sheet_table(rows, "Contact Info", cschema).collect()[0].address == "1 Elm St"
+    columns = {"weight (KG)": T.StructField("weight_kg", T.DoubleType()), "Id ": T.StructField("person_id", T.LongType()),
+               "Age": T.StructField("age", T.IntegerType())}
+    found = workbooks.read_sheet(spark, str(folder), "HeightWeight", columns).collect()
+    assert sorted(map(tuple, found)) == [("extract.xlsx", 2, 140.0, 101, 61), ("extract.xlsx", 3, 80.25, 102, None)]
+    contacts = workbooks.read_sheet(spark, str(folder), "Contact Info", {"Address": T.StructField("address", T.StringType())})
+    assert contacts.collect()[0].address == "1 Elm St"
+    workbooks.check_sheets(spark, str(folder), {"HeightWeight": ["ID", "age"], "Contact Info": ["phoneno"]})
+    with pytest.raises(workbooks.WorkbookError, match="height"):
+        workbooks.check_sheets(spark, str(folder), {"Contact Info": ["ID", "Height"]})
+    with pytest.raises(workbooks.WorkbookError, match="extract.xlsx: id"):
+        workbooks.check_sheets(spark, str(folder), {"Notes": ["ID"]})
+
+
+def test_workbook_cells_of_every_kind(spark, tmp_path):
+    # Rows and cells without references, formatted text, a formula's text, dates as days and as text, an error value.
+    _xlsx(tmp_path / "w.xlsx", {"S": [["Day", "Text", "N"]]})
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rows = """<row><c t="inlineStr"><is><t>Day</t></is></c><c t="inlineStr"><is><t>Text</t></is></c><c t="inlineStr"><is><t>N</t></is></c></row>
+        <row><c><v>44256</v></c><c t="inlineStr"><is><r><t>a </t></r><r><t>b</t></r><rPh><t>x</t></rPh></is></c><c><v>1.0E3</v></c></row>
+        <row r="7"><c r="B7" t="str"><v>_x000D_</v></c><c><v>2.5</v></c></row>
+        <row><c t="d"><v>2021-03-02</v></c><c t="inlineStr"><is><t></t></is></c><c t="e"><v>#N/A</v></c></row>"""
+    with zipfile.ZipFile(tmp_path / "w.xlsx") as old, zipfile.ZipFile(tmp_path / "x.xlsx", "w") as new:
+        for name in old.namelist():
+            sheet = f'<worksheet xmlns="{main}"><sheetData>{rows}</sheetData></worksheet>'
+            new.writestr(name, sheet if "sheet1" in name else old.read(name))
+    columns = {"Day": T.StructField("day", T.DateType()), "Text": T.StructField("text", T.StringType()),
+               "N": T.StructField("n", T.IntegerType())}
+    found = workbooks.read_sheet(spark, str(tmp_path / "x.xlsx"), "S", columns).orderBy("row_no").collect()
+    assert [tuple(r)[1:] for r in found] == [(2, dt.date(2021, 3, 1), "a b", 1000), (7, None, "\r", None), (8, dt.date(2021, 3, 2), "", None)]
+
+
+def test_text_with_crlf_line_ends(spark, tmp_path):
+    (tmp_path / "w.csv").write_bytes(b'n,a\r\n1,"x, y"\r\n2,\r\n')
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("a", T.StringType())])
+    back = delimited.read_delimited(spark, str(tmp_path / "w.csv"), schema, line_breaks=False)
+    assert sorted(map(tuple, back.collect())) == [(1, "x, y"), (2, None)]
+
+
+def test_headerless_text_keeps_any_value(spark, tmp_path):
+    rows = [(1, "a\r\nb", None), (2, "", " x "), (3, '"', "\\"), (None, None, "é,$")]
+    df = spark.createDataFrame(rows, "n int, a string, b string")
+    delimited.write_delimited(df, str(tmp_path / "t"), sep="$", header=False)
+    back = delimited.read_delimited(spark, str(tmp_path / "t"), df.schema, sep="$", header=False)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
 
 
 def test_landed_archives_feed_the_jobs(spark, sf001, tmp_path):
