@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pharmaflow.operators.joins import broadcast_if_small, join_null_safe
+from pharmaflow.operators.prefix import running_sum
+from pharmaflow.session import ensure_checkpoint_dir
+
 
 def equal_width_histogram(values: DataFrame, col: str, bins: int = 10) -> DataFrame:
     """Equal-width histogram of the non-NULL values of ``col``.
@@ -17,8 +21,7 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 10) -> DataFr
     reduced to counts per distinct value, so each later pass reads the smaller table.
     """
     spark = values.sparkSession
-    counts = (values.where(F.col(col).isNotNull())
-              .groupBy(F.col(col).cast("double").alias("x")).agg(F.count("*").alias("c")))
+    counts = count_values(values, [], col)
     # Two numbers come back to the driver; binning then runs on the per-value counts.
     stats = counts.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
     if stats is None or stats["lo"] is None:
@@ -40,94 +43,100 @@ def equal_width_histogram(values: DataFrame, col: str, bins: int = 10) -> DataFr
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
-def scott_bandwidth(sd: "F.Column", n: "F.Column") -> "F.Column":
-    """Scott's rule ``sd * n^(-1/5)``."""
-    return sd * F.pow(n.cast("double"), F.lit(-0.2))
+def count_values(values: DataFrame, keys: list[str], col: str) -> DataFrame:
+    """``keys, x, c``: how often each non-NULL value of ``col`` occurs, as a stored table.
+
+    Whatever is computed from it in several passes reads ``values`` only once.
+    """
+    ensure_checkpoint_dir(values.sparkSession)
+    return (values.where(F.col(col).isNotNull()).groupBy(*keys, F.col(col).cast("double").alias("x"))
+            .agg(F.count("*").alias("c")).checkpoint())
+
+
+def _join_groups(counts: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the columns of ``groups``, which has one row per value of ``keys``."""
+    return join_null_safe(counts, broadcast_if_small(groups), keys)
+
+
+def counted_moments(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, n, mean, sd, lo, hi`` of counted values; the sample SD is NULL below two values."""
+    means = counts.groupBy(*keys).agg(F.sum("c").alias("n"), (F.sum(F.col("x") * F.col("c")) / F.sum("c")).alias("mean"),
+                                      F.min("x").alias("lo"), F.max("x").alias("hi"))
+    squares = F.sum(F.col("c") * F.pow(F.col("x") - F.col("mean"), 2))
+    return _join_groups(counts, means, keys).groupBy(*keys, "n", "mean", "lo", "hi").agg(
+        F.when(F.col("n") >= 2, F.sqrt(squares / (F.col("n") - 1))).alias("sd")).select(*keys, "n", "mean", "sd", "lo", "hi")
 
 
 def gaussian_kde(values: DataFrame, col: str, points: int = 200, by: list[str] | None = None,
-                 grid_from: float | None = None, bin_width: float | None = None) -> DataFrame:
+                 grid_from: float | None = None, bin_width: float | None = None,
+                 bandwidth: float | None = None) -> DataFrame:
     """Gaussian kernel density of ``col`` on an even grid, optionally per group.
 
-    Bandwidth is Scott's rule on the sample SD. The grid has ``points`` points from the minimum
-    (or ``grid_from``) to the maximum, both included. Groups with fewer than two values or zero
-    SD give no rows, as does a grid that starts above the maximum. Values are reduced to counts
-    per distinct value; each distinct value emits its contribution to every grid point inside
-    its partition and partial aggregation folds them, so only ``groups x points`` rows shuffle.
-    The work is distinct values x points; for continuous data with very many distinct values,
-    ``bin_width`` snaps each value to the nearest multiple before counting (an approximation
-    whose error is small when the width is well under the bandwidth). The bandwidth, range and
-    count always come from the unsnapped values.
+    ``bandwidth`` is the kernel's SD; by default Scott's rule gives each group ``sd * n^(-1/5)``.
+    The grid has ``points`` points from the minimum (or ``grid_from``) to the maximum, both
+    included. Groups with fewer than two values or zero SD give no rows, as does a grid that starts
+    above the maximum. Values are reduced to counts per distinct value; each distinct value emits
+    its contribution to every grid point inside its partition and partial aggregation folds them,
+    so only ``groups x points`` rows shuffle. The work is distinct values x points; for continuous
+    data with very many distinct values, ``bin_width`` moves each value to the nearest multiple
+    before (an approximation whose error is small when the width is well under the bandwidth). The
+    default bandwidth, the range and the count always come from the values themselves.
     """
-    keys = list(by or [])
-    present = values.where(F.col(col).isNotNull())
-    x = F.col(col).cast("double")
+    keys = ["_group", *(by or [])]
+    distinct = count_values(values.withColumn("_group", F.lit(0)), keys, col)
+    lo = F.lit(float(grid_from)) if grid_from is not None else F.col("lo")
+    width = F.lit(float(bandwidth)) if bandwidth else F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    stats = (counted_moments(distinct, keys).where((F.col("n") >= 2) & (F.col("sd") > 0) & (lo <= F.col("hi")))
+             .select(*keys, "n", "hi", width.alias("h"), lo.alias("g0")))
     if bin_width:
-        x = F.rint(x / F.lit(float(bin_width))) * F.lit(float(bin_width))
-    distinct = present.groupBy(*keys, x.alias("xi")).agg(F.count("*").alias("c"))
-    raw = F.col(col).cast("double")
-    stat_cols = [F.count("*").alias("n"), F.stddev_samp(raw).alias("s"), F.min(raw).alias("lo"), F.max(raw).alias("hi")]
-    if keys:
-        stats = present.groupBy(*keys).agg(*stat_cols)
-        lo = F.lit(float(grid_from)) if grid_from is not None else F.col("lo")
-        stats = (stats.where((F.col("n") >= 2) & (F.col("s") > 0) & (lo <= F.col("hi")))
-                 .select(*keys, "n", "hi", scott_bandwidth(F.col("s"), F.col("n")).alias("h"), lo.alias("g0")))
-        # One row per group: a size set by the grouping, not by the data volume.
-        joined = distinct.join(F.broadcast(stats), keys, "inner")
-    else:
-        # Four numbers come back to the driver and enter the plan as literals.
-        row = present.agg(*stat_cols).first()
-        n, sd, vmin, vmax = row["n"], row["s"], row["lo"], row["hi"]
-        g0 = float(grid_from) if grid_from is not None else vmin
-        if not n or n < 2 or sd is None or sd <= 0 or g0 > vmax:
-            return values.sparkSession.createDataFrame([], "point_no int, x double, density double")
-        h = sd * n ** -0.2
-        joined = distinct.select("xi", "c", F.lit(n).alias("n"), F.lit(float(vmax)).alias("hi"),
-                                 F.lit(float(h)).alias("h"), F.lit(float(g0)).alias("g0"))
-    step = (F.col("hi") - F.col("g0")) / F.lit(float(points - 1))
+        snapped = F.rint(F.col("x") / F.lit(float(bin_width))) * F.lit(float(bin_width))
+        distinct = distinct.groupBy(*keys, snapped.alias("x")).agg(F.sum("c").alias("c"))
+    joined = _join_groups(distinct, stats, keys).where(F.col("h").isNotNull()).withColumnRenamed("x", "xi")
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi))
-    contrib = joined.select(
-        *keys, F.posexplode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i", "_k"), "xi", "c", "h", "g0", "hi",
-        step.alias("step"), norm.alias("norm"))
-    contrib = contrib.select(
-        *keys, (F.col("i") + 1).alias("point_no"),
-        F.when(F.col("i") == points - 1, F.col("hi")).otherwise(F.col("g0") + F.col("i") * F.col("step")).alias("x"),
-        "xi", "c", "h", "norm")
-    dens = contrib.withColumn(
-        "term", F.col("c") * F.exp(-F.pow(F.col("x") - F.col("xi"), 2) / (F.lit(2.0) * F.pow(F.col("h"), 2))))
-    return (dens.groupBy(*keys, "point_no", "x").agg((F.sum("term") / F.first("norm")).alias("density"))
-            .select(*keys, F.col("point_no").cast("int").alias("point_no"), "x", "density"))
-
-
-def box_stats(long_values: DataFrame, keys: list[str], value: str = "value", approx: bool = False,
-              accuracy: int = 10000) -> DataFrame:
-    """Box-plot statistics of ``value`` per ``keys``, NULLs dropped.
-
-    Quartiles interpolate linearly between order statistics (position ``1 + (n-1)p``), which is
-    Spark's exact ``percentile``; it keeps one count per distinct value of each group. Pass
-    ``approx=True`` for ``percentile_approx`` on high-cardinality data. Whiskers are the extreme
-    values within 1.5 IQR of the quartiles; outliers are the values beyond them.
+    step = (F.col("hi") - F.col("g0")) / F.lit(float(points - 1))
+    at = joined.select(*keys, F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"), "xi", "c", "h", "g0", "hi",
+                       step.alias("step"), norm.alias("norm"))
+    at = at.withColumn("x", F.when(F.col("i") == points - 1, F.col("hi")).otherwise(F.col("g0") + F.col("i") * F.col("step")))
+    term = F.col("c") * F.exp(-F.pow(F.col("x") - F.col("xi"), 2) / (F.lit(2.0) * F.pow(F.col("h"), 2)))
+    return (at.groupBy(*keys, "i", "x", "norm").agg(F.sum(term).alias("total"))
+            .select(*(by or []), (F.col("i") + 1).cast("int").alias("point_no"), "x", (F.col("total") / F.col("norm")).alias("density")))
+
+
+def counted_box_stats(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Moments and box-plot statistics of counted values: ``keys, n, mean, sd, q1, median, q3, whisker_low, whisker_high, n_outliers``.
+
+    Quartiles interpolate linearly between the values at positions around ``(n - 1) * p``. Those
+    are found by running counts over the distinct values, cut into ranges, so no task sorts a whole
+    group. Whiskers are the extreme values within 1.5 IQR of the quartiles; outliers lie beyond them.
     """
-    v = long_values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("v"))
-    if approx:
-        qs = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy)
-    else:
-        qs = F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    quart = (v.groupBy(*keys).agg(F.count("*").alias("n"), qs.alias("q"))
-             .select(*keys, "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-             .withColumn("iqr", F.col("q3") - F.col("q1")))
-    fences = quart.select(*keys, (F.col("q1") - 1.5 * F.col("iqr")).alias("lo_f"),
-                          (F.col("q3") + 1.5 * F.col("iqr")).alias("hi_f"))
-    # One row per group, so the broadcast side is bounded by the number of strata.
-    w = (v.join(F.broadcast(fences), keys, "inner").groupBy(*keys)
-         .agg(F.min(F.when(F.col("v") >= F.col("lo_f"), F.col("v"))).alias("whisker_low"),
-              F.max(F.when(F.col("v") <= F.col("hi_f"), F.col("v"))).alias("whisker_high")))
-    return (v.join(F.broadcast(w), keys, "inner").groupBy(*keys)
-            .agg(F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high")))
-                 .alias("n_outliers"))
-            .join(quart, keys).join(w, keys)
-            .select(*keys, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "iqr", "whisker_low",
-                    "whisker_high", F.col("n_outliers").cast("bigint").alias("n_outliers")))
+    upto = running_sum(counts, "x", ["c"], partition_by=keys, suffix="_upto")
+    n = F.col("_group_total_c")
+
+    def value_at(place: F.Column) -> F.Column:
+        return F.min(F.when(F.col("c_upto") > place, F.col("x")))
+
+    names = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    ends = [e for q, p in names.items() for e in (value_at(F.floor((n - 1) * p)).alias(f"{q}_low"),
+                                                  value_at(F.ceil((n - 1) * p)).alias(f"{q}_high"))]
+    found = upto.groupBy(*keys, n.alias("total")).agg(*ends)
+    place = {q: (F.col("total") - 1) * p for q, p in names.items()}
+    quartiles = found.select(*keys, *[
+        F.when(F.floor(at) == F.ceil(at), F.col(f"{q}_low")).otherwise(
+            (F.ceil(at) - at) * F.col(f"{q}_low") + (at - F.floor(at)) * F.col(f"{q}_high")).alias(q) for q, at in place.items()])
+    groups = join_null_safe(counted_moments(counts, keys), quartiles, keys).drop("lo", "hi")
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col("x").between(F.col("q1") - reach, F.col("q3") + reach)
+    summary = [*keys, *[c for c in groups.columns if c not in keys]]
+    return _join_groups(counts, groups, keys).groupBy(*summary).agg(
+        F.min(F.when(inside, F.col("x"))).alias("whisker_low"), F.max(F.when(inside, F.col("x"))).alias("whisker_high"),
+        F.sum(F.when(inside, 0).otherwise(F.col("c"))).alias("n_outliers"))
+
+
+def box_stats(long_values: DataFrame, keys: list[str], value: str = "value") -> DataFrame:
+    """Box-plot statistics of ``value`` per ``keys``, NULLs dropped; see ``counted_box_stats``."""
+    return counted_box_stats(count_values(long_values, keys, value), keys).select(
+        *keys, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"),
+        "whisker_low", "whisker_high", F.col("n_outliers").cast("bigint").alias("n_outliers"))
 
 
 def melt(df: DataFrame, ids: list[str], variables: list[str], value: str = "value") -> DataFrame:

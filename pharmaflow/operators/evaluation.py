@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pharmaflow.operators.prefix import running_sum
+from pharmaflow.session import ensure_checkpoint_dir
 
 
 def score_counts(df: DataFrame, score: str, label: str, by: list[str] | None = None) -> DataFrame:
-    """Positives and negatives per distinct score (and group): the only input AUC and ROC need."""
+    """Positives and negatives per distinct score (and group), stored: the only input AUC and ROC need."""
     keys = list(by or [])
+    ensure_checkpoint_dir(df.sparkSession)
     return (df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
             .groupBy(*keys, F.col(score).cast("double").alias("score"))
-            .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
+            .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
+            .checkpoint())
 
 
 def concordance_auc(df: DataFrame, score: str, label: str) -> DataFrame:

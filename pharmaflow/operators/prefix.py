@@ -11,17 +11,10 @@ per group are scanned in a small window, and the offsets are added back inside e
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Left join on ``keys`` where NULL matches NULL, keeping one copy of each key column."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
-    cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
-    return left.join(r, cond, "left").drop(*[f"_r_{k}" for k in keys])
+from pharmaflow.operators.joins import join_null_safe
 
 
 def _bucketed(df: DataFrame, order_col: str, buckets: int) -> DataFrame:
@@ -60,7 +53,7 @@ def running_sum(df: DataFrame, order_col: str, value_cols: list[str], buckets: i
                             *[F.sum(f"_tot_{v}").over(whole).alias(f"_group_total_{v}") for v in value_cols])
     within = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     frame = within.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    out = _join_null_safe(b, offsets, [*keys, "_bucket"])
+    out = join_null_safe(b, offsets, [*keys, "_bucket"])
     for v in value_cols:
         out = out.withColumn(f"{v}{suffix}", F.col(f"_off_{v}") + F.coalesce(F.sum(v).over(frame), F.lit(0)))
     return out.drop("_bucket", *[f"_off_{v}" for v in value_cols])

@@ -9,13 +9,14 @@ diagnostic instrument. SRB is a positive answer to PHQ item 9.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pharmaflow.operators.distributions import box_stats, gaussian_kde, melt, moments
+from pharmaflow.operators.distributions import box_stats, counted_box_stats, gaussian_kde, melt, moments
 from pharmaflow.operators.encoding import one_hot
 from pharmaflow.operators.evaluation import concordance_auc, roc_points
 from pharmaflow.functions.measures import round_half_away, unit_interval_hash
+from pharmaflow.session import ensure_checkpoint_dir
 from pharmaflow.sources.tables import read_table
 
 CLUSTERS = {"cluster_b": range(1, 6), "cluster_c": range(6, 8), "cluster_d": range(8, 15), "cluster_e": range(15, 21)}
@@ -75,10 +76,13 @@ def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.groupBy("ptsd_pos", "srb", "income_cat").agg(F.count("*").cast("bigint").alias("n"))
 
 
+def _number_text(x: F.Column) -> F.Column:
+    """A number as text, without decimals when it is whole."""
+    return F.when(x == F.floor(x), x.cast("bigint").cast("string")).otherwise(x.cast("string"))
+
+
 def _range_label(lo: F.Column, hi: F.Column) -> F.Column:
-    def txt(x):
-        return F.when(x == F.floor(x), x.cast("bigint").cast("string")).otherwise(x.cast("string"))
-    return F.when(lo.isNotNull(), F.concat(txt(lo), F.lit("-"), txt(hi)))
+    return F.when(lo.isNotNull(), F.concat(_number_text(lo), F.lit("-"), _number_text(hi)))
 
 
 def survey_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,6 +110,52 @@ def survey_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     return box_stats(melt(s, ["uid", "ptsd_pos"], PROFILE_VARIABLES), ["ptsd_pos", "variable"])
 
 
+CATEGORY_VARIABLES = ["alc_abuse", "income_cat", "ptsd_rx"]
+STRATA = [f"PTSD{p}/SRB{s}" for p in "+-" for s in "+-"]
+
+
+def describe_strata(scored: DataFrame) -> DataFrame:
+    """Baseline table: every covariate summarized within each outcome stratum that has respondents.
+
+    Continuous variables have one row per stratum, with moments and box-plot statistics; categorical
+    ones have one per stratum and level found anywhere. One pass over the respondents counts how
+    often each value occurs, and everything else is computed from those counts.
+    """
+    ensure_checkpoint_dir(scored.sparkSession)
+    nothing = F.lit(None)
+    answers = [F.struct(F.lit(v).alias("variable"), F.col(v).cast("double").alias("x"), nothing.cast("string").alias("level"))
+               for v in PROFILE_VARIABLES]
+    answers += [F.struct(F.lit(v).alias("variable"), nothing.cast("double").alias("x"), (
+        _number_text(F.col(v)) if v in NUMERIC_FEATURES else F.col(v)).alias("level")) for v in CATEGORY_VARIABLES]
+    counts = (scored.select("stratum", F.explode(F.array(*answers)).alias("a")).groupBy("stratum", "a.variable", "a.x", "a.level")
+              .agg(F.count("*").alias("c")).checkpoint())
+    keys = ["stratum", "variable"]
+
+    numbers = counts.where(F.col("variable").isin(*PROFILE_VARIABLES))
+    missing = numbers.groupBy(*keys).agg(F.sum(F.when(F.col("x").isNull(), F.col("c")).otherwise(0)).alias("n_missing"))
+    continuous = missing.join(counted_box_stats(numbers.where("x IS NOT NULL").select(*keys, "x", "c"), keys), keys, "left")
+
+    levels = counts.where(F.col("variable").isin(*CATEGORY_VARIABLES)).groupBy("variable", "level").agg(F.array(*[
+        F.struct(F.lit(s).alias("stratum"), F.sum(F.when(F.col("stratum") == s, F.col("c")).otherwise(0)).alias("n"))
+        for s in STRATA]).alias("strata"))
+    group = Window.partitionBy(*keys)
+    levels = (levels.select("variable", "level", F.explode("strata").alias("s")).select("variable", "level", "s.*")
+              .withColumns({"all": F.sum("n").over(group), "n_missing": F.sum(
+                  F.when(F.col("level").isNull(), F.col("n")).otherwise(0)).over(group)})
+              .where((F.col("all") > 0) & F.col("level").isNotNull())
+              .withColumn("percent", 100 * F.col("n") / F.nullif(F.col("all") - F.col("n_missing"), F.lit(0))))
+    both = continuous.unionByName(levels.drop("all"), allowMissingColumns=True)
+    n, outliers = F.coalesce("n", F.lit(0)).cast("bigint"), F.coalesce("n_outliers", F.lit(0)).cast("bigint")
+    return both.select(
+        *keys, "level", n.alias("n"), F.col("n_missing").cast("bigint"), "percent", "mean", "sd", "q1", "median", "q3",
+        "whisker_low", "whisker_high", F.when(F.col("variable").isin(*PROFILE_VARIABLES), outliers).alias("n_outliers"))
+
+
+def baseline_characteristics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cohort's covariates within each of the four outcome strata, as published studies report them."""
+    return describe_strata(scored_respondents(spark, base_dir))
+
+
 def anxiety_density_by_outcome(spark: SparkSession, base_dir: str, points: int = 200) -> DataFrame:
     """Kernel density of the baseline anxiety score within each PTSD outcome group."""
     s = scored_respondents(spark, base_dir)

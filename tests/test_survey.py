@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from pharmaflow.operators.evaluation import concordance_auc, roc_points
@@ -78,3 +80,27 @@ def test_density_prebinning_is_close(spark):
     peak = max(exact.values())
     assert all(abs(exact[k] - binned[k]) <= 1e-3 * peak for k in exact)
     assert sum(exact.values()) * (max(r.x for r in gaussian_kde(df, "x").collect()) - min(r.x for r in gaussian_kde(df, "x").collect())) / 199 == pytest.approx(1.0, abs=0.05)
+
+
+def test_baseline_table_by_hand(spark):
+    # Made-up respondents: one stratum without any age, one category level that only the other stratum has.
+    rows = [("PTSD+/SRB-", float(k), 12.0, 1.0, 5.0, "400%+ FPL", None, "sertraline") for k in (20, 21, 22, 23, 90)]
+    rows += [("PTSD-/SRB-", None, 12.5, None, 5.0, None, 3.0, "paroxetine"), ("PTSD-/SRB-", None, None, 0.5, None, None, 4.0, None)]
+    scored = spark.createDataFrame(rows, "stratum string, age double, months_since_dx double, alc_abuse double, "
+                                         "beck_anxiety double, income_cat string, social_support double, ptsd_rx string")
+    found = {(r.stratum[:5], r.variable, r.level): r for r in jobs.describe_strata(scored).collect()}
+    assert len(found) == 2 * 4 + 2 * (2 + 1 + 2)
+    age = found["PTSD+", "age", None]
+    assert tuple(age)[3:6] == (5, 0, None) and tuple(age)[8:] == (21.0, 22.0, 23.0, 20.0, 23.0, 1)
+    assert tuple(found["PTSD-", "age", None])[3:] == (0, 2) + (None,) * 8 + (0,)
+    assert found["PTSD-", "months_since_dx", None].sd is None and found["PTSD-", "months_since_dx", None].mean == 12.5
+    assert found["PTSD-", "alc_abuse", "0.5"].percent == 100.0 and found["PTSD-", "alc_abuse", "1"].n == 0
+    assert tuple(found["PTSD-", "income_cat", "400%+ FPL"])[3:6] == (0, 2, None)
+    assert tuple(found["PTSD-", "ptsd_rx", "paroxetine"])[3:6] == (1, 1, 100.0)
+
+
+def test_density_with_a_given_bandwidth(spark):
+    df = spark.createDataFrame([(0.0,), (4.0,)], "x double")
+    rows = gaussian_kde(df, "x", points=3, bandwidth=1.0).orderBy("point_no").collect()
+    peak = 1 / math.sqrt(2 * math.pi)
+    assert [r.density for r in rows] == pytest.approx([peak * (1 + math.exp(-8)) / 2, peak * math.exp(-2), peak * (1 + math.exp(-8)) / 2])
