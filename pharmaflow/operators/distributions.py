@@ -12,35 +12,28 @@ from pharmaflow.operators.prefix import running_sum
 from pharmaflow.session import ensure_checkpoint_dir
 
 
-def equal_width_histogram(values: DataFrame, col: str, bins: int = 10) -> DataFrame:
-    """Equal-width histogram of the non-NULL values of ``col``.
+def equal_width_histogram(values: DataFrame, col: str, bins: int = 10, by: list[str] | None = None) -> DataFrame:
+    """Equal-width histogram of the non-NULL values of ``col``, optionally per group.
 
     With min ``m``, max ``M`` and width ``w = (M - m) / bins``, bin ``i`` covers
-    ``[m + (i-1)w, m + iw)`` and the last bin also holds ``M``. Empty bins are kept; a constant
-    column gives one bin with ``lower = upper = m``; no values give no rows. Values are first
+    ``[m + (i-1)w, m + iw)`` and the last bin also holds ``M``. Empty bins are kept; equal values
+    only give one bin with ``lower = upper = m``; no values give no rows. Values are first
     reduced to counts per distinct value, so each later pass reads the smaller table.
     """
-    spark = values.sparkSession
-    counts = count_values(values, [], col)
-    # Two numbers come back to the driver; binning then runs on the per-value counts.
-    stats = counts.agg(F.min("x").alias("lo"), F.max("x").alias("hi")).first()
-    if stats is None or stats["lo"] is None:
-        return spark.createDataFrame([], "bin int, lower double, upper double, n bigint")
-    lo, hi = float(stats["lo"]), float(stats["hi"])
-    if lo == hi:
-        return counts.agg(F.lit(1).alias("bin"), F.lit(lo).alias("lower"), F.lit(hi).alias("upper"),
-                          F.sum("c").cast("bigint").alias("n"))
-    m, w = F.lit(lo), F.lit((hi - lo) / bins)
-    guess = F.floor((F.col("x") - m) / w).cast("int") + 1
+    keys = ["_group", *(by or [])]
+    counts = count_values(values.withColumn("_group", F.lit(0)), keys, col)
+    ranges = counts.groupBy(*keys).agg(F.min("x").alias("m"), F.max("x").alias("hi")).withColumn(
+        "w", (F.col("hi") - F.col("m")) / bins)
+    x, m, w = F.col("x"), F.col("m"), F.col("w")
+    guess = F.floor((x - m) / F.nullif(w, F.lit(0.0))).cast("int") + 1
     # Nudge the arithmetic guess so membership follows the bin edges exactly as defined.
-    fixed = (F.when(F.col("x") < m + (guess - 1) * w, guess - 1)
-             .when(F.col("x") >= m + guess * w, guess + 1).otherwise(guess))
-    per_bin = (counts.select(F.greatest(F.lit(1), F.least(F.lit(bins), fixed)).alias("bin"), "c")
-               .groupBy("bin").agg(F.sum("c").alias("n")))
-    skeleton = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return skeleton.join(per_bin, "bin", "left").select(
-        "bin", (m + (F.col("bin") - 1) * w).alias("lower"), (m + F.col("bin") * w).alias("upper"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    fixed = F.when(x < m + (guess - 1) * w, guess - 1).when(x >= m + guess * w, guess + 1).otherwise(guess)
+    place = F.when(w == 0, 1).otherwise(F.greatest(F.lit(1), F.least(F.lit(bins), fixed)))
+    per_bin = _join_groups(counts, ranges, keys).groupBy(*keys, place.alias("bin")).agg(F.sum("c").alias("n"))
+    every = ranges.select(*keys, "m", "w", F.explode(F.sequence(F.lit(1), F.when(w == 0, 1).otherwise(bins))).alias("bin"))
+    return join_null_safe(every, per_bin, [*keys, "bin"]).select(
+        *(by or []), "bin", (m + (F.col("bin") - 1) * w).alias("lower"), (m + F.col("bin") * w).alias("upper"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
 def count_values(values: DataFrame, keys: list[str], col: str) -> DataFrame:
@@ -69,10 +62,11 @@ def counted_moments(counts: DataFrame, keys: list[str]) -> DataFrame:
 
 def gaussian_kde(values: DataFrame, col: str, points: int = 200, by: list[str] | None = None,
                  grid_from: float | None = None, bin_width: float | None = None,
-                 bandwidth: float | None = None) -> DataFrame:
+                 bandwidth_factor: float | None = None) -> DataFrame:
     """Gaussian kernel density of ``col`` on an even grid, optionally per group.
 
-    ``bandwidth`` is the kernel's SD; by default Scott's rule gives each group ``sd * n^(-1/5)``.
+    The kernel's width is ``bandwidth_factor`` times the group's SD; by default the factor is
+    ``n^(-1/5)``, Scott's rule.
     The grid has ``points`` points from the minimum (or ``grid_from``) to the maximum, both
     included. Groups with fewer than two values or zero SD give no rows, as does a grid that starts
     above the maximum. Values are reduced to counts per distinct value; each distinct value emits
@@ -80,14 +74,14 @@ def gaussian_kde(values: DataFrame, col: str, points: int = 200, by: list[str] |
     so only ``groups x points`` rows shuffle. The work is distinct values x points; for continuous
     data with very many distinct values, ``bin_width`` moves each value to the nearest multiple
     before (an approximation whose error is small when the width is well under the bandwidth). The
-    default bandwidth, the range and the count always come from the values themselves.
+    SD, the range and the count always come from the values themselves.
     """
     keys = ["_group", *(by or [])]
     distinct = count_values(values.withColumn("_group", F.lit(0)), keys, col)
     lo = F.lit(float(grid_from)) if grid_from is not None else F.col("lo")
-    width = F.lit(float(bandwidth)) if bandwidth else F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    factor = F.lit(float(bandwidth_factor)) if bandwidth_factor else F.pow(F.col("n").cast("double"), F.lit(-0.2))
     stats = (counted_moments(distinct, keys).where((F.col("n") >= 2) & (F.col("sd") > 0) & (lo <= F.col("hi")))
-             .select(*keys, "n", "hi", width.alias("h"), lo.alias("g0")))
+             .select(*keys, "n", "hi", (F.col("sd") * factor).alias("h"), lo.alias("g0")))
     if bin_width:
         snapped = F.rint(F.col("x") / F.lit(float(bin_width))) * F.lit(float(bin_width))
         distinct = distinct.groupBy(*keys, snapped.alias("x")).agg(F.sum("c").alias("c"))

@@ -134,6 +134,31 @@ def mme_density_tail(spark: SparkSession, base_dir: str, points: int = 200) -> D
     return gaussian_kde(linked_patients(spark, base_dir), "total_mme", points, grid_from=AT_RISK_MME)
 
 
+def mme_by_population(link: DataFrame, bins: int = 10, points: int = 200,
+                      bandwidth_factor: float | None = None) -> DataFrame:
+    """Histogram and density of MME for each feed and each enrollment class, from linked patients.
+
+    A patient counts in its enrollment class with its total, and in each feed that lists it with
+    that feed's sum. Histogram rows hold the bin's limits and count; density rows the grid point and
+    the density there.
+    """
+    populations = F.array_compact(F.array(
+        F.struct(F.col("enrollment").alias("population"), F.col("total_mme").alias("mme")),
+        *[F.when(F.col(f"{feed}_mme").isNotNull(), F.struct(F.lit(f"{feed}_feed").alias("population"), F.col(f"{feed}_mme").alias("mme")))
+          for feed in ("va", "cms")]))
+    values = link.select(F.explode(populations).alias("p")).select("p.*")
+    bars = equal_width_histogram(values, "mme", bins, by=["population"]).select(
+        "population", F.lit("histogram").alias("kind"), F.col("bin").alias("point_no"), "lower", "upper", F.col("n").cast("double").alias("value"))
+    curve = gaussian_kde(values, "mme", points, by=["population"], bandwidth_factor=bandwidth_factor).select(
+        "population", F.lit("density").alias("kind"), "point_no", F.col("x").alias("lower"), F.col("x").alias("upper"), F.col("density").alias("value"))
+    return bars.unionByName(curve)
+
+
+def mme_distributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """MME distributions of the feeds and enrollment classes, for side-by-side comparison."""
+    return mme_by_population(linked_patients(spark, base_dir))
+
+
 def drug_spelling_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every distinct medication spelling per feed with its ingredient, to spot unmapped names."""
     out = None

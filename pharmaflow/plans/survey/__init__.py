@@ -175,9 +175,12 @@ def anxiety_roc(spark: SparkSession, base_dir: str) -> DataFrame:
     return roc_points(s, "beck_anxiety", "ptsd_pos")
 
 
-def features(df: DataFrame) -> DataFrame:
-    """uid, the five numeric covariates and one 0/1 column per income and medication level (15 features)."""
-    base = df.select("uid", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES], "income_cat", "ptsd_rx")
+def features(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """uid, the five numeric covariates and one 0/1 column per income and medication level (15 features).
+
+    Columns named in ``keep`` stay beside them.
+    """
+    base = df.select("uid", *keep, *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES], "income_cat", "ptsd_rx")
     return one_hot(base, {"income_cat": INCOME_LEVELS, "ptsd_rx": RX_LEVELS})
 
 
@@ -190,16 +193,23 @@ FEATURE_COLUMNS = NUMERIC_FEATURES + [f"income_cat_{x}" for x in sorted(INCOME_L
     [f"ptsd_rx_{x}" for x in sorted(RX_LEVELS)]
 
 
-def design(df: DataFrame) -> DataFrame:
+def design(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Intercept, numeric covariates and treatment-coded categories (first sorted level dropped).
 
-    Rows with any NULL covariate or category are left out, as a model matrix drops them.
+    Rows with any NULL covariate or category are left out, as a model matrix drops them. A category
+    that isn't in the data dictionary has no column to go to, so it ends the job with its name.
+    Columns named in ``keep`` stay after uid.
     """
-    base = df.select("uid", *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES], "income_cat", "ptsd_rx")
+    def listed(name: str, levels: list[str]) -> F.Column:
+        c = F.col(name)
+        unknown = F.raise_error(F.concat(F.lit(f"{name} has a level that is not listed: "), c))
+        return F.when(c.isNull() | c.isin(*levels), c).otherwise(unknown).alias(name)
+
+    base = df.select("uid", *keep, *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
+                     listed("income_cat", INCOME_LEVELS), listed("ptsd_rx", RX_LEVELS))
     base = base.dropna(subset=NUMERIC_FEATURES + ["income_cat", "ptsd_rx"])
-    base = base.where(F.col("income_cat").isin(*INCOME_LEVELS) & F.col("ptsd_rx").isin(*RX_LEVELS))
     coded = one_hot(base, {"income_cat": INCOME_LEVELS, "ptsd_rx": RX_LEVELS}, drop_first=True)
-    return coded.select("uid", F.lit(1.0).alias("intercept"), *[c for c in coded.columns if c != "uid"])
+    return coded.select("uid", *keep, F.lit(1.0).alias("intercept"), *[c for c in coded.columns if c not in ("uid", *keep)])
 
 
 def design_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,14 +222,18 @@ def eligible(df_features: DataFrame) -> DataFrame:
     return df_features.dropna(subset=NUMERIC_FEATURES)
 
 
-def assign_split(uids: DataFrame, seed: int = 5393, test_fraction: float = 0.2) -> DataFrame:
-    """Seeded, unstratified split: each uid is 'test' with probability ``test_fraction``.
+def split_of(uid: F.Column, seed: int = 5393, test_fraction: float = 0.2) -> F.Column:
+    """'test' with probability ``test_fraction``, else 'train'.
 
     The draw is a hash of the uid and the seed, so it never depends on row order, partitioning
     or other rows.
     """
-    draw = unit_interval_hash(F.col("uid"), f"split-{seed}")
-    return uids.select("uid", F.when(draw < F.lit(test_fraction), "test").otherwise("train").alias("split"))
+    return F.when(unit_interval_hash(uid, f"split-{seed}") < F.lit(test_fraction), "test").otherwise("train")
+
+
+def assign_split(uids: DataFrame, seed: int = 5393, test_fraction: float = 0.2) -> DataFrame:
+    """Seeded, unstratified split of the uids."""
+    return uids.select("uid", split_of(F.col("uid"), seed, test_fraction).alias("split"))
 
 
 def train_test_split(spark: SparkSession, base_dir: str, seed: int = 5393, test_fraction: float = 0.2) -> DataFrame:

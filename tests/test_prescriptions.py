@@ -113,3 +113,14 @@ def test_threshold_days_equal_a_day_by_day_count(spark):
         assert (got[patient].covered_days, got[patient].over_days) == (len(days), len(over))
         assert got[patient].combined_only_days == sum(round(max(v.values()), 6) < 120 for v in over)
         assert got[patient].peak_mme == pytest.approx(max(sum(v.values()) for v in days))
+
+
+def test_distributions_by_population(spark, sf01):
+    link = jobs.linked_patients(spark, sf01)
+    sizes = {r.enrollment: r["count"] for r in link.groupBy("enrollment").count().collect()}
+    rows = jobs.mme_distributions(spark, sf01).collect()
+    bars = {p: sum(r.value for r in rows if (r.population, r.kind) == (p, "histogram")) for p in {r.population for r in rows}}
+    assert bars == {**sizes, "va_feed": sizes["va_only"] + sizes["both"], "cms_feed": sizes["cms_only"] + sizes["both"]}
+    curve = sorted((r.point_no, r.lower, r.value) for r in rows if (r.population, r.kind) == ("both", "density"))
+    alone = jobs.gaussian_kde(link.where("enrollment = 'both'"), "total_mme").orderBy("point_no").collect()
+    assert [x for point in curve for x in point] == pytest.approx([x for r in alone for x in r])

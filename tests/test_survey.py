@@ -101,6 +101,6 @@ def test_baseline_table_by_hand(spark):
 
 def test_density_with_a_given_bandwidth(spark):
     df = spark.createDataFrame([(0.0,), (4.0,)], "x double")
-    rows = gaussian_kde(df, "x", points=3, bandwidth=1.0).orderBy("point_no").collect()
+    rows = gaussian_kde(df, "x", points=3, bandwidth_factor=1 / math.sqrt(8)).orderBy("point_no").collect()
     peak = 1 / math.sqrt(2 * math.pi)
     assert [r.density for r in rows] == pytest.approx([peak * (1 + math.exp(-8)) / 2, peak * math.exp(-2), peak * (1 + math.exp(-8)) / 2])
