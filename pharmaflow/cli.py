@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pharmaflow.plans import adverse_events, bmi, diagnoses, prescriptions, stockouts, survey
 from pharmaflow.plans.survey import modeling
+from pharmaflow.sources.delimited import write_delimited
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -29,14 +30,14 @@ def jobs() -> dict[str, Job]:
         prescriptions: ["rx_harmonized", "dual_enrollment_link", "opioid_rates", "at_risk_by_enrollment",
                         "mme_histogram", "mme_density", "mme_density_tail", "drug_spelling_audit", "ingredient_share",
                         "rx_fiscal_quarters", "cms_id_problems", "va_id_format", "approx_patients_by_quarter",
-                        "opioid_overlap_days", "overprescription_days"],
+                        "opioid_overlap_days", "overprescription_days", "mme_distributions"],
         diagnoses: ["diagnosis_cohort", "diagnosis_regex_matches", "repeated_cohort_patients", "code_search",
                     "diagnosis_code_counts", "diagnosis_row_sequence"],
         survey: ["ptsd_scoring", "outcome_counts", "survey_profile", "survey_grouped_stats", "survey_box_stats",
                  "anxiety_density_by_outcome", "anxiety_auc", "anxiety_roc", "one_hot_features", "design_matrix",
-                 "train_test_split"],
+                 "train_test_split", "baseline_characteristics"],
         modeling: ["ptsd_model_eval", "logistic_predictions", "glm_summary", "forest_importance", "tuned_logistic",
-                   "compare_models"],
+                   "compare_models", "logistic_coefficients", "logistic_roc", "logistic_probability_density"],
         adverse_events: ["ingredient_events", "ingredient_events_fiscal_year", "archive_members", "drug_header_check",
                          "quarter_row_counts", "matched_ingredient_names", "role_by_quarter", "ingredient_set_compare",
                          "ingredients_every_quarter", "approx_top_ingredients", "malformed_drug_lines",
@@ -69,9 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.master(args.master)
     spark = builder.getOrCreate()
     result = table[args.job](spark, args.data_folder)
-    writer = result.write.mode("overwrite")
     if args.format == "csv":
-        writer.option("header", True).option("escape", '"').csv(args.output_path)
+        write_delimited(result, args.output_path)
     else:
-        writer.parquet(args.output_path)
+        result.write.mode("overwrite").parquet(args.output_path)
     return 0
