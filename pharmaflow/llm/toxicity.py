@@ -177,7 +177,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents whose score stays below ``THRESHOLD``, with all their own columns."""
+    """The documents that the model has no reason to reject, with all their own columns.
+
+    A document goes if its score reaches ``THRESHOLD`` and is above that of a text without known words.
+    So a model that few labels, or none, have taught little rejects little, instead of everything.
+    """
     model = train(docs, labels)
     scored = add_score(docs.select(F.struct("*").alias("row"), "text"), model)
-    return scored.where(F.col("score") < THRESHOLD).select("row.*")
+    return scored.where((F.col("score") < THRESHOLD) | (F.col("score") <= model.score(None))).select("row.*")
