@@ -30,7 +30,8 @@ def jobs() -> dict[str, Job]:
         prescriptions: ["rx_harmonized", "dual_enrollment_link", "opioid_rates", "at_risk_by_enrollment",
                         "mme_histogram", "mme_density", "mme_density_tail", "drug_spelling_audit", "ingredient_share",
                         "rx_fiscal_quarters", "cms_id_problems", "va_id_format", "approx_patients_by_quarter",
-                        "opioid_overlap_days", "overprescription_days", "mme_distributions"],
+                        "opioid_overlap_days", "overprescription_days", "mme_distributions",
+                        "same_opioid_patients"],
         diagnoses: ["diagnosis_cohort", "diagnosis_regex_matches", "repeated_cohort_patients", "code_search",
                     "diagnosis_code_counts", "diagnosis_row_sequence"],
         survey: ["ptsd_scoring", "outcome_counts", "survey_profile", "survey_grouped_stats", "survey_box_stats",

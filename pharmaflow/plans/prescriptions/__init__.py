@@ -280,6 +280,18 @@ def overprescription_days(spark: SparkSession, base_dir: str, threshold: float =
     return days_over_threshold(rx_harmonized(spark, base_dir), threshold)
 
 
+def shared_opioids(harmonized: DataFrame) -> DataFrame:
+    """Patients with prescriptions of one opioid in both feeds: their rows of it in each, whatever the dates."""
+    va, cms = [F.count_if(F.col("feed") == feed).cast("bigint").alias(f"{feed}_rows") for feed in ("va", "cms")]
+    return (harmonized.where((F.col("opioid") == 1) & F.col("patient_id").isNotNull())
+            .groupBy("patient_id", "ingredient").agg(va, cms).where("va_rows > 0 AND cms_rows > 0"))
+
+
+def same_opioid_patients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dual-enrolled patients to whom both feeds prescribed the same opioid."""
+    return shared_opioids(rx_harmonized(spark, base_dir))
+
+
 def approx_patients_by_quarter(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct patients per feed and calendar quarter (HyperLogLog++, ~1% error)."""
     rx = rx_harmonized(spark, base_dir).where(F.col("patient_id").isNotNull())

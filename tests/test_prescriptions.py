@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pharmaflow.plans import prescriptions as jobs
 from pharmaflow.plans._sql import load_sql, sql_names
+from pharmaflow.sources.schemas import CMS_RX, VA_RX
 from tests.conftest import assert_matches_sql
 
 PKG = "pharmaflow.plans.prescriptions"
@@ -124,3 +125,11 @@ def test_distributions_by_population(spark, sf01):
     curve = sorted((r.point_no, r.lower, r.value) for r in rows if (r.population, r.kind) == ("both", "density"))
     alone = jobs.gaussian_kde(link.where("enrollment = 'both'"), "total_mme").orderBy("point_no").collect()
     assert [x for point in curve for x in point] == pytest.approx([x for r in alone for x in r])
+
+
+def test_the_same_opioid_under_different_spellings(spark):
+    va = [(1, "tramadol HCL"), (1, "Butorphanol"), (1, " tramadol"), (2, "tramadol"), (3, "ibuprofen")]
+    cms = [("000-00-0001", "TRAMADOL"), ("000-00-0002", "BUTORPHANOL"), ("000-00-0003", "IBUPROFEN"), ("x", "TRAMADOL")]
+    h = jobs.harmonize_va(spark.createDataFrame([(p, None, None, None, None, m, None, None, 1, "Day") for p, m in va], VA_RX)).unionByName(
+        jobs.harmonize_cms(spark.createDataFrame([(p, m, None, None, 1, "Day", None) for p, m in cms], CMS_RX)))
+    assert [tuple(r) for r in jobs.shared_opioids(h).collect()] == [(1, "tramadol", 2, 1)]
