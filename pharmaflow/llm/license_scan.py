@@ -23,22 +23,29 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-#: Label and opening of the notice that the license asks to put into files.
+_GNU = "you can redistribute it and or modify it under the terms of the {} as published by the free software foundation"
+_CREATIVE_COMMONS = "licensed under a {} 4 0 international license"
+#: Label, opening of the notice that the license asks to put into files, and the words in it that name the license.
+#: Those words must stand there without others between them: "gnu lesser general public license" isn't the GPL.
 NOTICES = (
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
-            "associated documentation files the software to deal in the software without restriction"),
+            "associated documentation files the software to deal in the software without restriction", ""),
     ("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in "
-                 "compliance with the license"),
+                 "compliance with the license", "apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided "
-            "that the following conditions are met"),
+            "that the following conditions are met", ""),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is "
-            "hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
-    ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license as published "
-            "by the free software foundation"),
-    ("gpl-3", "licensed under the gnu general public license version 3"),
-    ("gpl-2", "licensed under the gnu general public license version 2"),
-    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
-    ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
+            "hereby granted provided that the above copyright notice and this permission notice appear in all copies", ""),
+    ("gpl", _GNU.format("gnu general public license"), "the gnu general public license"),
+    ("lgpl", _GNU.format("gnu lesser general public license"), "the gnu lesser general public license"),
+    ("agpl", _GNU.format("gnu affero general public license"), "the gnu affero general public license"),
+    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license v 2 0"),
+    *((f"cc-{label}", _CREATIVE_COMMONS.format(f"creative commons attribution{terms}"),
+       f"creative commons attribution{terms} 4 0") for label, terms in (
+        ("by", ""), ("by-sa", " sharealike"), ("by-nd", " noderivatives"), ("by-nc", " noncommercial"),
+        ("by-nc-sa", " noncommercial sharealike"), ("by-nc-nd", " noncommercial noderivatives"))),
 )
 
 
@@ -56,14 +63,19 @@ def _runs(words: str) -> Column:
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """``gram, verified, template, label, whole, n_words, t``: one row for each run of words of the fixed notices."""
+    """``gram, words_t, template, label, whole, n_words, t, names, n_names``: a row for each run of words of the fixed notices.
+
+    ``names`` marks the runs within the words that name the license, and ``n_names`` is their number.
+    """
     known = [F.struct(F.lit(k).alias("template"), F.lit(label).alias("label"), F.lit(k < len(PHRASES)).alias("whole"),
-                      F.split(F.lit(text), " ").alias("words"))
-             for k, (label, text) in enumerate(PHRASES + NOTICES)]
+                      F.split(F.lit(text), " ").alias("words"), F.lit(f" {name} ").alias("name"))
+             for k, (label, text, name) in enumerate([*((*phrase, "") for phrase in PHRASES), *NOTICES])]
     rows = spark.range(1).select(F.explode(F.array(*known)).alias("n")).select("n.*")
-    return (rows.select("template", "label", "whole", F.size("words").alias("n_words"),
+    return (rows.select("template", "label", "whole", "name", F.size("words").alias("n_words"),
                         F.posexplode(_runs("words")).alias("t", "words_t"))
-            .withColumn("gram", F.xxhash64("words_t")))
+            .withColumn("names", F.contains("name", F.concat(F.lit(" "), "words_t", F.lit(" "))))
+            .withColumn("n_names", F.count_if("names").over(Window.partitionBy("template")).cast("int"))
+            .withColumn("gram", F.xxhash64("words_t")).drop("name"))
 
 
 def find_notices(docs: DataFrame) -> DataFrame:
@@ -79,18 +91,20 @@ def find_notices(docs: DataFrame) -> DataFrame:
             .withColumn("gram", F.xxhash64("words_d")))
     votes = (runs.join(templates, "gram").where("words_d = words_t")
              .withColumn("diagonal", F.col("d") - F.col("t"))
-             .groupBy("doc_id", "text_hash", "template", "label", "whole", "n_words", "diagonal")
-             .agg(F.collect_set("t").alias("hits")))
+             .groupBy("doc_id", "text_hash", "template", "label", "whole", "n_words", "n_names", "diagonal")
+             .agg(F.collect_set("t").alias("hits"), F.collect_set(F.when(F.col("names"), F.col("t"))).alias("named")))
     along = Window.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
     apart = F.col("whole") | (F.col("diagonal") - F.lag("diagonal", 1, -10 ** 9).over(along) > SLACK)
     places = (votes.withColumn("apart", apart.cast("int")).withColumn("place", F.sum("apart").over(along))
-              .groupBy("doc_id", "text_hash", "template", "label", "whole", "n_words", "place")
+              .groupBy("doc_id", "text_hash", "template", "label", "whole", "n_words", "n_names", "place")
               .agg(F.min(F.col("diagonal") + F.array_min("hits")).alias("start"),
                    F.max(F.col("diagonal") + F.array_max("hits") + WIDTH).alias("end"),
-                   F.flatten(F.collect_list("hits")).alias("hits")))
+                   F.flatten(F.collect_list("hits")).alias("hits"),
+                   F.size(F.array_distinct(F.flatten(F.collect_list("named")))).alias("named")))
     covered = F.size(F.array_distinct(F.flatten(F.transform("hits", lambda t: F.sequence(t, t + WIDTH - 1)))))
     return (places.withColumn("share", covered / F.col("n_words"))
-            .where(F.when(F.col("whole"), F.col("share") == 1).otherwise(F.col("share") >= LEAST_SHARE))
+            .where(F.when(F.col("whole"), F.col("share") == 1).otherwise(
+                (F.col("share") >= LEAST_SHARE) & (F.col("named") == F.col("n_names"))))
             .select("doc_id", "text_hash", "template", "label", "whole", "start", "end", "share"))
 
 
