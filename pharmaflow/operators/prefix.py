@@ -75,8 +75,7 @@ def previous_in_group(df: DataFrame, partition_by: list[str], bucket_col: str, o
     ``bucket_col`` must be the leading part of the order (such as the day of a dated log); it
     splits each group, so a drawer with a third of all rows is spread over its days. Only the
     first row of a bucket looks further back, to the last row of the group's preceding bucket;
-    those rows, one per (group, bucket), get a window of their own. Both halves read the same
-    shuffled rows. NULL for the first row of a group. With ``backwards`` the order is reversed,
+    those rows, one per (group, bucket), get a window of their own. NULL for the first row of a group. With ``backwards`` the order is reversed,
     which gives the row just after.
     """
     turn = F.desc if backwards else F.asc
