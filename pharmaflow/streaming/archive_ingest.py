@@ -2,8 +2,8 @@
 
 Archives are delivered as files of their text lines, in any order; one archive may come in several
 files and batches. Each micro-batch keeps the drug lines not loaded before, of archives with exactly
-one drug member and the expected header, parses and filters them, and writes the rows and the places
-of the loaded lines under the batch id. The registry of loaded lines is what makes a second delivery a
+one drug member and the expected header, parses and filters them, and writes the rows and the ranges
+of the loaded lines under the batch id. The registry of loaded ranges is what makes a second delivery a
 no-op; archives without a drug member are recorded as rejected and change nothing.
 """
 
@@ -12,13 +12,16 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pharmaflow.plans.adverse_events import (DEFAULT_TERM, DRUG_FILE_COLUMNS, is_drug_member, matches_term,
                                              member_headers, parse_rows)
 from pharmaflow.sources.schemas import AE_ARCHIVE_LINES
 
+BLOCK_LINES = 100_000
+RANGES = "archive string, member string, block bigint, first bigint, last bigint"
+
 
 def _earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """Rows written by batches before ``batch_id``; empty before the first batch has written."""
@@ -30,14 +33,37 @@ def _earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int)
     return df.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """Unbroken ranges ``archive, member, block, first, last`` of distinct ``archive, member, line_no``.
+
+    Ranges end at the borders of blocks, so that no task has to order the lines of a whole member.
+    """
+    place = ["archive", "member", "block"]
+    order = F.row_number().over(Window.partitionBy(*place).orderBy("line_no"))
+    return (lines.select("archive", "member", _block(), "line_no").withColumn("gap", F.col("line_no") - order)
+            .groupBy(*place, "gap").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last")).drop("gap"))
+
+
+def _block() -> Column:
+    return F.floor(F.col("line_no") / BLOCK_LINES).alias("block")
+
+
+def not_loaded(lines: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The ``lines`` outside of all ``ranges``."""
+    loaded = ranges.alias("loaded")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"loaded.{c}")) for c in ("archive", "member", "block")]
+    return (lines.select("*", _block()).alias("new")
+            .join(loaded, [*same, F.col("line_no").between(F.col("first"), F.col("last"))], "left_anti").drop("block"))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, header: list[str], term: str) -> None:
     """Load the new, valid archives of one micro-batch; replaying the batch rewrites the same outputs."""
     spark = batch.sparkSession
     registry = os.path.join(out_dir, "loaded")
     # Only earlier batches count as loaded, so a replay of this batch loads its lines again.
     place = ["archive", "member", "line_no"]
-    loaded = _earlier_batches(spark, registry, "archive string, member string, line_no bigint", batch_id)
-    lines = batch.dropDuplicates(place).join(loaded, place, "left_anti")
+    loaded = _earlier_batches(spark, registry, RANGES, batch_id)
+    lines = not_loaded(batch.dropDuplicates(place), loaded)
     members = lines.select("archive", "member").distinct().groupBy("archive").agg(
         F.count_if(is_drug_member(F.col("member"))).alias("n_drug"))
     heads = member_headers(lines).select("archive", "header")
@@ -55,7 +81,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, out_dir: str, header: list[str
     verdict.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(
         os.path.join(out_dir, "rejected", f"batch_id={batch_id}"))
     # The registry is written last: a batch that fails before this point is replayed whole.
-    taken.select(place).write.mode("overwrite").parquet(os.path.join(registry, f"batch_id={batch_id}"))
+    line_ranges(taken).write.mode("overwrite").parquet(os.path.join(registry, f"batch_id={batch_id}"))
     verdict.unpersist()
 
 

@@ -1,69 +1,50 @@
-"""Keyed upsert tables for streaming outputs on plain Parquet.
+"""Tables that a stream keeps current by appending, one folder of changed rows per micro-batch.
 
-The table is partitioned by a hash bucket of its key. For each micro-batch, the buckets that
-the batch touches are read, the batch's keys are replaced (matched NULL-safely), and the merged
-rows are staged under the batch id and then swapped into those bucket partitions with dynamic
-partition overwrite (the staging folder, written by the same batch, is then removed); buckets
-the batch does not touch are not rewritten. The batch rows hold
-each key's full current value (streaming update mode), so replaying a batch after a failure
-writes the same result again.
+The changed rows hold the full current value of their keys, and the latest one counts. Every ``FULL_EVERY``-th batch
+writes the rows of all keys instead, so readers never go back further than that. A batch only ever writes its own
+folder and only reads those of earlier batches. After a crash the stream replays the batch, which replaces what the
+first attempt left, and nothing written before is at risk. Folders before the last two full ones are no longer read.
 """
 
 from __future__ import annotations
 
 import os
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
+FULL_EVERY = 50
 
 
-def _bucket(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
+    """The row of the highest ``batch_id`` for each key; null keys are keys, too."""
+    columns = [c for c in changes.columns if c != "batch_id"]
+    return changes.groupBy(*keys).agg(F.max_by(F.struct(*columns), "batch_id").alias("row")).select("row.*")
 
 
-def _read_table(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    try:
-        df = spark.read.schema(schema).parquet(path)
-        df.schema
-        return df
-    except AnalysisException:
-        return None
+def _since_full(changes: DataFrame, batch_id: int, full_every: int) -> DataFrame:
+    """Changes from the last full batch before ``batch_id`` on, which is complete as a later one has begun."""
+    return changes.where(F.col("batch_id") >= batch_id // full_every * full_every - 1)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, table_path: str, keys: list[str], buckets: int = 64) -> None:
-    """Replace the batch's keys in the table at ``table_path``, rewriting only the touched buckets."""
-    spark = batch.sparkSession
-    updates = batch.withColumn(BUCKET, _bucket(keys, buckets)).persist()
-    touched = [r[0] for r in updates.select(BUCKET).distinct().collect()]
-    if not touched:
-        updates.unpersist()
-        return
-    current = _read_table(spark, table_path, updates.schema)
-    merged = updates
-    if current is not None:
-        old = current.where(F.col(BUCKET).isin(touched))
-        cond = reduce(lambda a, b: a & b, [old[k].eqNullSafe(updates[k]) for k in keys])
-        merged = old.join(updates, cond, "left_anti").unionByName(updates)
-    staging = os.path.join(os.path.dirname(table_path.rstrip("/")), "staging", f"batch_id={batch_id}")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    staged = spark.read.schema(updates.schema).parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table_path))
-    updates.unpersist()
-    _remove(spark, staging)
+def write_changes(batch: DataFrame, batch_id: int, path: str, keys: list[str], full_every: int = FULL_EVERY) -> None:
+    """Store the changed rows of one micro-batch; each key may occur once in it."""
+    rows = batch
+    if batch_id % full_every == full_every - 1:
+        numbered = batch.withColumn("batch_id", F.lit(batch_id))
+        try:
+            earlier = batch.sparkSession.read.schema(numbered.schema).parquet(path)
+        except AnalysisException:  # this is the first batch
+            earlier = None
+        if earlier is not None:
+            earlier = _since_full(earlier.where(F.col("batch_id") < batch_id), batch_id, full_every)
+            rows = _latest(earlier.unionByName(numbered), keys)
+    rows.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
 
 
-def _remove(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this batch wrote, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
-
-
-def read_upserted(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current table: one row per key."""
-    return spark.read.parquet(table_path).drop(BUCKET)
+def read_current(spark: SparkSession, path: str, keys: list[str], full_every: int = FULL_EVERY) -> DataFrame:
+    """The current table: one row per key. ``full_every`` must be that of the writer."""
+    changes = spark.read.parquet(path)
+    last = changes.agg(F.max("batch_id")).first()[0]
+    return _latest(changes if last is None else _since_full(changes, last, full_every), keys)

@@ -11,7 +11,7 @@ from pharmaflow.functions.prescriptions import (dose_mg, duration_days, ingredie
                                                 opioid_flag)
 from pharmaflow.plans.prescriptions import LINK_COLUMNS, link_patients
 from pharmaflow.sources.schemas import CMS_RX, VA_RX
-from pharmaflow.streaming.changelog import read_upserted, upsert_batch
+from pharmaflow.streaming.changelog import read_current, write_changes
 
 
 def _harmonized_stream(rx: DataFrame, feed: str, patient_id: F.Column) -> DataFrame:
@@ -38,19 +38,18 @@ def link_updates(va_stream: DataFrame, cms_stream: DataFrame) -> DataFrame:
     return link_patients(rows)
 
 
-def run_link_stream(spark: SparkSession, va_dir: str, cms_dir: str, state_dir: str, files_per_batch: int = 1,
-                    buckets: int = 64) -> str:
-    """Process every file now in both source folders and stop; returns the upserted table's path."""
+def run_link_stream(spark: SparkSession, va_dir: str, cms_dir: str, state_dir: str, files_per_batch: int = 1) -> str:
+    """Process every file now in both source folders and stop; returns the path of the table's changes."""
     table = os.path.join(state_dir, "table")
     va = spark.readStream.schema(VA_RX).option("maxFilesPerTrigger", files_per_batch).parquet(va_dir)
     cms = spark.readStream.schema(CMS_RX).option("maxFilesPerTrigger", files_per_batch).parquet(cms_dir)
     query = (link_updates(va, cms).writeStream.outputMode("update")
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-             .foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, table, ["patient_id"], buckets))
+             .foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, table, ["patient_id"]))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return table
 
 
 def current_links(spark: SparkSession, table: str) -> DataFrame:
-    return read_upserted(spark, table).select(*LINK_COLUMNS)
+    return read_current(spark, table, ["patient_id"]).select(*LINK_COLUMNS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pharmaflow.plans.stockouts import DRAWER, count_stockouts, in_period, normalize_name, txn_kind
 from pharmaflow.sources.schemas import DISPENSE_LOG
-from pharmaflow.streaming.changelog import read_upserted, upsert_batch
+from pharmaflow.streaming.changelog import read_current, write_changes
 
 
 def stockout_updates(log_stream: DataFrame, formulary: DataFrame) -> DataFrame:
@@ -30,22 +30,22 @@ def stockout_updates(log_stream: DataFrame, formulary: DataFrame) -> DataFrame:
 
 
 def run_stockout_stream(spark: SparkSession, source_dir: str, formulary: DataFrame, state_dir: str,
-                        files_per_batch: int = 1, buckets: int = 64) -> str:
+                        files_per_batch: int = 1) -> str:
     """Process every file now in ``source_dir`` and stop; rerun to pick up files that arrived since.
 
-    Returns the path of the upserted table. Progress and state live under ``state_dir``.
+    Returns the path of the table's changes, for ``current_stockouts``. Progress and state live under ``state_dir``.
     """
     table = os.path.join(state_dir, "table")
     stream = (spark.readStream.schema(DISPENSE_LOG).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source_dir))
     query = (stockout_updates(stream, formulary).writeStream.outputMode("update")
              .option("checkpointLocation", os.path.join(state_dir, "checkpoint"))
-             .foreachBatch(lambda batch, batch_id: upsert_batch(batch, batch_id, table, DRAWER, buckets))
+             .foreachBatch(lambda batch, batch_id: write_changes(batch, batch_id, table, DRAWER))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     return table
 
 
 def current_stockouts(spark: SparkSession, table: str) -> DataFrame:
-    return read_upserted(spark, table).select(
+    return read_current(spark, table, DRAWER).select(
         *DRAWER, *[F.col(c).cast("bigint").alias(c) for c in ["n_transactions", "refills", "zero_balances"]])

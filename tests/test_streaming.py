@@ -78,3 +78,31 @@ def test_archive_in_several_files_loads_whole(spark, sf001, tmp_path):
     want = adverse_events.parse_rows(one.where(archive_ingest.is_drug_member(one.member)), archive_ingest.DRUG_FILE_COLUMNS)
     want = want.where(adverse_events.matches_term(want.prod_ai, "a"))
     assert archive_ingest.current_extract(spark, out).count() == want.count() > 0
+
+
+def test_changes_survive_a_write_that_stops_halfway(spark, tmp_path):
+    from pharmaflow.streaming.changelog import read_current, write_changes
+
+    table, want = str(tmp_path / "table"), {}
+    for batch_id in range(8):
+        rows = {key: batch_id for key in (None, batch_id, batch_id // 2)}
+        batch = spark.createDataFrame([*rows.items()], "id int, value int")
+        before = dict(want)
+        want |= rows
+        # The first attempt leaves a part of its rows behind, as a run that was stopped does.
+        batch.where("id IS NULL").write.parquet(f"{table}/batch_id={batch_id}")
+        seen = dict(read_current(spark, table, ["id"], full_every=3).collect())
+        assert seen == before | {None: batch_id}
+        write_changes(batch, batch_id, table, ["id"], full_every=3)
+        assert dict(read_current(spark, table, ["id"], full_every=3).collect()) == want
+
+
+def test_loaded_lines_are_kept_as_ranges(spark):
+    place = "archive string, member string, line_no bigint"
+    numbers = [*range(1, 6), 8, 9, 99_999, 100_000, 100_001]
+    ranges = archive_ingest.line_ranges(spark.createDataFrame([("a", "m", n) for n in numbers], place))
+    assert sorted((r["first"], r["last"]) for r in ranges.collect()) == [
+        (1, 5), (8, 9), (99_999, 99_999), (100_000, 100_001)]
+    lines = spark.createDataFrame([("a", "m", n) for n in (5, 6, 7, 8, 100_001, 100_002)] + [("b", "m", 5)], place)
+    left = archive_ingest.not_loaded(lines, ranges).collect()
+    assert sorted(map(tuple, left)) == [("a", "m", 6), ("a", "m", 7), ("a", "m", 100_002), ("b", "m", 5)]
