@@ -25,6 +25,23 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column], width: int = 200) -> Column:
+    """For each of the integers its predecessors, and 0, folded by ``combine``.
+
+    Arrays only grow by copying, so the values are folded ``width`` at a time.
+    """
+    def folded(items: Column) -> Column:
+        return F.aggregate(items, F.array(F.lit(0)), lambda done, x: F.concat(
+            done, F.array(combine(F.element_at(done, -1), x))))
+
+    starts = F.when(F.size(values) > 0, F.sequence(F.lit(1), F.size(values), F.lit(width))).otherwise(
+        F.array().cast("array<int>"))
+    parts = let(values, lambda v: F.transform(starts, lambda k: folded(F.slice(v, k, width))))
+    return let(parts, lambda p: F.flatten(F.zip_with(
+        p, F.slice(folded(F.transform(p, lambda part: F.element_at(part, -1))), F.lit(1), F.size(p)),
+        lambda part, before: F.transform(F.slice(part, F.lit(1), F.size(part) - 1), lambda x: combine(before, x)))))
+
+
 def windows(items: Column, width: int) -> Column:
     """A 64-bit hash of every ``width`` consecutive items, in order; empty for shorter arrays."""
     starts = F.when(F.size(items) >= width, F.sequence(F.lit(0), F.size(items) - width)).otherwise(

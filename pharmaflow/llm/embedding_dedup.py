@@ -75,10 +75,12 @@ def _compare(members: pd.DataFrame, units: np.ndarray, others: pd.DataFrame, oth
     linked &= unit_rows(members["embedding"]) @ unit_rows(others["embedding"]).T >= least
     # A visitor and a member that visit each other's cell meet twice; the cell of lower number counts them.
     cell, home = members["cell"].iloc[0], others["home"].to_numpy()
-    visited = np.zeros((len(members), max(home.max(), *map(max, members["visits"])) + 1), dtype=bool)
-    visited[np.repeat(np.arange(len(members)), members["visits"].map(len)), np.concatenate([*members["visits"]])] = True
-    counted = linked & ~(visited[:, home] & (home < cell))
     visitor = home != cell
+    counted = linked
+    if visitor.any():
+        visited = np.zeros((len(members), max(home.max(), *map(max, members["visits"])) + 1), dtype=bool)
+        visited[np.repeat(np.arange(len(members)), members["visits"].map(len)), np.concatenate([*members["visits"]])] = True
+        counted = linked & ~(visited[:, home] & (home < cell))
     left, right = _joined(linked, members["vec_id"].to_numpy(), others["vec_id"].to_numpy())
     return pd.DataFrame({
         "vec_id": np.concatenate([members["vec_id"], others["vec_id"]]),
@@ -98,10 +100,11 @@ def visited_cells(units: np.ndarray, centres: np.ndarray, least: float) -> tuple
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``vec_id, n_links, component_id`` for every ``vec_id`` (a number) of ``vectors``, which has ``embedding``.
 
-    Vectors link with a cosine of ``least`` or more, in double precision. Null, zero and incomplete vectors, those
-    with values that aren't finite or of another length than most, and those without an id link with nothing. Rows
-    that repeat an id count once, with the smallest embedding. The centres are fitted on about ``sample_rows``
-    vectors. No link is missed, whatever the centres; the less the vectors cluster, the more of them are compared.
+    Vectors of equal length link with a cosine of ``least`` or more, in double precision. Null, zero and incomplete
+    vectors, those with values that aren't finite, and those without an id link with nothing. Rows that repeat an id
+    count once, with the smallest embedding. The centres are fitted on about ``sample_rows`` vectors of the most
+    common length; vectors of each other length share one cell. No link is missed, whatever the centres; the less the
+    vectors cluster, the more of them are compared.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     vectors = vectors.groupBy("vec_id").agg(F.min("embedding").alias("embedding")).checkpoint()
@@ -111,8 +114,8 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, sample_rows:
     every = vectors.select("vec_id")
     if length is None:
         return every.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    usable, total = usable.where(F.size("embedding") == length["n"]), length["count"]
-    sample = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < sample_rows).select("vec_id", "embedding")
+    total = length["count"]
+    sample = usable.where(F.size("embedding") == length["n"]).where(F.pmod(F.xxhash64("vec_id"), F.lit(total)) < sample_rows).select("vec_id", "embedding")
     sample = sample.toPandas().sort_values("vec_id")
     n_cells = round(min(total ** 0.5, max(LEAST_CELLS, total / CELL_ROWS)))
     centres = fit_centres(unit_rows(sample["embedding"]), n_cells) if len(sample) else np.eye(1, length["n"])
@@ -122,13 +125,19 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.9, sample_rows:
         for batch in batches:
             for k in range(0, len(batch), BLOCK):
                 part = batch.iloc[k:k + BLOCK]
-                home, cells = visited_cells(unit_rows(part["embedding"]), centres, least)
-                yield part.assign(home=home, visits=[np.flatnonzero(row) for row in cells])
+                lengths = part["embedding"].map(len)
+                usual, other = part[lengths == centres.shape[1]], lengths[lengths != centres.shape[1]]
+                if len(usual):
+                    home, cells = visited_cells(unit_rows(usual["embedding"]), centres, least)
+                    yield usual.assign(home=home, visits=[np.flatnonzero(row) for row in cells])
+                if len(other):
+                    home = len(centres) + other
+                    yield part.loc[other.index].assign(home=home, visits=[[cell] for cell in home])
 
     placed = usable.mapInPandas(place, f"vec_id {id_type}, embedding {vector_type}, home int, visits array<int>").checkpoint()
-    # One row for each cell that has members; cells of many members are compared in several parts.
+    # One row for each cell that has members. Lengths are few, as k of them take k * k / 2 numbers. Cells of many members are compared in several parts.
     sizes = placed.groupBy("home").agg(F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("parts")).withColumnRenamed("home", "cell")
-    rows = (placed.withColumn("cell", F.explode("visits")).join(F.broadcast(sizes), "cell")  # a row for each centre at most
+    rows = (placed.withColumn("cell", F.explode("visits")).join(F.broadcast(sizes), "cell")
             .withColumn("own", F.when(F.col("home") == F.col("cell"), F.pmod(F.xxhash64("vec_id"), "parts")))
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     as_member = F.struct(F.lit(0).alias("role")), F.struct(F.lit(1).alias("role"))

@@ -2,9 +2,9 @@
 
 Pages of one host are made by the same program, in a few layouts. The trees of pages of like layout are aligned by
 simple tree matching: nodes that hold the same text on most pages belong to the template, and slots whose text varies
-are content. Elements that HTML or
-their class names mark as menus, adverts, forms, comments and the like don't count as content. Class names can mislead,
-so they never remove an element around an article or most of the page's text.
+are content. Headings in an article are content even if most articles have them. Elements that HTML or their class
+names mark as menus, adverts, forms, comments and the like don't count as content. Class names can mislead, so they
+never remove an element around an article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ LEAST_PAGES = 4
 #: Hosts with more than this share of all pages are spread over several tasks, in parts of so many pages at least.
 HOT_SHARE = 0.001
 PART_PAGES = 4 * PAGES_AT_ONCE
+#: Levels of elements above an article, and in it, that the tree has. What is nested deeper becomes texts of the last one.
+DEEPEST = 60
 
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -41,6 +43,8 @@ BOILERPLATE_NAMES = {
     "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
     "subscribe", "toolbar", "widget",
 }
+CONTENT = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "dt", "th", "figcaption", "caption"}
 #: Articles of these names stand beside the page's own.
 BESIDE = {"ad", "advert", "advertisement", "comment", "promo", "related", "sponsored"}
 #: Elements that a start tag of the same kind, or of any block for ``p``, ends.
@@ -55,10 +59,10 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none""", re.I)
 
 class Node:
     """An element with its child elements and texts in page order; ``shape`` is equal for trees of equal tags."""
-    __slots__ = ("tag", "parts", "shape")
+    __slots__ = ("tag", "parts", "shape", "depth")
 
-    def __init__(self, tag: str):
-        self.tag, self.parts, self.shape = tag, [], None
+    def __init__(self, tag: str, depth: int = 0):
+        self.tag, self.parts, self.shape, self.depth = tag, [], None, depth
 
 
 def _excluded(tag: str, attrs: str, in_article: bool) -> bool:
@@ -160,7 +164,7 @@ def _tree(page: str, kept: set[int], named: dict[int, tuple[int, int]] | None =
         names = set() if drop else _named(tag, attrs, articles > 0)
         if names and named is not None:
             measured.append((len(open_nodes), found.start(), length, own_articles))
-        if tag in ("article", "main") and not drop and not articles and names.isdisjoint(BESIDE):
+        if tag in CONTENT and not drop and not articles and names.isdisjoint(BESIDE):
             own_articles += 1
         if drop or names and named is None and found.start() not in kept:
             if not dropped and tag not in INLINE:
@@ -172,9 +176,14 @@ def _tree(page: str, kept: set[int], named: dict[int, tuple[int, int]] | None =
         else:
             flush()
             articles += tag == "article"
-            node = Node(tag)
-            block().parts.append(node)
-            open_nodes.append((tag, node))
+            above = block()
+            # Depths from DEEPEST on are those in articles.
+            depth = max(above.depth + 1, DEEPEST if tag in CONTENT else 0)
+            if depth == 2 * DEEPEST or depth == DEEPEST and tag not in CONTENT:
+                open_nodes.append((tag, above))
+            else:
+                above.parts.append(Node(tag, depth))
+                open_nodes.append((tag, above.parts[-1]))
     close(1)
     flush()
     if named:
@@ -184,7 +193,7 @@ def _tree(page: str, kept: set[int], named: dict[int, tuple[int, int]] | None =
 
 def _articles(node: Node) -> list[Node]:
     """The outermost elements marked as the page's article or main part."""
-    if node.tag in ("article", "main"):
+    if node.tag in CONTENT:
         return [node]
     return [found for part in node.parts if isinstance(part, Node) for found in _articles(part)]
 
@@ -211,18 +220,19 @@ def _likeness(a: tuple, b: tuple) -> int:
     return row[-1] + 1
 
 
-def align(a: Node | str, b: Node | str) -> Iterator[tuple[Node | str, Node | str]]:
-    """Pairs of texts that the best matching of two trees puts at the same place."""
+def align(a: Node | str, b: Node | str, above: str = "") -> Iterator[tuple[str, str, str]]:
+    """Pairs of texts that the best matching of two trees puts at the same place, after the tags down to it."""
     if isinstance(a, str) or isinstance(b, str):
         if isinstance(a, str) and isinstance(b, str):
-            yield a, b
+            yield above, a, b
         return
+    above = f"{above}/{a.tag}"
     left, right = list(a.parts), list(b.parts)
     while left and right and _shape(left[-1]) == _shape(right[-1]) and [*_texts(left[-1])] == [*_texts(right[-1])]:
-        yield from align(left.pop(), right.pop())  # what is equal at the end belongs together, whatever is before it
+        yield from align(left.pop(), right.pop(), above)  # what is equal at the end belongs together, whatever is before it
     same = 0
     while same < min(len(left), len(right)) and _shape(left[same]) == _shape(right[same]):
-        yield from align(left[same], right[same])
+        yield from align(left[same], right[same], above)
         same += 1
     left, right = left[same:], right[same:]
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
@@ -237,7 +247,7 @@ def align(a: Node | str, b: Node | str) -> Iterator[tuple[Node | str, Node | str
             k -= 1
         else:
             i, k = i - 1, k - 1
-            yield from align(left[i], right[k])
+            yield from align(left[i], right[k], above)
 
 
 def _texts(node: Node | str) -> Iterator[str]:
@@ -248,21 +258,27 @@ def _texts(node: Node | str) -> Iterator[str]:
             yield from _texts(part)
 
 
-def _places(node: Node, above: tuple = ()) -> Iterator[tuple]:
-    """The tags from the page down to each element that holds text; repeated ones are the same place."""
-    here = (*above, node.tag)
+def _placed(node: Node, above: str = "") -> Iterator[tuple[str, str]]:
+    """Each text after its place: the tags from the page down to it."""
+    here = f"{above}/{node.tag}"
     for part in node.parts:
         if isinstance(part, Node):
-            yield from _places(part, here)
+            yield from _placed(part, here)
         else:
-            yield here
+            yield here, part
+
+
+def _is_heading(place: str) -> bool:
+    """Whether a text at this place is a heading in an article."""
+    tags = place.split("/")
+    return not CONTENT.isdisjoint(tags) and not HEADINGS.isdisjoint(tags)
 
 
 def _layouts(regions: list[Node]) -> list[list[Node]]:
     """Groups of pages that have at least half of their places for text in common with the first of the group."""
     groups: list[tuple[set, list[Node]]] = []
     for region in regions:
-        places = set(_places(region))
+        places = {place for place, _ in _placed(region)}
         alike = [len(places & first) / len(places | first) for first, _ in groups]
         if alike and max(alike) >= 0.5:
             groups[alike.index(max(alike))][1].append(region)
@@ -276,7 +292,7 @@ def extract(pages: list[str | None]) -> list[str]:
 
     A text is taken for template if it stands at the same place of most neighbouring pages of one layout while these
     have at least ``LEAST_PAGES`` different texts, so copies of one article don't hide it. Pages of rarer layouts lose
-    the same texts. Null and empty pages give "".
+    the same texts at the same places. Null and empty pages give "".
     """
     regions = []
     for page in pages:
@@ -286,15 +302,15 @@ def extract(pages: list[str | None]) -> list[str]:
         regions.append(region)
     different = {tuple(_texts(r)): r for r in regions}
     different.pop((), None)
-    template: set[str] = set()
+    template: set[tuple[str, str]] = set()
     for group in _layouts(list(different.values())):
         if len(group) >= LEAST_PAGES:
             constant = defaultdict(int)
             for page, other in zip(group, group[1:]):
-                for text in {x for x, y in align(page, other) if x == y}:
-                    constant[text] += 1
-            template |= {text for text, n in constant.items() if 2 * n > len(group) - 1}
-    return ["\n".join(t for t in _texts(r) if t not in template) for r in regions]
+                for found in {(place, x) for place, x, y in align(page, other) if x == y}:
+                    constant[found] += 1
+            template |= {found for found, n in constant.items() if 2 * n > len(group) - 1 and not _is_heading(found[0])}
+    return ["\n".join(found[1] for found in _placed(r) if found not in template) for r in regions]
 
 
 def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pharmaflow.llm.common import read
+from pharmaflow.llm.common import let, read, running
 
 
 class SecretRule(NamedTuple):
@@ -38,7 +38,10 @@ BASE_RULES = (
 )
 #: Published formats of common credentials.
 FURTHER_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----[A-Za-z0-9+/=\s]*", "(?s)^(.*)$", 1),
+    # Up to the end line, after header lines if any. Without an end line, the long lines that follow are the key.
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+               r"(?:(?:\s*[A-Za-z-]{1,20}: [^\n]{1,100}\n){0,5}[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,30}PRIVATE KEY-----"
+               r"|(?:\s*[A-Za-z0-9+/=]{40,}){0,400})", "(?s)^(.*)$", 1, version=2),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]+", "^(.*)$", 40),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", "^(.*)$", 40),
     SecretRule("url_login", r"[a-z][a-z0-9+]{1,15}://[^\s:/@]{1,64}:[^\s:/@]{1,128}@", r"^[^:]+://[^:]+:([^@]+)@$", 3),
@@ -49,21 +52,19 @@ SPAN = "start:int,rank:int,end:int,kind:string,rule:string"
 
 def _spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """Matches of one rule from left to right as structs of ``SPAN``; ends are exclusive."""
-    span = f"struct<{SPAN},secret:int>"
     pieces = F.zip_with(F.split(text, rule.pattern, -1), F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)),
-                        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                         F.lit(rule.kind).alias("kind"), F.lit(rule.label).alias("rule"),
-                         F.length(F.regexp_extract(piece["match"], rule.secret, 1)).alias("secret"))
-        return F.struct(end.alias("at"), F.when(piece["match"].isNull(), state["spans"])
-                        .otherwise(F.concat(state["spans"], F.array(found))).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
-    found = F.filter(F.aggregate(pieces, start, step)["spans"], lambda x: x["secret"] >= rule.least)
+                        lambda gap, match: F.struct(
+                            F.length(gap).alias("gap"), F.coalesce(F.length(match), F.lit(0)).alias("match"),
+                            F.length(F.regexp_extract(match, rule.secret, 1)).alias("secret")))
+
+    def placed(piece: Column, before: Column) -> Column:
+        start = before + piece["gap"]
+        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + piece["match"]).alias("end"),
+                        F.lit(rule.kind).alias("kind"), F.lit(rule.label).alias("rule"), piece["secret"].alias("secret"))
+
+    found = let(pieces, lambda p: F.zip_with(
+        p, running(F.transform(p, lambda x: x["gap"] + x["match"]), lambda a, b: a + b), placed))
+    found = F.filter(found, lambda x: x["secret"] >= rule.least)
     return F.when(text.rlike(rule.pattern), F.transform(found, lambda x: x.dropFields("secret"))).otherwise(
         F.array().cast(f"array<struct<{SPAN}>>"))
 
@@ -105,8 +106,8 @@ def join_findings(files: DataFrame, ledger: DataFrame, rules: Sequence[SecretRul
     current = [rule.label for rule in rules]
     found = (ledger.where(F.size("spans") > 0).groupBy("blob")
              .agg(F.flatten(F.collect_list("spans")).alias("spans"))
-             .withColumn("spans", F.sort_array(F.array_distinct(
-                 F.filter("spans", lambda x: x["rule"].isin(current))))))
+             .withColumn("spans", let(F.sort_array(F.filter("spans", lambda x: x["rule"].isin(current))), lambda s: F.filter(
+                 s, lambda x, k: (k == 0) | (x != F.get(s, k - 1))))))
     none = F.array().cast(found.schema["spans"].dataType)
     return (files.select(F.struct(*columns).alias("file"), _address(F.col("text")).alias("blob"))
             .join(found, "blob", "left").select("file", F.coalesce("spans", none).alias("spans")))
@@ -136,14 +137,13 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     found = join_findings(docs, scan_new_blobs(docs))
     text = F.col("file.text")
 
-    def step(state: Column, span: Column) -> Column:
-        kept = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.when(span["start"] < state["at"], F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"), state["text"].alias("text"))).otherwise(
-            F.struct(span["end"].alias("at"), F.concat(state["text"], kept, F.lit(mask)).alias("text")))
+    def kept(span: Column, end: Column) -> Column:
+        """The text between the secrets before and ``span``, and the mask; nothing if they overlap."""
+        return F.when(span["start"] >= end, F.concat(F.substring(text, end + 1, span["start"] - end), F.lit(mask)))
 
-    state = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step)
-    masked = F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text)))
+    ends = F.transform("spans", lambda x: x["end"])
+    masked = F.concat(F.array_join(F.zip_with("spans", running(ends, F.greatest), kept), ""),
+                      F.substring(text, F.array_max(ends) + 1, F.length(text)))
     clean = F.when(F.size("spans") > 0, masked).otherwise(text)
     rows = found.select("file", clean.alias("clean"))
     new = {"text": F.col("clean"), "n_chars": F.length("clean").cast("long")}
