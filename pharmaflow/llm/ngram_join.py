@@ -212,6 +212,21 @@ def _neighbours(apart: DataFrame) -> DataFrame:
     return met.groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b")
 
 
+def _meetings(apart: DataFrame) -> DataFrame:
+    """``a, b, n_a, n_b, at_a, at_b`` for each n-gram that two documents of different components share early enough.
+
+    A similar pair shares 4/9 (|a| + |b|) n-grams or more, so each of both sets has at most the rest of its own
+    before the first shared one. For sets of equal size that is a ninth.
+    """
+    x, y = apart.where("9 * (at - 1) <= n").alias("x"), apart.alias("y")
+    return x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                  & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id"))
+                  & (9 * (F.col("x.at") - 1) <= 5 * F.col("x.n") - 4 * F.col("y.n"))
+                  & (9 * (F.col("y.at") - 1) <= 5 * F.col("y.n") - 4 * F.col("x.n"))).select(
+        F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"),
+        F.col("y.n").alias("n_b"), F.col("x.at").alias("at_a"), F.col("y.at").alias("at_b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id, text``).
 
@@ -255,14 +270,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     apart = _between_groups(apart, known)
 
     # The product proper, between documents that aren't connected yet.
-    # The smaller set of a similar pair lacks at most a ninth of its n-grams before the first shared one.
-    x, y = apart.where("9 * (at - 1) <= n").alias("x"), apart.alias("y")
-    rest = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
-                   & (F.struct("x.n", "x.doc_id") < F.struct("y.n", "y.doc_id"))
-                   & (5 * F.col("x.n") >= 4 * F.col("y.n")))
-            .groupBy(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"), F.col("x.n").alias("n_a"),
-                     F.col("y.n").alias("n_b"))
-            .agg(F.count("*").alias("shared"), F.max("x.at").alias("at_a"), F.max("y.at").alias("at_b")))
+    rest = (_meetings(apart).groupBy("a", "b", "n_a", "n_b")
+            .agg(F.count("*").alias("shared"), F.max("at_a").alias("at_a"), F.max("at_b").alias("at_b")))
     found = connected_components(known.select(F.col("id").alias("a"), F.col("component").alias("b"))
                                  .union(_similar(docs, _enough(rest).select("a", "b"))))
     return (sizes.select("doc_id", F.col("n").cast("long").alias("n_shingles"))

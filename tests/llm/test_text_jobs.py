@@ -169,3 +169,30 @@ def test_mix_meets_its_targets(documents, source):
     assert all(abs(taken[s] - target[s]) <= longest for s in target)
     assert sum(target.values()) == pytest.approx(1.5 * sum(r["size"] for r in size.values()))
     assert source_mixing.repeat_to_mix(docs).count() == sum(r.copies for r in rows)
+
+
+def test_group_of_copies_near_the_limit_equals_brute_force(documents):
+    draw = random.Random(9)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for _ in range(80):  # two such copies have a similarity around 0.8
+        copy = list(base)
+        for at in draw.sample(range(150), draw.randrange(1, 5)):
+            copy[at] = f"x{draw.random()}"
+        texts.append(" ".join(copy[:draw.randrange(130, 151)]))
+    sets = [{tuple(words(text)[k:k + 5]) for k in range(len(words(text)) - 4)} for text in texts]
+    component = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            if 100 * len(x & y) >= 80 * len(x | y):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    found = collect(ngram_join.near_duplicates(documents(texts)))
+    assert [found[k].component_id for k in range(len(texts))] == component
+
+
+def test_documents_only_meet_at_ngrams_early_in_both(spark):
+    rows = [(1, 1, 90, 2, 1), (1, 2, 90, 15, 2), (1, 3, 100, 15, 3), (2, 1, 90, 11, 1), (2, 2, 90, 11, 2)]
+    apart = spark.createDataFrame(rows, "shingle long, doc_id long, n int, at int, component long")
+    # Document 2 has 14 n-grams before the first one: too many for a set as large as its own, or larger.
+    assert sorted(map(tuple, ngram_join._meetings(apart).collect())) == [(1, 2, 90, 90, 11, 11), (1, 3, 90, 100, 2, 15)]
