@@ -12,6 +12,7 @@ are not connected yet, so a group of any size costs about one row per member and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +30,7 @@ WIDTH = 5
 #: N-grams with more documents than this come last; marks are kept in a table of 2 ** MARK_BITS bits.
 COMMON = 30
 MARK_BITS = 23
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 500_000
 #: Documents of other parts of its group that each one is compared with before the exact product.
 TRIED = 3
 
@@ -58,9 +59,9 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     inside = np.append(~_SPACE[data], False)
     before = np.append(False, inside[:-1])
     before[limits[:-1]] = False  # a text's first byte starts a word, whatever stands before it
-    starts = np.flatnonzero(inside & ~before)
-    ends = np.minimum(np.flatnonzero(~inside)[np.searchsorted(np.flatnonzero(~inside), starts)],
-                      limits[np.searchsorted(limits, starts, side="right").clip(max=len(limits) - 1)])
+    after = inside[1:].copy()
+    after[limits[limits > 0] - 1] = False  # and its last byte ends one
+    starts, ends = np.flatnonzero(inside & ~before), np.flatnonzero(inside[:-1] & ~after) + 1
     powers = np.cumprod(np.full(len(data) + 1, _BASE), dtype=np.uint64)
     sums = np.append(np.uint64(0), np.cumsum(_ODD[_SMALL[data]] * powers[:-1], dtype=np.uint64))
     inverse = np.cumprod(np.full(len(data) + 1, np.uint64(pow(int(_BASE), -1, 2 ** 64))), dtype=np.uint64)
@@ -72,7 +73,8 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     found = []
     for start, end in zip(first[:-1], first[1:]):
         if end - start >= WIDTH:
-            found.append(np.unique(runs[start:end - WIDTH + 1]))
+            values = np.sort(runs[start:end - WIDTH + 1])
+            found.append(values[np.append(True, values[1:] != values[:-1])])
         else:
             found.append(_mix(np.sum(words[start:end] * _ODD[256:256 + end - start], keepdims=True, dtype=np.uint64))
                          .view(np.int64)[:end - start])
@@ -197,18 +199,23 @@ def _between_groups(entries: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _neighbours(apart: DataFrame) -> DataFrame:
-    """For each document some of other components, ``a, b``, that follow it in its columns most often.
+    """For each document some of other components, ``a, b``, that share most of its columns.
 
-    All columns have the same random order.
+    They are those that follow it in a random order, which all columns have in common, and the centres of its columns:
+    documents of about its size with the fewest n-grams before the column's own. A copy that was changed in few places
+    has few n-grams of its own, so it is similar to most others, even where these aren't similar to each other.
     """
     order = Window.partitionBy("shingle").orderBy(F.xxhash64("doc_id"), "doc_id")
-    doc = F.struct("doc_id", "n", "component")
-    before = F.array(*[F.lag(doc, k).over(order) for k in range(1, TRIED + 1)])
-    met = (apart.select(doc.alias("doc"), before.alias("others")).select("doc", F.explode("others").alias("other"))
+    doc = F.struct("at", "doc_id", "n", "component")
+    # Sizes that differ by a tenth or less are together in one of two rows of classes, each a fourth wide.
+    centres = [F.min(doc).over(Window.partitionBy("shingle", F.floor(F.log("n") / math.log(1.25) + shift)))
+               for shift in (0, 0.5)]
+    others = F.array_distinct(F.array(*[F.lag(doc, k).over(order) for k in range(1, TRIED + 1)], *centres))
+    met = (apart.select(doc.alias("doc"), others.alias("others")).select("doc", F.explode("others").alias("other"))
            .where("doc.component <> other.component AND 5 * least(doc.n, other.n) >= 4 * greatest(doc.n, other.n)")
-           .groupBy(F.col("other.doc_id").alias("a"), F.col("doc.doc_id").alias("b"), F.col("doc.n").alias("n"))
-           .agg(F.count("*").alias("shared")))
-    best = F.slice(F.sort_array(F.collect_list(F.struct("shared", "a")), asc=False), 1, TRIED)
+           .groupBy(F.col("other.doc_id").alias("a"), F.col("doc.doc_id").alias("b"))
+           .agg(F.count("*").alias("shared"), (-F.sum("other.at")).alias("early")))
+    best = F.slice(F.sort_array(F.collect_list(F.struct("shared", "early", "a")), asc=False), 1, TRIED)
     return met.groupBy("b").agg(best.alias("best")).select(F.explode("best.a").alias("a"), "b")
 
 

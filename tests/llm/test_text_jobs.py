@@ -196,3 +196,10 @@ def test_documents_only_meet_at_ngrams_early_in_both(spark):
     apart = spark.createDataFrame(rows, "shingle long, doc_id long, n int, at int, component long")
     # Document 2 has 14 n-grams before the first one: too many for a set as large as its own, or larger.
     assert sorted(map(tuple, ngram_join._meetings(apart).collect())) == [(1, 2, 90, 90, 11, 11), (1, 3, 90, 100, 2, 15)]
+
+
+def test_documents_are_compared_with_the_centre_of_their_ngrams(spark):
+    # Each of 40 copies has n-grams of its own before the shared ones, except document 0.
+    rows = [(shingle, k, 100 - k % 5, shingle + 5 * (k > 0), k) for shingle in (1, 2, 3) for k in range(40)]
+    apart = spark.createDataFrame(rows, "shingle long, doc_id long, n int, at int, component long")
+    assert {(0, k) for k in range(1, 40)} <= set(map(tuple, ngram_join._neighbours(apart).collect()))
