@@ -28,12 +28,11 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L
            r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+")
 #: Encoded pieces that a worker remembers, pieces in one query, and texts handled at a time.
 REMEMBERED = 600_000
-PIECES_AT_ONCE = 40_000
+PIECES_AT_ONCE = 20_000
 ROWS_AT_ONCE = 1_000
 
 #: Every way to make a token of two others; the result's id is the rank.
 MERGES = """
-CREATE TABLE merges AS
 SELECT a.id AS first, b.id AS second, t.id AS merged
 FROM (SELECT id, code, unnest(range(1, strlen(code) // 2)) AS cut FROM tokens) t
 JOIN tokens a ON a.code = left(t.code, 2 * t.cut)
@@ -85,51 +84,62 @@ def _binaries(data: np.ndarray, ends: np.ndarray) -> pa.Array:
                                                              pa.py_buffer(np.ascontiguousarray(data))])
 
 
+def _query(sql: str, **tables: dict[str, np.ndarray | pa.Array]) -> dict[str, np.ndarray]:
+    """The columns that one query returns over ``tables``, in a database of its own: closing it returns all of its memory."""
+    with duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""}) as db:
+        for name, table in tables.items():
+            db.register("given", pa.table(table))
+            db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+            db.unregister("given")
+        return {name: np.asarray(column) for name, column in db.execute(sql).fetchnumpy().items()}
+
+
 class Coder:
-    """A vocabulary whose ranks run from 0 without gaps, in DuckDB, with the pieces encoded so far."""
+    """A vocabulary whose ranks run from 0 without gaps, with its merges and the pieces encoded so far.
+
+    Pieces and their tokens are kept in arrays, which take a tenth of the memory of Python objects.
+    """
 
     def __init__(self, vocabulary: bytes):
         pairs = [line.split() for line in vocabulary.splitlines() if line]
-        tokens = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.whole = tokens
-        self.byte_ids = np.array([tokens[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.bytes = np.frombuffer(b"".join(sorted(tokens, key=tokens.get)), dtype=np.uint8)
-        self.widths = np.array([len(t) for t in sorted(tokens, key=tokens.get)])
-        self.known: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB", "temp_directory": ""})
-        table = pa.table({"id": pa.array(tokens.values(), pa.int32()), "code": [t.hex().upper() for t in tokens]})
-        self.db.register("given", table)
-        self.db.execute("CREATE TABLE tokens AS SELECT * FROM given")
-        self.db.execute(MERGES)
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces and remember their ids as little-endian 32-bit integers."""
-        raw = [piece.encode("utf-8") for piece in pieces]
-        lengths = np.array([len(r) for r in raw])
-        number = np.repeat(np.arange(len(raw), dtype=np.int32), lengths)
-        token = self.byte_ids[np.frombuffer(b"".join(raw), dtype=np.uint8)]
-        self.db.register("symbols", pa.table({"piece": number, "place": np.arange(len(number)), "token": token}))
-        found = self.db.execute(ENCODE).fetchnumpy()
-        ids = np.asarray(found["token"]).astype("<u4")
-        ends = np.searchsorted(np.asarray(found["piece"]), np.arange(len(raw)), side="right")
-        for piece, start, end in zip(pieces, np.append(0, ends[:-1]), ends):
-            self.known[piece] = ids[start:end].tobytes()
-
-    def encode(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each of the distinct ``pieces``."""
+        ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+        tokens = sorted(ranks, key=ranks.get)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        self.bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
+        self.widths = np.array([len(t) for t in tokens])
+        self.whole = pa.array(tokens, pa.binary())
+        self.merges = _query(MERGES, tokens={"id": np.arange(len(tokens), dtype=np.int32),
+                                             "code": pa.array([t.hex().upper() for t in tokens])})
+        self._forget()
+
+    def _forget(self) -> None:
+        """Remember only the pieces that are tokens by themselves."""
+        self.known, self.counts = self.whole, np.ones(len(self.whole), dtype=np.int32)
+        self.ids = np.arange(len(self.whole), dtype="<u4")
+
+    def _merged(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The number of tokens of each piece, and all ids in order."""
+        lengths = pc.binary_length(pieces).to_numpy()
+        number = np.repeat(np.arange(len(pieces), dtype=np.int32), lengths)
+        token = self.byte_ids[np.frombuffer(b"".join(pieces.to_pylist()), dtype=np.uint8)]
+        found = _query(ENCODE, merges=self.merges, symbols={
+            "piece": number, "place": np.arange(len(number)), "token": token})
+        return np.bincount(found["piece"], minlength=len(pieces)).astype(np.int32), found["token"].astype("<u4")
+
+    def encode(self, pieces: pa.Array, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the distinct ``pieces`` (binary) in the given ``order``, one after the other, and where each ends."""
         if len(self.known) > REMEMBERED:
-            self.known = {}
-        unknown = []
-        for piece in pieces:
-            if piece not in self.known:
-                rank = self.whole.get(piece.encode("utf-8"))
-                if rank is None:
-                    unknown.append(piece)
-                else:
-                    self.known[piece] = rank.to_bytes(4, "little")
-        for k in range(0, len(unknown), PIECES_AT_ONCE):
-            self._learn(unknown[k:k + PIECES_AT_ONCE])
-        return [self.known[piece] for piece in pieces]
+            self._forget()
+        at = pc.index_in(pieces, value_set=self.known)
+        new = at.is_null().to_numpy(zero_copy_only=False)
+        at = np.where(new, len(self.known) + np.cumsum(new) - 1, at.fill_null(0).to_numpy())
+        unknown = pieces.filter(pa.array(new))
+        parts = [unknown.slice(k, PIECES_AT_ONCE) for k in range(0, len(unknown), PIECES_AT_ONCE)]
+        if parts:
+            counts, ids = zip(*map(self._merged, parts))
+            self.known = pa.concat_arrays([self.known, unknown])
+            self.counts, self.ids = np.concatenate([self.counts, *counts]), np.concatenate([self.ids, *ids])
+        return _take(self.ids, self.counts, at[order])
 
 
 @lru_cache(1)
@@ -156,9 +166,7 @@ def encode_documents(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         for batch in _slices(batches):
             lists = batch.column(1)
             flat = lists.flatten().dictionary_encode()
-            ids = coder.encode(flat.dictionary.to_pylist())
-            tokens, ends = _take(np.frombuffer(b"".join(ids), dtype="<u4"), np.array([len(i) // 4 for i in ids], dtype=int),
-                                 flat.indices.to_numpy())
+            tokens, ends = coder.encode(flat.dictionary.cast(pa.binary()), flat.indices.to_numpy())
             last = np.cumsum(np.append(0, pc.list_value_length(lists).to_numpy()))
             yield pa.RecordBatch.from_arrays([batch.column(0), _binaries(tokens, 4 * np.append(0, ends)[last])],
                                              names=["doc_id", "tokens"])

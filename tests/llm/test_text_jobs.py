@@ -4,8 +4,11 @@ import base64
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -101,6 +104,28 @@ def test_tokens_equal_those_of_the_library(documents):
         assert bytes(found[k].decoded) == (text or "").encode()
 
 
+def test_encoding_many_pieces_takes_little_memory():
+    """In a process of its own, as a worker that keeps this memory keeps it for all later tasks."""
+    code = """if True:
+        import re
+        import numpy as np, pyarrow as pa
+        from pharmaflow.llm import byte_bpe
+        def used():
+            return int(re.search(r"RssAnon:\\s+(\\d+)", open("/proc/self/status").read())[1]) // 1024
+        coder = byte_bpe.Coder(byte_bpe.read_vocabulary())
+        before = used()
+        for k in range(10):
+            pieces = pa.array([b" piece%d" % (n * 7919) for n in range(k * 30_000, (k + 1) * 30_000)])
+            tokens, ends = coder.encode(pieces, np.arange(30_000))
+            assert len(ends) == 30_000 and ends[-1] == len(tokens)
+        print(len(coder.known), used() - before)
+    """
+    run = subprocess.run([sys.executable, "-c", code], check=True, stdout=subprocess.PIPE,
+                         cwd=Path(byte_bpe.__file__).parents[2])
+    known, grown = map(int, run.stdout.split())
+    assert known > 300_000 and grown < 80, grown
+
+
 def test_near_duplicates_equal_brute_force(documents):
     base = [[DRAW.choice(VOCABULARY) + str(DRAW.randrange(40)) for _ in range(n)] for n in (4, 30, 80, 200, 200)]
     common = " ".join(f"shared{k}" for k in range(30))
